@@ -1,0 +1,46 @@
+"""A keyed Parquet table updated once per micro-batch.
+
+Each batch writes a complete new version to ``v={batch_id}`` and then records
+``batch_id`` under ``_commits``; readers take the highest committed version.
+A batch that is retried after a failure rewrites the same version folder, so
+a restart neither loses nor double-applies a batch. The merge itself is an
+associative fold on ``seq``, so re-applying a batch would not change the
+result either.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class VersionedTable:
+    def __init__(self, root: str):
+        self.root = root
+
+    def _version(self, batch_id: int) -> str:
+        return os.path.join(self.root, f"v={int(batch_id):020d}")
+
+    def _commits(self) -> str:
+        return os.path.join(self.root, "_commits")
+
+    def last_committed(self, spark: SparkSession, before: int | None = None) -> int | None:
+        try:
+            c = spark.read.parquet(self._commits())
+        except AnalysisException:
+            return None
+        if before is not None:
+            c = c.filter(F.col("b") < F.lit(int(before)))
+        return c.agg(F.max("b")).first()[0]
+
+    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
+        last = self.last_committed(spark, before)
+        return None if last is None else spark.read.parquet(self._version(last))
+
+    def commit(self, spark: SparkSession, df: DataFrame, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(self._version(batch_id))
+        marker = spark.range(1).select(F.lit(int(batch_id)).alias("committed"))
+        marker.write.mode("overwrite").parquet(os.path.join(self._commits(), f"b={int(batch_id)}"))
