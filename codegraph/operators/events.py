@@ -38,8 +38,10 @@ def _optional_string(path: str) -> list[tuple[Column, str]]:
 
 
 def _optional_int(path: str, nullable: bool = False) -> list[tuple[Column, str]]:
+    """Integer when present: an integral JSON number (``1.0`` counts, as in JSON Schema)."""
     t = _t(path)
-    ok = t.rlike(_INT_SCHEMA)
+    as_double = F.try_variant_get(F.col(_J), path, "double")
+    ok = t.rlike(_INT_SCHEMA) | ((t == "DOUBLE") & (F.floor(as_double) == as_double))
     if nullable:
         ok = ok | (t == "VOID")
     return [(t.isNotNull() & ~ok, f"{path[2:]} is not an integer")]

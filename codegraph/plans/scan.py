@@ -150,3 +150,101 @@ def manifest_entries(doc: DataFrame) -> DataFrame:
     """Flatten a manifest document into one row per listed file."""
     return doc.select(F.inline("files"))
 
+
+
+# --- reference SQL (DuckDB, over views source_files and reparse_requests) ---------
+# Each statement restates what its job returns with default parameters; the
+# tests compare the job's rows with it.
+
+# Included files of a snapshot: no excluded directory part, no excluded base-name glob.
+INCLUDED_FILES_SQL = """
+SELECT *
+FROM source_files
+WHERE NOT (
+    list_has_any(list_slice(string_split(rel_path, '/'), 1, len(string_split(rel_path, '/')) - 1),
+                 ['tests', 'test', '.git', '__pycache__', 'build', 'dist'])
+    OR string_split(rel_path, '/')[-1] GLOB 'test_*.py'
+    OR string_split(rel_path, '/')[-1] GLOB '*_test.py'
+    OR string_split(rel_path, '/')[-1] IN ('conftest.py', 'setup.py', '_version.py')
+    OR string_split(rel_path, '/')[-1] GLOB '*_pb2.py'
+    OR string_split(rel_path, '/')[-1] GLOB '*_pb2_grpc.py'
+)
+"""
+
+EXCLUSION_FLAGS_SQL = """
+SELECT rel_path,
+       rel_path NOT IN (SELECT rel_path FROM (""" + INCLUDED_FILES_SQL + """) WHERE snapshot = 1) AS excluded
+FROM source_files
+WHERE snapshot = 1
+"""
+
+FILE_FINGERPRINTS_SQL = """
+SELECT snapshot, rel_path, substr(sha1(rel_path), 1, 16) AS file_id,
+       CAST(octet_length(content) AS BIGINT) AS size_bytes, sha256(content) AS content_hash
+FROM source_files
+"""
+
+MANIFEST_SQL = """
+SELECT substr(sha1(rel_path), 1, 16) AS file_id, rel_path,
+       CAST(octet_length(content) AS BIGINT) AS size_bytes, sha256(content) AS content_hash
+FROM (""" + INCLUDED_FILES_SQL + """)
+WHERE snapshot = 1
+"""
+
+FIRST_N_FILES_SQL = """
+SELECT CAST(rank AS INTEGER) AS rank, rel_path, file_id FROM (
+    SELECT row_number() OVER (ORDER BY string_split(rel_path, '/')) AS rank, rel_path,
+           substr(sha1(rel_path), 1, 16) AS file_id
+    FROM (""" + INCLUDED_FILES_SQL + """)
+    WHERE snapshot = 1
+)
+WHERE rank <= 10
+"""
+
+DISCOVERY_TOTALS_SQL = """
+SELECT CAST(count(*) AS BIGINT) AS total_found,
+       CAST(count(*) - (SELECT count(*) FROM (""" + INCLUDED_FILES_SQL + """) WHERE snapshot = 1) AS BIGINT) AS excluded_count,
+       CAST((SELECT count(*) FROM (""" + INCLUDED_FILES_SQL + """) WHERE snapshot = 1) AS BIGINT) AS included_count
+FROM source_files
+WHERE snapshot = 1
+"""
+
+FILES_PER_TOP_DIR_SQL = """
+SELECT top, n, CAST(row_number() OVER (ORDER BY n DESC, top) AS INTEGER) AS rank
+FROM (
+    SELECT split_part(rel_path, '/', 1) AS top, CAST(count(*) AS BIGINT) AS n
+    FROM (""" + INCLUDED_FILES_SQL + """)
+    WHERE snapshot = 1
+    GROUP BY 1
+)
+"""
+
+SELECT_REPARSE_PATHS_SQL = """
+SELECT substr(sha1(f.rel_path), 1, 16) AS file_id, f.rel_path,
+       CAST(count(*) AS BIGINT) AS n_requests, max(r.requested_at) AS last_requested_at
+FROM (""" + INCLUDED_FILES_SQL + """) f
+JOIN reparse_requests r ON r.rel_path = f.rel_path
+WHERE f.snapshot = 2
+GROUP BY f.rel_path
+"""
+
+UNKNOWN_REPARSE_PATHS_SQL = """
+SELECT request_id, rel_path, requested_at
+FROM reparse_requests r
+WHERE r.rel_path IS NULL
+   OR r.rel_path NOT IN (SELECT rel_path FROM (""" + INCLUDED_FILES_SQL + """) WHERE snapshot = 2)
+"""
+
+DETECT_FILE_CHANGES_SQL = """
+WITH a AS (SELECT substr(sha1(rel_path), 1, 16) AS file_id, rel_path, sha256(content) AS h
+           FROM (""" + INCLUDED_FILES_SQL + """) WHERE snapshot = 1),
+     b AS (SELECT substr(sha1(rel_path), 1, 16) AS file_id, rel_path, sha256(content) AS h
+           FROM (""" + INCLUDED_FILES_SQL + """) WHERE snapshot = 2)
+SELECT coalesce(a.file_id, b.file_id) AS file_id,
+       coalesce(b.rel_path, a.rel_path) AS rel_path,
+       CASE WHEN a.file_id IS NULL THEN 'added'
+            WHEN b.file_id IS NULL THEN 'removed'
+            WHEN a.h <> b.h THEN 'modified'
+            ELSE 'unchanged' END AS status
+FROM a FULL OUTER JOIN b ON a.file_id = b.file_id
+"""

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from codegraph import session
 from codegraph.operators import discovery, state
 from codegraph.operators import events as ev
+from codegraph.plans.log import VALID_EVENTS_SQL
+from codegraph.plans.scan import DETECT_FILE_CHANGES_SQL
 from codegraph.sources import tables
 
 
@@ -434,3 +436,237 @@ def removed_file_cleanup(spark: SparkSession, base: str, out_dir: str | None = N
         F.coalesce("edges_removed", F.lit(0)).alias("edges_removed"),
         F.col("_doc").isNotNull().alias("document_removed"),
     )
+
+
+# --- reference SQL (DuckDB, over views cpg_events and source_files) ---------------
+# Stores are rebuilt with window functions (latest row per key by seq) instead
+# of the max_by fold, over valid records from the log's own reference SQL.
+
+
+def _stores_cte(s: str = "", bound: str | None = None) -> str:
+    """CTEs v{s}, nmsg{s}, nodes{s}, emsg{s}, edges{s}, mmsg{s}, docs{s}, allnodes{s}."""
+    where = f" WHERE seq <= ({bound})" if bound else ""
+    return f"""
+v{s} AS (SELECT * FROM ({VALID_EVENTS_SQL}){where}),
+nmsg{s} AS (
+    SELECT seq, json_extract_string(value, '$.node.id') AS id, json_extract_string(value, '$.node.type') AS type,
+           json_extract_string(value, '$.node.label') AS label, json_extract_string(value, '$.node.code') AS code,
+           TRY_CAST(json_extract_string(value, '$.node.start_line') AS INTEGER) AS start_line,
+           TRY_CAST(json_extract_string(value, '$.node.end_line') AS INTEGER) AS end_line,
+           json_extract_string(value, '$.node.scope_id') AS scope_id, json_extract_string(value, '$.file_id') AS file_id,
+           json_extract_string(value, '$.rel_path') AS rel_path, json_extract_string(value, '$.file_hash') AS file_hash
+    FROM v{s} WHERE topic = 'cpg.nodes'),
+nodes{s} AS (SELECT * EXCLUDE (r) FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq DESC) AS r FROM nmsg{s}) WHERE r = 1),
+emsg{s} AS (
+    SELECT seq, json_extract_string(value, '$.edge.id') AS id, json_extract_string(value, '$.edge.type') AS type,
+           json_extract_string(value, '$.edge.src_id') AS src_id, json_extract_string(value, '$.edge.dst_id') AS dst_id,
+           json_extract_string(value, '$.edge.field') AS field, json_extract_string(value, '$.edge.kind') AS kind,
+           json_extract_string(value, '$.edge.var') AS var, json_extract_string(value, '$.edge.callee') AS callee,
+           json_extract_string(value, '$.file_id') AS file_id, json_extract_string(value, '$.file_hash') AS file_hash
+    FROM v{s} WHERE topic = 'cpg.edges'),
+edges{s} AS (SELECT * EXCLUDE (r) FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq DESC) AS r FROM emsg{s}) WHERE r = 1),
+mmsg{s} AS (
+    SELECT seq, json_extract_string(value, '$.file_id') AS file_id, json_extract_string(value, '$.rel_path') AS rel_path,
+           json_extract_string(value, '$.file_hash') AS file_hash,
+           TRY_CAST(json_extract_string(value, '$.num_ast_nodes') AS INTEGER) AS num_ast_nodes,
+           TRY_CAST(json_extract_string(value, '$.num_edges') AS INTEGER) AS num_edges
+    FROM v{s} WHERE topic = 'cpg.metadata'),
+docs{s} AS (
+    SELECT * EXCLUDE (r, first_seq), first_seq AS created_seq, seq AS updated_seq FROM (
+        SELECT *, row_number() OVER (PARTITION BY file_id ORDER BY seq DESC) AS r,
+               min(seq) OVER (PARTITION BY file_id) AS first_seq
+        FROM mmsg{s}) WHERE r = 1),
+allnodes{s} AS (
+    SELECT id, type, label, file_id, file_hash, false AS placeholder FROM nodes{s}
+    UNION ALL
+    SELECT DISTINCT e.id, NULL, NULL, NULL, NULL, true FROM (
+        SELECT src_id AS id FROM emsg{s} UNION SELECT dst_id FROM emsg{s}) e
+    WHERE e.id NOT IN (SELECT id FROM nodes{s}))
+"""
+
+
+NODE_STATE_SQL = "WITH " + _stores_cte() + """
+SELECT id, type, label, code, start_line, end_line, scope_id, file_id, rel_path, file_hash, seq AS last_seq FROM nodes
+"""
+
+INGEST_EDGE_STREAM_SQL = "WITH " + _stores_cte() + """
+SELECT id, type, src_id, dst_id, field, kind, var, callee, file_id, file_hash FROM edges
+"""
+
+INGEST_NODE_STREAM_SQL = "WITH " + _stores_cte() + """
+SELECT id, type, label, code, start_line, end_line, scope_id, file_id, rel_path, file_hash, false AS placeholder FROM nodes
+UNION ALL
+SELECT id, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, true FROM allnodes WHERE placeholder
+"""
+
+PLACEHOLDER_NODES_SQL = "WITH " + _stores_cte() + """
+SELECT id, CAST(count(DISTINCT edge_id) AS BIGINT) AS n_edges FROM (
+    SELECT src_id AS id, id AS edge_id FROM edges UNION ALL SELECT dst_id, id FROM edges)
+WHERE id NOT IN (SELECT id FROM nodes) GROUP BY id
+"""
+
+STORE_TOTALS_SQL = "WITH " + _stores_cte() + """
+SELECT (SELECT CAST(count(*) AS BIGINT) FROM allnodes) AS nodes, (SELECT CAST(count(*) AS BIGINT) FROM edges) AS edges,
+       (SELECT CAST(count(*) AS BIGINT) FROM docs) AS documents,
+       (SELECT CAST(count(*) AS BIGINT) FROM allnodes WHERE placeholder) AS placeholders
+"""
+
+EDGE_TYPE_BREAKDOWN_SQL = "WITH " + _stores_cte() + """
+SELECT type, n, CAST(row_number() OVER (ORDER BY n DESC, type) AS INTEGER) AS rank
+FROM (SELECT type, CAST(count(*) AS BIGINT) AS n FROM edges GROUP BY type)
+"""
+
+PER_FILE_COUNTS_SQL = "WITH " + _stores_cte() + """,
+n AS (SELECT file_id, CAST(count(*) AS BIGINT) AS nodes, arg_max(rel_path, seq) AS rel_path FROM nodes GROUP BY file_id),
+e AS (SELECT file_id, CAST(count(*) AS BIGINT) AS edges FROM edges GROUP BY file_id)
+SELECT coalesce(n.file_id, e.file_id) AS file_id, n.rel_path, coalesce(n.nodes, 0) AS nodes, coalesce(e.edges, 0) AS edges
+FROM n FULL OUTER JOIN e ON n.file_id = e.file_id
+"""
+
+TRIPLETS_SQL = "WITH " + _stores_cte() + """
+SELECT e.id AS edge_id, e.type AS edge_type, s.id AS src_id, s.type AS src_type, s.label AS src_label,
+       d.id AS dst_id, d.type AS dst_type, d.label AS dst_label
+FROM edges e JOIN allnodes s ON s.id = e.src_id JOIN allnodes d ON d.id = e.dst_id
+ORDER BY e.id LIMIT 100
+"""
+
+EDGES_OF_KIND_SQL = "WITH " + _stores_cte() + """
+SELECT id, file_id, src_id, dst_id, callee AS attr FROM edges WHERE type = 'CALL'
+"""
+
+METADATA_LOOKUP_SQL = "WITH " + _stores_cte() + """
+SELECT file_id, rel_path, file_hash, num_ast_nodes, num_edges,
+       CAST(count(*) OVER (PARTITION BY rel_path) AS BIGINT) AS matches
+FROM docs WHERE rel_path IS NOT NULL
+"""
+
+_STALE_SQL = """
+sn{s} AS (SELECT n.file_id, count(*) AS c FROM nodes{s} n JOIN docs{s} d ON d.file_id = n.file_id
+          WHERE n.file_hash <> d.file_hash GROUP BY n.file_id),
+se{s} AS (SELECT e.file_id, count(*) AS c FROM edges{s} e JOIN docs{s} d ON d.file_id = e.file_id
+          WHERE e.file_hash <> d.file_hash GROUP BY e.file_id)
+"""
+
+STALE_ELEMENTS_SQL = "WITH " + _stores_cte() + "," + _STALE_SQL.format(s="") + """
+SELECT d.file_id, d.file_hash AS current_hash, CAST(coalesce(sn.c, 0) AS BIGINT) AS stale_nodes,
+       CAST(coalesce(se.c, 0) AS BIGINT) AS stale_edges
+FROM docs d LEFT JOIN sn ON sn.file_id = d.file_id LEFT JOIN se ON se.file_id = d.file_id
+"""
+
+EDGE_SWEEP_SQL = "WITH " + _stores_cte() + """
+SELECT e.id, e.file_id, e.file_hash, e.src_id, e.dst_id FROM edges e LEFT JOIN docs d ON d.file_id = e.file_id
+WHERE NOT coalesce(e.file_hash <> d.file_hash, false)
+"""
+
+_SWEEP_SQL = """,
+gone AS (SELECT n.id, n.file_id FROM nodes n JOIN docs d ON d.file_id = n.file_id WHERE n.file_hash <> d.file_hash),
+gone_e AS (SELECT e.id, e.file_id FROM edges e LEFT JOIN docs d ON d.file_id = e.file_id
+           WHERE coalesce(e.file_hash <> d.file_hash, false)
+              OR e.src_id IN (SELECT id FROM gone) OR e.dst_id IN (SELECT id FROM gone))
+"""
+
+GENERATION_SWEEP_SQL = "WITH " + _stores_cte() + _SWEEP_SQL + """
+SELECT 'node' AS element, id, file_id, file_hash FROM allnodes WHERE id NOT IN (SELECT id FROM gone)
+UNION ALL
+SELECT 'edge', id, file_id, file_hash FROM edges WHERE id NOT IN (SELECT id FROM gone_e)
+"""
+
+SWEEP_REPORT_SQL = "WITH " + _stores_cte() + "," + _STALE_SQL.format(s="") + _SWEEP_SQL + """,
+nb AS (SELECT file_id, count(*) AS c FROM nodes GROUP BY file_id),
+eb AS (SELECT file_id, count(*) AS c FROM edges GROUP BY file_id),
+nr AS (SELECT file_id, count(*) AS c FROM gone GROUP BY file_id),
+er AS (SELECT file_id, count(*) AS c FROM gone_e GROUP BY file_id)
+SELECT d.file_id, d.file_hash AS current_hash,
+       CAST(coalesce(nb.c, 0) AS BIGINT) AS nodes_before, CAST(coalesce(eb.c, 0) AS BIGINT) AS edges_before,
+       CAST(coalesce(nr.c, 0) AS BIGINT) AS nodes_removed, CAST(coalesce(er.c, 0) AS BIGINT) AS edges_removed,
+       CAST(coalesce(nb.c, 0) - coalesce(nr.c, 0) AS BIGINT) AS nodes_after,
+       CAST(coalesce(eb.c, 0) - coalesce(er.c, 0) AS BIGINT) AS edges_after,
+       CAST(coalesce(sn.c, 0) AS BIGINT) AS stale_nodes, CAST(coalesce(se.c, 0) AS BIGINT) AS stale_edges,
+       true AS clean
+FROM docs d LEFT JOIN nb ON nb.file_id = d.file_id LEFT JOIN eb ON eb.file_id = d.file_id
+LEFT JOIN nr ON nr.file_id = d.file_id LEFT JOIN er ON er.file_id = d.file_id
+LEFT JOIN sn ON sn.file_id = d.file_id LEFT JOIN se ON se.file_id = d.file_id
+"""
+
+GENERATION_COMPLETENESS_SQL = "WITH " + _stores_cte() + """,
+m AS (SELECT file_id, file_hash, arg_max(num_ast_nodes, seq) AS expected_nodes, arg_max(num_edges, seq) AS expected_edges
+      FROM mmsg GROUP BY file_id, file_hash),
+an AS (SELECT file_id, file_hash, count(DISTINCT id) AS c FROM nmsg GROUP BY file_id, file_hash),
+ae AS (SELECT file_id, file_hash, count(DISTINCT id) AS c FROM emsg GROUP BY file_id, file_hash)
+SELECT m.file_id, m.file_hash, m.expected_nodes, m.expected_edges,
+       CAST(coalesce(an.c, 0) AS BIGINT) AS arrived_nodes, CAST(coalesce(ae.c, 0) AS BIGINT) AS arrived_edges,
+       coalesce(coalesce(an.c, 0) >= m.expected_nodes AND coalesce(ae.c, 0) >= m.expected_edges, false) AS complete
+FROM m LEFT JOIN an ON an.file_id = m.file_id AND an.file_hash = m.file_hash
+LEFT JOIN ae ON ae.file_id = m.file_id AND ae.file_hash = m.file_hash
+"""
+
+FILES_FAILING_LATEST_SQL = f"""
+WITH v AS ({VALID_EVENTS_SQL}),
+r AS (SELECT seq, topic, json_extract_string(value, '$.file_id') AS file_id,
+             json_extract_string(value, '$.file_hash') AS file_hash,
+             json_extract_string(value, '$.error_type') AS error_type, json_extract_string(value, '$.message') AS message
+      FROM v WHERE topic IN ('cpg.metadata', 'cpg.errors')),
+last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY file_id ORDER BY seq DESC) AS k FROM r) WHERE k = 1),
+good AS (SELECT file_id, arg_max(file_hash, seq) AS good_hash FROM r WHERE topic = 'cpg.metadata' GROUP BY file_id)
+SELECT last.file_id, last.error_type, last.message, last.seq AS error_seq, good.good_hash
+FROM last LEFT JOIN good ON good.file_id = last.file_id WHERE last.topic = 'cpg.errors'
+"""
+
+_CUT_SQL = "SELECT (min(seq) + max(seq)) // 2 FROM cpg_events"
+
+_CURRENT_IDS_SQL = """
+cur{s} AS (
+    SELECT x.file_id, x.element, x.id FROM (
+        SELECT file_id, file_hash, id, 'node' AS element FROM nodes{s}
+        UNION ALL SELECT file_id, file_hash, id, 'edge' FROM edges{s}) x
+    LEFT JOIN docs{s} d ON d.file_id = x.file_id
+    WHERE d.file_hash IS NULL OR x.file_hash = d.file_hash)
+"""
+
+GRAPH_DIFF_SQL = (
+    "WITH " + _stores_cte("_b", _CUT_SQL) + "," + _stores_cte() + "," + _CURRENT_IDS_SQL.format(s="_b") + "," + _CURRENT_IDS_SQL.format(s="")
+    + """
+SELECT coalesce(b.file_id, a.file_id) AS file_id, coalesce(b.element, a.element) AS element,
+       CAST(count(*) FILTER (WHERE b.id IS NOT NULL AND a.id IS NOT NULL) AS BIGINT) AS survived,
+       CAST(count(*) FILTER (WHERE b.id IS NULL) AS BIGINT) AS added,
+       CAST(count(*) FILTER (WHERE a.id IS NULL) AS BIGINT) AS removed,
+       CAST(count(*) FILTER (WHERE b.id IS NULL OR a.id IS NULL) AS BIGINT) AS changed
+FROM cur_b b FULL OUTER JOIN cur a ON a.file_id = b.file_id AND a.element = b.element AND a.id = b.id
+GROUP BY 1, 2
+"""
+)
+
+REPLAY_VERDICT_SQL = (
+    "WITH " + _stores_cte("_b", _CUT_SQL) + "," + _stores_cte() + "," + _STALE_SQL.format(s="")
+    + """,
+cb AS (SELECT file_id, (SELECT count(*) FROM nodes_b n WHERE n.file_id = d.file_id) AS n,
+              (SELECT count(*) FROM edges_b e WHERE e.file_id = d.file_id) AS e FROM docs_b d),
+ca AS (SELECT file_id, (SELECT count(*) FROM nodes n WHERE n.file_id = d.file_id) AS n,
+              (SELECT count(*) FROM edges e WHERE e.file_id = d.file_id) AS e FROM docs d),
+j AS (
+    SELECT a.file_id,
+           coalesce(b.file_hash <> a.file_hash, false) AS hash_changed,
+           coalesce(b.file_id IS NOT NULL AND (cb.n <> ca.n OR cb.e <> ca.e), false) AS graph_changed,
+           coalesce(b.created_seq = a.created_seq, false) AS identity_stable,
+           CAST(coalesce(sn.c, 0) AS BIGINT) AS stale_nodes, CAST(coalesce(se.c, 0) AS BIGINT) AS stale_edges
+    FROM docs a LEFT JOIN docs_b b ON b.file_id = a.file_id
+    LEFT JOIN cb ON cb.file_id = a.file_id LEFT JOIN ca ON ca.file_id = a.file_id
+    LEFT JOIN sn ON sn.file_id = a.file_id LEFT JOIN se ON se.file_id = a.file_id
+    WHERE a.updated_seq > (""" + _CUT_SQL + """))
+SELECT *, hash_changed AND graph_changed AND identity_stable AND stale_nodes = 0 AND stale_edges = 0 AS passed FROM j
+"""
+)
+
+REMOVED_FILE_CLEANUP_SQL = "WITH " + _stores_cte() + """,
+removed AS (SELECT file_id FROM (""" + DETECT_FILE_CHANGES_SQL + """) WHERE status = 'removed'),
+gn AS (SELECT id, file_id FROM nodes WHERE file_id IN (SELECT file_id FROM removed)),
+ge AS (SELECT DISTINCT edge_id, file_id FROM (
+    SELECT id AS edge_id, file_id FROM edges WHERE file_id IN (SELECT file_id FROM removed)
+    UNION ALL SELECT e.id, gn.file_id FROM edges e JOIN gn ON gn.id = e.src_id
+    UNION ALL SELECT e.id, gn.file_id FROM edges e JOIN gn ON gn.id = e.dst_id))
+SELECT r.file_id,
+       CAST((SELECT count(*) FROM gn WHERE gn.file_id = r.file_id) AS BIGINT) AS nodes_removed,
+       CAST((SELECT count(*) FROM ge WHERE ge.file_id = r.file_id) AS BIGINT) AS edges_removed,
+       r.file_id IN (SELECT file_id FROM docs) AS document_removed
+FROM removed r
+"""
