@@ -1,9 +1,9 @@
 """Graph event messages: contract validation, typed decode and encode.
 
-Messages are JSON text in ``value``. Validation parses each value once into a
-variant (``try_parse_json``) and checks JSON types with ``schema_of_variant``,
-which, unlike ``from_json``, tells a number from a string and a null from a
-missing field. Every check is a JVM-side expression; nothing leaves the JVM.
+Messages are JSON text in ``value``. Validation reads the checked fields as
+variants and checks their JSON types with ``schema_of_variant``, which, unlike
+a typed ``from_json``, tells a number from a string and a null from a missing
+field. Every check is a JVM-side expression; nothing leaves the JVM.
 """
 
 from __future__ import annotations
@@ -18,106 +18,147 @@ SCHEMA_VERSION = "1.0.0"
 EDGE_TYPES = ["AST", "CFG", "DFG", "CALL"]
 
 _INT_SCHEMA = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,0\))$"
-_J = "_j"
-
-
-def _t(path: str) -> Column:
-    """JSON type name at ``path`` (SQL NULL when absent, 'VOID' for JSON null)."""
-    return F.schema_of_variant(F.variant_get(F.col(_J), path, "variant"))
-
-
-def _required_string(path: str) -> list[tuple[Column, str]]:
-    t = _t(path)
-    name = path[2:]
-    return [(t.isNull(), f"{name} missing"), (t.isNotNull() & (t != "STRING"), f"{name} is not a string")]
-
-
-def _optional_string(path: str) -> list[tuple[Column, str]]:
-    t = _t(path)
-    return [(t.isNotNull() & (t != "STRING"), f"{path[2:]} is not a string")]
-
-
-def _optional_int(path: str, nullable: bool = False) -> list[tuple[Column, str]]:
-    """Integer when present: an integral JSON number (``1.0`` counts, as in JSON Schema)."""
-    t = _t(path)
-    as_double = F.try_variant_get(F.col(_J), path, "double")
-    ok = t.rlike(_INT_SCHEMA) | ((t == "DOUBLE") & (F.floor(as_double) == as_double))
-    if nullable:
-        ok = ok | (t == "VOID")
-    return [(t.isNotNull() & ~ok, f"{path[2:]} is not an integer")]
-
-
-def _envelope(kind: str) -> list[tuple[Column, str]]:
-    et = _t("$.event_type")
-    et_value = F.variant_get(F.col(_J), "$.event_type", "string")
-    checks = _required_string("$.schema_version") + _required_string("$.event_time") + _required_string("$.file_id")
-    checks.append((et.isNull(), "event_type missing"))
-    checks.append((et.isNotNull() & ((et != "STRING") | (et_value != F.lit(kind))), f"event_type is not '{kind}'"))
-    return checks
-
-
-def _kind_checks(kind: str) -> list[tuple[Column, str]]:
-    checks = _envelope(kind)
-    if kind == "node":
-        checks += _required_string("$.file_hash")
-        checks += _optional_string("$.rel_path")
-        checks += _required_string("$.node.id") + _required_string("$.node.type")
-        checks += _optional_int("$.node.start_line", nullable=True) + _optional_int("$.node.end_line", nullable=True)
-        for f in ("label", "code", "scope_id"):
-            checks += _optional_string(f"$.node.{f}")
-    elif kind == "edge":
-        checks += _required_string("$.file_hash")
-        checks += _required_string("$.edge.id") + _required_string("$.edge.src_id") + _required_string("$.edge.dst_id")
-        et = _t("$.edge.type")
-        ev = F.variant_get(F.col(_J), "$.edge.type", "string")
-        checks.append((et.isNull(), "edge.type missing"))
-        checks.append((et.isNotNull() & ((et != "STRING") | ~ev.isin(*EDGE_TYPES)), "edge.type not in AST, CFG, DFG, CALL"))
-        for f in ("field", "kind", "var", "callee"):
-            checks += _optional_string(f"$.edge.{f}")
-    elif kind == "metadata":
-        checks += _required_string("$.rel_path") + _required_string("$.file_hash")
-        for f in ("loc", "num_ast_nodes", "num_edges", "num_functions", "num_classes"):
-            checks += _optional_int(f"$.{f}")
-        ec = _t("$.edge_counts")
-        checks.append((ec.isNotNull() & ~ec.startswith("OBJECT"), "edge_counts is not an object"))
-        im = _t("$.imports")
-        items = F.variant_get(F.col(_J), "$.imports", "array<variant>")
-        all_strings = F.forall(items, lambda x: F.schema_of_variant(x) == "STRING")
-        checks.append((im.isNotNull() & (~im.startswith("ARRAY") | ~all_strings), "imports is not an array of strings"))
-    elif kind == "error":
-        checks += _required_string("$.rel_path") + _required_string("$.error_type") + _required_string("$.message")
-    return checks
-
-
-def _reasons(checks: list[tuple[Column, str]]) -> Column:
-    return F.array_compact(F.array(*[F.when(c, F.lit(m)) for c, m in checks]))
-
-
-def with_variant(events: DataFrame) -> DataFrame:
-    return events.withColumn(_J, F.try_parse_json(F.col("value")))
-
-
-def reason_column() -> Column:
-    """Violation text for a record with ``topic, value`` and the parsed ``_j``; null when valid."""
+
+# JSON paths each kind of message is checked at, in check order, and how:
+# 'req' a required string, 'opt' a string when present, 'int' / 'int?' an
+# integer when present (the second also allows null), plus the special
+# checks of the event type, the edge type, edge_counts and imports.
+_ENVELOPE = [("$.schema_version", "req"), ("$.event_time", "req"), ("$.file_id", "req"), ("$.event_type", "event_type")]
+KIND_CHECKS = {
+    "node": _ENVELOPE + [
+        ("$.file_hash", "req"), ("$.rel_path", "opt"), ("$.node.id", "req"), ("$.node.type", "req"),
+        ("$.node.start_line", "int?"), ("$.node.end_line", "int?"),
+        ("$.node.label", "opt"), ("$.node.code", "opt"), ("$.node.scope_id", "opt"),
+    ],
+    "edge": _ENVELOPE + [
+        ("$.file_hash", "req"), ("$.edge.id", "req"), ("$.edge.src_id", "req"), ("$.edge.dst_id", "req"),
+        ("$.edge.type", "edge_type"),
+        ("$.edge.field", "opt"), ("$.edge.kind", "opt"), ("$.edge.var", "opt"), ("$.edge.callee", "opt"),
+    ],
+    "metadata": _ENVELOPE + [
+        ("$.rel_path", "req"), ("$.file_hash", "req"), ("$.loc", "int"), ("$.num_ast_nodes", "int"),
+        ("$.num_edges", "int"), ("$.num_functions", "int"), ("$.num_classes", "int"),
+        ("$.edge_counts", "object"), ("$.imports", "strings"),
+    ],
+    "error": _ENVELOPE + [("$.rel_path", "req"), ("$.error_type", "req"), ("$.message", "req")],
+}
+
+
+def _variant_schema(kind: str) -> str:
+    """from_json schema with every checked field as a variant (nested one level)."""
+    top: dict[str, list[str]] = {}
+    for path, _ in KIND_CHECKS[kind]:
+        parts = path[2:].split(".")
+        top.setdefault(parts[0], [])
+        if len(parts) == 2:
+            top[parts[0]].append(parts[1])
+    fields = []
+    for name, kids in top.items():
+        if kids:
+            fields.append(f"`{name}`: struct<" + ", ".join(f"`{k}`: variant" for k in kids) + ">")
+        else:
+            fields.append(f"`{name}`: variant")
+    return "struct<" + ", ".join(fields) + ">"
+
+
+def _field(m: Column, path: str) -> Column:
+    """The variant at ``path`` inside the parsed struct ``m``."""
+    out = m
+    for part in path[2:].split("."):
+        out = out[part]
+    return out
+
+
+def _violations(kind: str, m: Column, t: Column, cols: dict[str, str]) -> list[tuple[Column, str]]:
+    """(violated, message) pairs; ``m`` is the parsed struct, ``t`` the struct of type names."""
+    out: list[tuple[Column, str]] = []
+    for path, how in KIND_CHECKS[kind]:
+        ty = t[cols[path]]
+        name = path[2:]
+        if how == "req":
+            out += [(ty.isNull(), f"{name} missing"), (ty.isNotNull() & (ty != "STRING"), f"{name} is not a string")]
+        elif how == "opt":
+            out.append((ty.isNotNull() & (ty != "STRING"), f"{name} is not a string"))
+        elif how in ("int", "int?"):
+            d = F.try_variant_get(_field(m, path), "$", "double")
+            ok = ty.rlike(_INT_SCHEMA) | ((ty == "DOUBLE") & (F.floor(d) == d))
+            if how == "int?":
+                ok = ok | (ty == "VOID")
+            out.append((ty.isNotNull() & ~ok, f"{name} is not an integer"))
+        elif how == "event_type":
+            v = F.try_variant_get(_field(m, path), "$", "string")
+            out += [(ty.isNull(), "event_type missing"),
+                    (ty.isNotNull() & ((ty != "STRING") | (v != F.lit(kind))), f"event_type is not '{kind}'")]
+        elif how == "edge_type":
+            v = F.try_variant_get(_field(m, path), "$", "string")
+            out += [(ty.isNull(), "edge.type missing"),
+                    (ty.isNotNull() & ((ty != "STRING") | ~v.isin(*EDGE_TYPES)), "edge.type not in AST, CFG, DFG, CALL")]
+        elif how == "object":
+            out.append((ty.isNotNull() & ~ty.startswith("OBJECT"), f"{name} is not an object"))
+        elif how == "strings":
+            items = F.try_variant_get(_field(m, path), "$", "array<variant>")
+            all_strings = F.forall(items, lambda x: F.schema_of_variant(x) == "STRING")
+            out.append((ty.isNotNull() & (~ty.startswith("ARRAY") | ~all_strings), f"{name} is not an array of strings"))
+    return out
+
+
+def reason_column(kind: str) -> Column:
+    """Violation text of a record of ``kind`` (null when valid).
+
+    The checked fields are read in one ``from_json`` pass as variants, whose
+    JSON type names (``schema_of_variant``) tell a string from a number and a
+    null from an absent field. The parsed struct and its type names are bound
+    to lambda variables, so each is computed once per record however many
+    checks read it.
+    """
+    paths = [p for p, _ in KIND_CHECKS[kind]]
+    cols = {p: f"t{i}" for i, p in enumerate(paths)}
+    parsed = F.array(F.from_json(F.col("value"), _variant_schema(kind)))
+    typed = F.transform(
+        parsed,
+        lambda m: F.struct(m.alias("m"), F.struct(*[F.schema_of_variant(_field(m, p)).alias(c) for p, c in cols.items()]).alias("t")),
+    )
+
+    def _reason(x: Column) -> Column:
+        checks = _violations(kind, x["m"], x["t"], cols)
+        return F.nullif(F.array_join(F.array_compact(F.array(*[F.when(c, F.lit(msg)) for c, msg in checks])), "; "), F.lit(""))
+
+    per_message = F.element_at(F.transform(typed, _reason), 1)
     is_object = F.col("value").rlike(r"^[ \t\n\r]*\{")
-    per_topic = None
-    for kind, topic in KIND_TOPICS:
-        arr = _reasons(_kind_checks(kind))
-        per_topic = (F.when(F.col("topic") == topic, arr) if per_topic is None else per_topic.when(F.col("topic") == topic, arr))
-    per_topic = per_topic.otherwise(F.array(F.lit("unknown topic")))
-    reason = (
+    return (
         F.when(F.col("value").isNull(), F.lit("null value"))
-        .when(F.col(_J).isNull(), F.lit("value is not JSON"))
+        .when(F.try_parse_json(F.col("value")).isNull(), F.lit("value is not JSON"))
         .when(~is_object, F.lit("value is not a JSON object"))
-        .otherwise(F.nullif(F.array_join(per_topic, "; "), F.lit("")))
+        .otherwise(per_message)
     )
-    return reason
+
+
+def validate_kind(events: DataFrame, kind: str) -> DataFrame:
+    """Validate records of one kind's topic: adds ``reason`` and ``valid``.
+
+    The reason is produced by a one-element ``explode``, so a later filter
+    on ``valid`` stays above it instead of being pushed down and repeating
+    the parse inside the filter.
+    """
+    out = events.select("*", F.explode(F.array(reason_column(kind))).alias("reason"))
+    return out.withColumn("valid", F.col("reason").isNull())
 
 
 def validate(events: DataFrame) -> DataFrame:
-    """Records plus ``valid`` and ``reason``, and the parsed variant ``_j``."""
-    v = with_variant(events).withColumn("reason", reason_column())
-    return v.withColumn("valid", F.col("reason").isNull())
+    """All records plus ``valid`` and ``reason``.
+
+    Each topic is validated on its own (its records are selected by a filter
+    that reaches the scan); records of any other topic are invalid.
+    """
+    parts = [validate_kind(events.filter(F.col("topic") == topic), kind) for kind, topic in KIND_TOPICS]
+    topics = [t for _, t in KIND_TOPICS]
+    other = events.filter(~F.col("topic").isin(*topics)).select(
+        *events.columns, F.lit("unknown topic").alias("reason"), F.lit(False).alias("valid")
+    )
+    out = parts[0]
+    for p in parts[1:] + [other]:
+        out = out.unionByName(p)
+    return out
 
 
 def validate_events(events: DataFrame) -> DataFrame:
@@ -131,82 +172,70 @@ def dead_letters(events: DataFrame) -> DataFrame:
     return v.select("seq", "topic", "key", "value", "ts", "reason").dropDuplicates(["seq"])
 
 
-def _s(path: str) -> Column:
-    return F.try_variant_get(F.col(_J), path, "string")
+_KIND_OF_TOPIC = {t: k for k, t in KIND_TOPICS}
 
 
-def _i(path: str) -> Column:
-    return F.try_variant_get(F.col(_J), path, "int")
+def valid_of(events: DataFrame, topic: str) -> DataFrame:
+    """Valid records of one topic (copies not removed)."""
+    return validate_kind(events.filter(F.col("topic") == topic), _KIND_OF_TOPIC[topic]).filter(F.col("valid"))
 
 
-def valid_of(events: DataFrame, topic: str) -> DataFrame:
-    """Valid records of one topic, with the parsed ``_j`` (copies not removed)."""
-    return validate(events.filter(F.col("topic") == topic)).filter(F.col("valid"))
+# Typed message schemas used to decode valid messages (types are known to hold).
+NODE_MESSAGE = (
+    "struct<file_id: string, rel_path: string, file_hash: string, event_time: string, node: struct<id: string, "
+    "type: string, label: string, code: string, start_line: int, end_line: int, scope_id: string>>"
+)
+EDGE_MESSAGE = (
+    "struct<file_id: string, file_hash: string, event_time: string, edge: struct<id: string, type: string, "
+    "src_id: string, dst_id: string, field: string, kind: string, var: string, callee: string>>"
+)
+METADATA_MESSAGE = (
+    "struct<file_id: string, rel_path: string, file_hash: string, event_time: string, loc: int, num_ast_nodes: int, "
+    "num_edges: int, edge_counts: map<string, int>, num_functions: int, num_classes: int, imports: array<string>>"
+)
+ERROR_MESSAGE = "struct<file_id: string, rel_path: string, error_type: string, message: string, event_time: string>"
+ENVELOPE_MESSAGE = "struct<file_id: string, file_hash: string>"
+
+
+def _decode(valid: DataFrame, schema: str) -> DataFrame:
+    return valid.withColumn("_d", F.from_json(F.col("value"), schema))
+
+
+def envelope(valid: DataFrame) -> DataFrame:
+    """Valid records with their ``file_id`` and ``file_hash``."""
+    d = _decode(valid, ENVELOPE_MESSAGE)
+    return d.select(*valid.columns, F.col("_d.file_id").alias("file_id"), F.col("_d.file_hash").alias("file_hash"))
 
 
 def node_rows(valid_nodes: DataFrame) -> DataFrame:
-    return valid_nodes.select(
-        "seq",
-        "key",
-        _s("$.file_id").alias("file_id"),
-        _s("$.rel_path").alias("rel_path"),
-        _s("$.file_hash").alias("file_hash"),
-        _s("$.event_time").alias("event_time"),
-        _s("$.node.id").alias("id"),
-        _s("$.node.type").alias("type"),
-        _s("$.node.label").alias("label"),
-        _s("$.node.code").alias("code"),
-        _i("$.node.start_line").alias("start_line"),
-        _i("$.node.end_line").alias("end_line"),
-        _s("$.node.scope_id").alias("scope_id"),
+    d = _decode(valid_nodes, NODE_MESSAGE)
+    return d.select(
+        "seq", "key", "_d.file_id", "_d.rel_path", "_d.file_hash", "_d.event_time",
+        "_d.node.id", "_d.node.type", "_d.node.label", "_d.node.code", "_d.node.start_line", "_d.node.end_line",
+        "_d.node.scope_id",
     )
 
 
 def edge_rows(valid_edges: DataFrame) -> DataFrame:
-    return valid_edges.select(
-        "seq",
-        "key",
-        _s("$.file_id").alias("file_id"),
-        _s("$.file_hash").alias("file_hash"),
-        _s("$.event_time").alias("event_time"),
-        _s("$.edge.id").alias("id"),
-        _s("$.edge.type").alias("type"),
-        _s("$.edge.src_id").alias("src_id"),
-        _s("$.edge.dst_id").alias("dst_id"),
-        _s("$.edge.field").alias("field"),
-        _s("$.edge.kind").alias("kind"),
-        _s("$.edge.var").alias("var"),
-        _s("$.edge.callee").alias("callee"),
+    d = _decode(valid_edges, EDGE_MESSAGE)
+    return d.select(
+        "seq", "key", "_d.file_id", "_d.file_hash", "_d.event_time",
+        "_d.edge.id", "_d.edge.type", "_d.edge.src_id", "_d.edge.dst_id", "_d.edge.field", "_d.edge.kind",
+        "_d.edge.var", "_d.edge.callee",
     )
 
 
 def metadata_rows(valid_meta: DataFrame) -> DataFrame:
-    return valid_meta.select(
-        "seq",
-        _s("$.file_id").alias("file_id"),
-        _s("$.rel_path").alias("rel_path"),
-        _s("$.file_hash").alias("file_hash"),
-        _s("$.event_time").alias("event_time"),
-        _i("$.loc").alias("loc"),
-        _i("$.num_ast_nodes").alias("num_ast_nodes"),
-        _i("$.num_edges").alias("num_edges"),
-        F.try_variant_get(F.col(_J), "$.edge_counts", "map<string,int>").alias("edge_counts"),
-        _i("$.num_functions").alias("num_functions"),
-        _i("$.num_classes").alias("num_classes"),
-        F.try_variant_get(F.col(_J), "$.imports", "array<string>").alias("imports"),
+    d = _decode(valid_meta, METADATA_MESSAGE)
+    return d.select(
+        "seq", "_d.file_id", "_d.rel_path", "_d.file_hash", "_d.event_time", "_d.loc", "_d.num_ast_nodes",
+        "_d.num_edges", "_d.edge_counts", "_d.num_functions", "_d.num_classes", "_d.imports",
     )
 
 
 def error_rows(valid_errors: DataFrame) -> DataFrame:
-    return valid_errors.select(
-        "seq",
-        _s("$.file_id").alias("file_id"),
-        _s("$.rel_path").alias("rel_path"),
-        _s("$.error_type").alias("error_type"),
-        _s("$.message").alias("message"),
-        _s("$.event_time").alias("event_time"),
-        "ts",
-    )
+    d = _decode(valid_errors, ERROR_MESSAGE)
+    return d.select("seq", "_d.file_id", "_d.rel_path", "_d.error_type", "_d.message", "_d.event_time", "ts")
 
 
 def decoded_nodes(events: DataFrame) -> DataFrame:

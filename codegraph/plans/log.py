@@ -107,12 +107,12 @@ def event_counts_by_kind(spark: SparkSession, base: str) -> DataFrame:
 
 def event_counts_per_file(spark: SparkSession, base: str) -> DataFrame:
     """Valid messages of each kind per file, and its distinct generations."""
-    v = ev.validate(_log(spark, base)).filter("valid")
+    v = ev.envelope(ev.validate(_log(spark, base)).filter("valid"))
     rows = v.select(
         "seq",
         "topic",
-        ev._s("$.file_id").alias("file_id"),
-        F.when(F.col("topic") != tables.TOPIC_ERRORS, ev._s("$.file_hash")).alias("file_hash"),
+        "file_id",
+        F.when(F.col("topic") != tables.TOPIC_ERRORS, F.col("file_hash")).alias("file_hash"),
     ).dropDuplicates(["seq"])
     t = F.col("topic")
     return rows.groupBy("file_id").agg(
