@@ -155,3 +155,8 @@ def file_loc(files: DataFrame) -> DataFrame:
         ids.file_id("rel_path").alias("file_id"),
         text.line_count(text.decode_text(F.col("content"))).alias("loc"),
     )
+
+
+def file_loc_of(texts: DataFrame) -> DataFrame:
+    """``file_id, loc`` from decoded texts."""
+    return texts.select("file_id", text.line_count(F.col("text")).alias("loc"))

@@ -28,11 +28,12 @@ _SEGMENT = r"/([^/\[]+)\[(\d+)\]:([^/]+)$"
 
 
 def prepare(nodes: DataFrame) -> DataFrame:
-    """Syntax rows (error rows removed) with ids, parent, field, index and scope.
+    """Syntax rows with ids, parent, field, index and scope; paths are dropped.
 
     Output: ``file_id, rel_path, file_hash, preorder, id, parent_id,
     parent_type, field, idx, type, label, code, start_line, end_line,
-    scope_id, ctx, import_name``.
+    scope_id, ctx, import_name, error_type, message`` (error rows of files
+    that did not parse keep only the file columns and the error).
     """
     path = F.col("path")
     parent_path = F.regexp_extract(path, r"^(.*)/[^/]+$", 1)
@@ -60,6 +61,8 @@ def prepare(nodes: DataFrame) -> DataFrame:
         ids.node_id("file_id", scope_path).alias("scope_id"),
         "ctx",
         "import_name",
+        "error_type",
+        "message",
     )
 
 

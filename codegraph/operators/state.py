@@ -46,6 +46,21 @@ def edge_state(edge_rows: DataFrame) -> DataFrame:
     return _latest(edge_rows, "id", EDGE_FIELDS).select("id", *EDGE_FIELDS, "last_seq")
 
 
+def edge_state_with_ends(edge_rows: DataFrame) -> DataFrame:
+    """Edge state plus ``ends``: every endpoint id any message of the edge named.
+
+    One aggregation serves both the edge table and the placeholder endpoints,
+    so the edge messages are read once. The set is per edge id, so it holds
+    the two ends (more only if messages disagree).
+    """
+    agg = edge_rows.groupBy("id").agg(
+        F.max_by(F.struct(*EDGE_FIELDS), "seq").alias("_v"),
+        F.max("seq").alias("last_seq"),
+        F.array_distinct(F.flatten(F.collect_set(F.array("src_id", "dst_id")))).alias("ends"),
+    )
+    return agg.select("id", *[F.col(f"_v.{f}").alias(f) for f in EDGE_FIELDS], "last_seq", "ends")
+
+
 def metadata_state(meta_rows: DataFrame) -> DataFrame:
     """One document per file id: latest fields, ``created_seq`` (first seen), ``updated_seq``."""
     agg = meta_rows.groupBy("file_id").agg(

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codegraph import session
-from codegraph.functions import text
 from codegraph.operators import discovery, graph, syntax
 from codegraph.sources import tables
 
@@ -17,21 +16,22 @@ from codegraph.sources import tables
 class ParsedSnapshot:
     """Texts, syntax rows and parse errors of the included files of one snapshot.
 
-    ``syn`` (prepared syntax rows) is materialized once when several outputs
-    need it, so the corpus is parsed a single time per job.
+    The parsed and hashed rows (syntax rows and parse errors together) are
+    checkpointed once when several outputs need them, so the corpus is parsed
+    and its paths hashed a single time per job.
     """
 
     def __init__(self, files: DataFrame, reuse: bool):
         self.texts = discovery.decoded_text(files)
-        raw = syntax.extract_syntax(self.texts)
+        rows = graph.prepare(syntax.extract_syntax(self.texts))
         if reuse:
-            raw = session.materialize(raw)
-        self.raw = raw
-        self.syn = graph.prepare(syntax.nodes_only(raw))
-        self.errors = syntax.errors_only(raw)
+            rows = session.materialize(rows)
+        self.rows = rows
+        self.syn = syntax.nodes_only(rows)
+        self.errors = syntax.errors_only(rows)
 
     def loc(self) -> DataFrame:
-        return self.texts.select("file_id", text.line_count(F.col("text")).alias("loc"))
+        return discovery.file_loc_of(self.texts)
 
     def nodes(self) -> DataFrame:
         return graph.graph_nodes(self.syn)

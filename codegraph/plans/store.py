@@ -17,20 +17,30 @@ from codegraph.sources import tables
 
 
 class Stores:
-    """Node, edge and metadata stores folded from valid messages with ``seq <= upto``."""
+    """Node, edge and metadata stores folded from valid messages with ``seq <= upto``.
 
-    def __init__(self, spark: SparkSession, base: str, upto: int | None = None):
+    With ``materialize`` the three stores are checkpointed once, for jobs
+    that read them several times (sweeps, reports written in several parts).
+    """
+
+    def __init__(self, spark: SparkSession, base: str, upto: int | None = None, materialize: bool = False):
         log = tables.cpg_events(spark, base, upto)
         self.node_rows = ev.node_rows(ev.valid_of(log, tables.TOPIC_NODES))
         self.edge_rows = ev.edge_rows(ev.valid_of(log, tables.TOPIC_EDGES))
         self.meta_rows = ev.metadata_rows(ev.valid_of(log, tables.TOPIC_METADATA))
-        self.nodes = state.node_state(self.node_rows)
-        self.edges = state.edge_state(self.edge_rows)
-        self.docs = state.metadata_state(self.meta_rows)
+        nodes = state.node_state(self.node_rows)
+        edges = state.edge_state_with_ends(self.edge_rows)
+        docs = state.metadata_state(self.meta_rows)
+        if materialize:
+            nodes, edges, docs = session.materialize(nodes), session.materialize(edges), session.materialize(docs)
+        self.nodes = nodes
+        self._edges_with_ends = edges
+        self.edges = edges.drop("ends")
+        self.docs = docs
 
     def all_nodes(self) -> DataFrame:
         """Nodes plus id-only placeholders for endpoints of valid edge messages."""
-        ends = state.endpoints(self.edge_rows.select("id", "src_id", "dst_id"))
+        ends = self._edges_with_ends.select(F.explode("ends").alias("id"))
         return state.nodes_with_placeholders(self.nodes, ends)
 
     def current(self) -> DataFrame:
@@ -196,7 +206,7 @@ def edge_sweep(spark: SparkSession, base: str, out_dir: str | None = None) -> Da
 
 def generation_sweep(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Sweep stale generations; writes swept nodes, swept edges and a per-file removal report."""
-    s = Stores(spark, base)
+    s = Stores(spark, base, materialize=True)
     kept_n, kept_e, gone_n, gone_e = state.sweep(s.all_nodes(), s.edges, s.current())
     out = out_dir or session.work_dir(spark, "generation_sweep")
     kept_n.write.mode("overwrite").parquet(os.path.join(out, "nodes"))
@@ -211,7 +221,7 @@ def generation_sweep(spark: SparkSession, base: str, out_dir: str | None = None)
 
 def sweep_report(spark: SparkSession, base: str, dry_run: bool = False, out_dir: str | None = None) -> DataFrame:
     """Per file with a document: counts before, removed and after a sweep, and cleanliness."""
-    s = Stores(spark, base)
+    s = Stores(spark, base, materialize=True)
     current = s.current()
     before_n = s.nodes.groupBy("file_id").agg(F.count(F.lit(1)).cast("long").alias("nodes_before"))
     before_e = s.edges.groupBy("file_id").agg(F.count(F.lit(1)).cast("long").alias("edges_before"))
@@ -413,7 +423,7 @@ def state_snapshot(spark: SparkSession, base: str, upto: int | None = None, snap
 
 def removed_file_cleanup(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Remove nodes, edges and documents of files deleted between snapshots."""
-    s = Stores(spark, base)
+    s = Stores(spark, base, materialize=True)
     removed = discovery.detect_changes(tables.source_files(spark, base, 1), tables.source_files(spark, base, 2)).filter(
         F.col("status") == "removed"
     ).select("file_id")

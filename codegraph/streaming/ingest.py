@@ -77,9 +77,10 @@ class _Ingest:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
+        # The validated micro-batch feeds the ledger, the dead letters and the
+        # fold; keep it for the duration of this batch only.
+        v = ev.validate(batch).persist()
         try:
-            v = ev.validate(batch)
             ledger = v.agg(
                 F.count(F.lit(1)).cast("long").alias("records"),
                 F.count_if("valid").cast("long").alias("valid"),
@@ -91,7 +92,7 @@ class _Ingest:
             merged = self.fold(spark, previous, v.filter("valid"))
             self.table.commit(spark, merged, batch_id)
         finally:
-            batch.unpersist()
+            v.unpersist()
 
     def run(self, stream: DataFrame, checkpoint: str) -> None:
         q = stream.writeStream.foreachBatch(self).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
