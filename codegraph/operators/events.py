@@ -119,11 +119,13 @@ def reason_column(kind: str) -> Column:
         lambda m: F.struct(m.alias("m"), F.struct(*[F.schema_of_variant(_field(m, p)).alias(c) for p, c in cols.items()]).alias("t")),
     )
 
-    def _reason(x: Column) -> Column:
+    def _found(x: Column) -> Column:
         checks = _violations(kind, x["m"], x["t"], cols)
-        return F.nullif(F.array_join(F.array_compact(F.array(*[F.when(c, F.lit(msg)) for c, msg in checks])), "; "), F.lit(""))
+        return F.array_compact(F.array(*[F.when(c, F.lit(msg)) for c, msg in checks]))
 
-    per_message = F.element_at(F.transform(typed, _reason), 1)
+    found = F.transform(typed, _found)
+    joined = F.transform(found, lambda a: F.when(F.size(a) > 0, F.array_join(a, "; ")))
+    per_message = F.element_at(joined, 1)
     is_object = F.col("value").rlike(r"^[ \t\n\r]*\{")
     return (
         F.when(F.col("value").isNull(), F.lit("null value"))

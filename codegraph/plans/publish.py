@@ -55,12 +55,12 @@ def publish_graph_events(spark: SparkSession, base: str, snapshot: int = 1, run_
     included, are written to ``_counts`` beside them.
     """
     parsed = build.parse_snapshot(spark, base, snapshot)
-    msgs = graph_messages(parsed, _run_time(run_time))
+    # Checkpointed once: the folders, the counts and the returned rows read it.
+    msgs = session.materialize(graph_messages(parsed, _run_time(run_time)))
     out = out_dir or session.work_dir(spark, "published")
     jsonl.write_events(msgs, os.path.join(out, "topics"))
-    written = jsonl.read_events(spark, os.path.join(out, "topics"))
-    counts = written.groupBy("topic").agg(F.count(F.lit(1)).cast("long").alias("messages"))
+    counts = msgs.groupBy("topic").agg(F.count(F.lit(1)).cast("long").alias("messages"))
     kinds = spark.createDataFrame(KIND_TOPICS, "kind string, topic string")
     # A four-row table of kinds.
     F.broadcast(kinds).join(counts, "topic", "left").na.fill(0, ["messages"]).write.mode("overwrite").parquet(os.path.join(out, "_counts"))
-    return written.select("topic", "key", "value")
+    return msgs

@@ -79,7 +79,7 @@ class _Ingest:
         spark = batch.sparkSession
         # The validated micro-batch feeds the ledger, the dead letters and the
         # fold; keep it for the duration of this batch only.
-        v = ev.validate(batch).persist()
+        v = ev.validate(session.spread(batch)).persist()
         try:
             ledger = v.agg(
                 F.count(F.lit(1)).cast("long").alias("records"),
