@@ -8,9 +8,8 @@ ledger, and the valid rows are folded into the stored table with the same
 query's checkpoint, so a restarted query resumes after the last committed
 batch.
 
-At very large state sizes the full-table rewrite per batch would be replaced
-by rewriting only the hash buckets a batch touches, or by a table format with
-``MERGE INTO``; the fold stays the same.
+The stored table is split into hash buckets of its key, and a batch
+rewrites only the buckets its keys fall in (``codegraph.streaming.store``).
 """
 
 from __future__ import annotations
@@ -25,7 +24,7 @@ from codegraph import session
 from codegraph.operators import events as ev
 from codegraph.operators import state
 from codegraph.sources import tables
-from codegraph.streaming.store import VersionedTable
+from codegraph.streaming.store import DEFAULT_BUCKETS, VersionedTable
 
 EVENT_SCHEMA = StructType(
     [
@@ -63,16 +62,21 @@ def _append(df: DataFrame, root: str, batch_id: int) -> None:
 
 
 class _Ingest:
-    """Shared micro-batch handling: ledger, dead letters, fold, commit."""
+    """Shared micro-batch handling: ledger, dead letters, bucket-wise fold, commit."""
 
-    def __init__(self, out_dir: str, kind: str):
+    key = "id"
+
+    def __init__(self, out_dir: str, buckets: int = DEFAULT_BUCKETS):
         self.out_dir = out_dir
-        self.kind = kind
-        self.table = VersionedTable(os.path.join(out_dir, "table"))
+        self.table = VersionedTable(os.path.join(out_dir, "table"), self.key, buckets)
         self.ledger = os.path.join(out_dir, "ledger")
         self.dead = os.path.join(out_dir, "dead_letters")
 
-    def fold(self, spark: SparkSession, previous: DataFrame | None, valid: DataFrame) -> DataFrame:
+    def rows(self, valid: DataFrame) -> DataFrame:
+        """The batch's valid messages as rows of the stored table's fold."""
+        raise NotImplementedError
+
+    def fold(self, rows: DataFrame) -> DataFrame:
         raise NotImplementedError
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -88,9 +92,13 @@ class _Ingest:
             _append(ledger, self.ledger, batch_id)
             bad = v.filter(F.col("value").isNotNull() & ~F.col("valid")).select("seq", "topic", "key", "value", "ts", "reason")
             _append(bad, self.dead, batch_id)
-            previous = self.table.read(spark, before=batch_id)
-            merged = self.fold(spark, previous, v.filter("valid"))
-            self.table.commit(spark, merged, batch_id)
+            rows = self.rows(v.filter("valid"))
+            touched = self.table.touched(rows)
+            if touched:
+                previous = self.table.read(spark, before=batch_id, buckets=touched)
+                if previous is not None:
+                    rows = previous.select(*rows.columns).unionByName(rows)
+                self.table.commit(spark, self.fold(rows), batch_id)
         finally:
             v.unpersist()
 
@@ -103,39 +111,32 @@ class _Ingest:
 
 
 class MetadataIngest(_Ingest):
-    def __init__(self, out_dir: str):
-        super().__init__(out_dir, "metadata")
+    key = "file_id"
+
+    def rows(self, valid):
+        meta = ev.metadata_rows(valid.filter(F.col("topic") == tables.TOPIC_METADATA))
+        return meta.select("file_id", *state.METADATA_FIELDS, F.col("seq").alias("created_seq"), F.col("seq").alias("updated_seq"))
 
-    def fold(self, spark, previous, valid):
-        rows = ev.metadata_rows(valid.filter(F.col("topic") == tables.TOPIC_METADATA))
-        docs = rows.select("file_id", *state.METADATA_FIELDS, F.col("seq").alias("created_seq"), F.col("seq").alias("updated_seq"))
-        if previous is not None:
-            docs = previous.unionByName(docs)
-        return state.fold_metadata(docs)
+    def fold(self, rows):
+        return state.fold_metadata(rows)
 
 
 class EdgeIngest(_Ingest):
-    def __init__(self, out_dir: str):
-        super().__init__(out_dir, "edges")
-
-    def fold(self, spark, previous, valid):
-        rows = ev.edge_rows(valid.filter(F.col("topic") == tables.TOPIC_EDGES))
-        rows = rows.select("id", *state.EDGE_FIELDS, F.col("seq").alias("last_seq"))
-        if previous is not None:
-            rows = previous.unionByName(rows)
+    def rows(self, valid):
+        edges = ev.edge_rows(valid.filter(F.col("topic") == tables.TOPIC_EDGES))
+        return edges.select("id", *state.EDGE_FIELDS, F.col("seq").alias("last_seq"))
+
+    def fold(self, rows):
         return state.fold_latest(rows, "id", state.EDGE_FIELDS)
 
 
 class NodeIngest(_Ingest):
-    def __init__(self, out_dir: str):
-        super().__init__(out_dir, "nodes")
-
-    def fold(self, spark, previous, valid):
+    def rows(self, valid):
         nodes = ev.node_rows(valid.filter(F.col("topic") == tables.TOPIC_NODES))
         edges = ev.edge_rows(valid.filter(F.col("topic") == tables.TOPIC_EDGES))
-        rows = state.node_fold_rows(nodes, edges)
-        if previous is not None:
-            rows = previous.drop("placeholder").unionByName(rows)
+        return state.node_fold_rows(nodes, edges)
+
+    def fold(self, rows):
         return state.fold_nodes(rows)
 
 

@@ -1,11 +1,13 @@
-"""A keyed Parquet table updated once per micro-batch.
-
-Each batch writes a complete new version to ``v={batch_id}`` and then records
-``batch_id`` under ``_commits``; readers take the highest committed version.
-A batch that is retried after a failure rewrites the same version folder, so
-a restart neither loses nor double-applies a batch. The merge itself is an
-associative fold on ``seq``, so re-applying a batch would not change the
-result either.
+"""A keyed Parquet table updated once per micro-batch, one hash bucket at a time.
+
+Rows are spread over ``buckets`` hash buckets of their key. A batch folds
+its rows into the buckets its keys fall in and writes only those, as
+``v={batch_id}/bucket={b}``; it then records the buckets it wrote under
+``_commits``. A reader takes, per bucket, the highest committed version. A
+batch retried after a failure rewrites the same folders, so a restart
+neither loses nor double-applies a batch, and the merge is an associative
+fold on ``seq``, so re-applying a batch would not change the result either.
+Work per batch grows with the buckets it touches, not with the whole table.
 """
 
 from __future__ import annotations
@@ -13,13 +15,20 @@ from __future__ import annotations
 import os
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+DEFAULT_BUCKETS = 64
+
 
 class VersionedTable:
-    def __init__(self, root: str):
+    def __init__(self, root: str, key: str, buckets: int = DEFAULT_BUCKETS):
         self.root = root
+        self.key = key
+        self.buckets = int(buckets)
+
+    def bucket_of(self, key: Column) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
 
     def _version(self, batch_id: int) -> str:
         return os.path.join(self.root, f"v={int(batch_id):020d}")
@@ -27,20 +36,33 @@ class VersionedTable:
     def _commits(self) -> str:
         return os.path.join(self.root, "_commits")
 
-    def last_committed(self, spark: SparkSession, before: int | None = None) -> int | None:
+    def latest(self, spark: SparkSession, before: int | None = None, buckets: list[int] | None = None) -> dict[int, int]:
+        """Bucket to its highest committed batch (at most ``buckets`` rows reach the driver)."""
         try:
             c = spark.read.parquet(self._commits())
         except AnalysisException:
-            return None
+            return {}
         if before is not None:
             c = c.filter(F.col("b") < F.lit(int(before)))
-        return c.agg(F.max("b")).first()[0]
+        if buckets is not None:
+            c = c.filter(F.col("bucket").isin(*buckets))
+        return {r["bucket"]: r["last"] for r in c.groupBy("bucket").agg(F.max("b").alias("last")).collect()}
+
+    def read(self, spark: SparkSession, before: int | None = None, buckets: list[int] | None = None) -> DataFrame | None:
+        latest = self.latest(spark, before, buckets)
+        if not latest:
+            return None
+        paths = [os.path.join(self._version(v), f"bucket={b}") for b, v in sorted(latest.items())]
+        return spark.read.parquet(*paths)
 
-    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
-        last = self.last_committed(spark, before)
-        return None if last is None else spark.read.parquet(self._version(last))
+    def touched(self, rows: DataFrame) -> list[int]:
+        """Buckets the keys of ``rows`` fall in (at most ``buckets`` values)."""
+        return sorted(r[0] for r in rows.select(self.bucket_of(F.col(self.key))).distinct().collect())
 
     def commit(self, spark: SparkSession, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(self._version(batch_id))
-        marker = spark.range(1).select(F.lit(int(batch_id)).alias("committed"))
-        marker.write.mode("overwrite").parquet(os.path.join(self._commits(), f"b={int(batch_id)}"))
+        """Write the merged rows of the touched buckets, then mark them committed."""
+        df.withColumn("bucket", self.bucket_of(F.col(self.key))).write.mode("overwrite").partitionBy("bucket").parquet(
+            self._version(batch_id)
+        )
+        written = spark.read.parquet(self._version(batch_id)).select("bucket").distinct()
+        written.write.mode("overwrite").parquet(os.path.join(self._commits(), f"b={int(batch_id)}"))
