@@ -8,7 +8,7 @@ it), because no edge crosses files.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from codegraph.functions import ids
@@ -167,22 +167,26 @@ def ast_edges(syn: DataFrame) -> DataFrame:
 
 
 def cfg_edges(syn: DataFrame) -> DataFrame:
-    """Sequential edges between neighbours of a block, and header-entry edges."""
+    """Sequential edges between neighbours of a block, and header-entry edges.
+
+    Statement lists hold only statements, so their indexes are contiguous and
+    a statement's successor is the one at the next index of the same list.
+    That is an equi-join on ``(parent_id, field, idx)``: the index is part of
+    the key, so even one very long list spreads over many tasks, where a
+    window per list would hold the whole list in one.
+    """
     blocks = syn.filter(F.col("field").isin(*BLOCK_FIELDS)).select(
         "file_id", "file_hash", "parent_id", "parent_type", "field", "idx", "id"
     )
-    w = Window.partitionBy("parent_id", "field").orderBy("idx")
-    seq = (
-        blocks.select("file_id", "file_hash", F.col("id").alias("src_id"), F.lead("id").over(w).alias("dst_id"))
-        .filter(F.col("dst_id").isNotNull())
-        .select(
-            ids.edge_id("CFG", "src_id", "dst_id", F.lit("")).alias("id"),
-            "src_id",
-            "dst_id",
-            F.lit("sequential").alias("kind"),
-            "file_id",
-            "file_hash",
-        )
+    cur = blocks.select("file_id", "file_hash", "parent_id", "field", (F.col("idx") + 1).alias("idx"), F.col("id").alias("src_id"))
+    nxt = blocks.select("parent_id", "field", "idx", F.col("id").alias("dst_id"))
+    seq = cur.join(nxt, ["parent_id", "field", "idx"], "inner").select(
+        ids.edge_id("CFG", "src_id", "dst_id", F.lit("")).alias("id"),
+        "src_id",
+        "dst_id",
+        F.lit("sequential").alias("kind"),
+        "file_id",
+        "file_hash",
     )
     entry = blocks.filter(
         (F.col("field") == "body") & (F.col("idx") == 0) & F.col("parent_type").isin(*ENTRY_TYPES)
