@@ -172,3 +172,88 @@ def test_build_code_graph_writes_tables(spark, sf001, scratch):
     n = spark.read.parquet(f"{scratch}/nodes").groupBy("file_id").count().collect()
     assert {r.file_id: r["count"] for r in n} == {k: r.nodes for k, r in rows.items() if r.status == "parsed"}
     assert spark.read.parquet(f"{scratch}/file_metadata").filter(F.col("num_ast_nodes") <= 0).count() == 0
+
+
+# Made-up source exercising many statement and expression forms.
+WIDE_SOURCE = '''\
+import os.path as p, sys
+from .. import (a as b, c)
+from ..pkg.mod import *
+
+@decorator(1, k=2)
+class Box[T](Base, metaclass=Meta):
+    """Doc."""
+    size: int = 0
+
+    def __init__(self, *args, key=None, **kw):
+        super().__init__(*args, **kw)
+        self.items = {**kw, "k": [x for x in args if x]}
+        total = 0
+        for i, v in enumerate(args):
+            total += v
+        else:
+            total = -1
+        while total > 0:
+            total -= 1
+            if total == 3:
+                break
+            continue
+        return None
+
+    async def run(self, q):
+        async for item in q:
+            await item
+        async with q as r, q:
+            pass
+        return [i async for i in q]
+
+def outer(n: int = 1, /, m=2, *, o) -> int:
+    global G
+    def inner():
+        nonlocal n
+        n = n + 1
+        return lambda z=n: z + n
+    try:
+        value = inner()()
+    except (ValueError, KeyError) as exc:
+        raise RuntimeError("bad") from exc
+    finally:
+        del value
+    try:
+        pass
+    except* OSError:
+        pass
+    with open(p.join("a", "b")) as fh, open("c"):
+        data = fh.read()
+    match data:
+        case {"k": [1, *rest]} if rest:
+            y = rest
+        case Point(x=0) | None:
+            y = 0
+        case _:
+            y = f"{data!r:>10}"
+    assert y, "msg"
+    if (w := len(data)) > 1:
+        w += 1
+    elif w:
+        w -= 1
+    else:
+        w = {i: j for i, j in zip(data, data)}
+    return sorted({*data}, key=lambda s: -ord(s))[0:1:2]
+
+type Alias[K] = dict[K, int]
+print(outer(1, o=2), Box().run(None), sys.argv[::-1], not True, -1 ** 2, 3 if G else 4)
+'''
+
+
+def test_wide_syntax_equals_brute_force(spark):
+    p = build.parse_files(_files(spark, {"wide.py": WIDE_SOURCE.encode()}))
+    assert p.errors.count() == 0
+    nodes = {r.id: r.asDict() for r in p.nodes().collect()}
+    edges = {r.id: r.asDict() for r in p.edges().collect()}
+    bn, be, bm = brute.build("wide.py", WIDE_SOURCE)
+    assert len(nodes) == len(bn) and len(edges) == len(be)
+    assert all({k: nodes[d["id"]][k] for k in d} == d for d in bn)
+    assert all({k: edges[d["id"]][k] for k in d} == d for d in be)
+    meta = p.metadata().first().asDict()
+    assert {k: meta[k] for k in bm} == bm
