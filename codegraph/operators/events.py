@@ -1,4 +1,4 @@
-"""Graph event messages: contract validation, typed decode and encode.
+"""Graph event messages: schema validation, typed decode and encode.
 
 Messages are JSON text in ``value``. Validation reads the checked fields as
 variants and checks their JSON types with ``schema_of_variant``, which, unlike

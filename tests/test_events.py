@@ -42,7 +42,7 @@ def _meta(**over):
 
 
 def test_bad_messages_are_rejected_with_a_reason(spark):
-    # Made-up messages, one per contract violation, plus two valid edge cases.
+    # Made-up messages, one per schema violation, plus two valid edge cases.
     bad_meta = json.loads(_meta())
     del bad_meta["file_id"]
     records = [
