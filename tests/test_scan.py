@@ -1,6 +1,9 @@
 """Scan rules: exclusions, path order, manifest document and reparse requests."""
 
 import datetime as dt
+import os
+
+import pytest
 
 from codegraph.operators import discovery
 from codegraph.plans import scan
@@ -80,3 +83,36 @@ def test_line_counts_follow_splitlines(spark):
     for i, t in enumerate(texts):
         norm = t.replace("\r\n", "\n").replace("\r", "\n")
         assert got[ids[f"f{i}.py"]] == len(norm.splitlines()), repr(t)
+
+
+def test_source_tree_reads_every_python_file(spark, scratch):
+    from codegraph.sources import tree
+
+    # A made-up tree with the names Spark's binary file reader would skip.
+    files = {
+        "pkg/__init__.py": b"",
+        "pkg/_priv/b.py": b"x = 1\n",
+        ".hid/c.py": b"y = 2\n",
+        "empty.py": b"",
+        "top.py": b"z = 3\r\n",
+        "notes.txt": b"not python",
+        "pkg/data.json": b"{}",
+    }
+    root = os.path.join(scratch, "tree")
+    for rel, data in files.items():
+        path = os.path.join(root, rel)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "wb") as fh:
+            fh.write(data)
+    df = tree.read_tree(spark, root, snapshot=2)
+    got = {r.rel_path: (r.snapshot, bytes(r.content)) for r in df.collect()}
+    assert got == {k: (2, v) for k, v in files.items() if k.endswith(".py")}
+    inc = {r.rel_path for r in discovery.manifest(df).collect()}
+    assert inc == {"pkg/__init__.py", "pkg/_priv/b.py", ".hid/c.py", "empty.py", "top.py"}
+
+
+def test_source_tree_missing_root_is_an_error(spark, scratch):
+    from codegraph.sources import tree
+
+    with pytest.raises(Exception, match="source tree not found"):
+        tree.read_tree(spark, os.path.join(scratch, "absent")).collect()
