@@ -126,3 +126,25 @@ def test_latest_message_wins_regardless_of_arrival(spark):
 
 def test_topics_and_kinds():
     assert [t for _, t in tables.KIND_TOPICS] == ["cpg.nodes", "cpg.edges", "cpg.metadata", "cpg.errors"]
+
+
+def test_publish_writes_topic_folders_that_read_back(spark, sf001, scratch):
+    import os
+
+    from codegraph.plans import publish
+    from codegraph.sources import jsonl
+
+    run = dt.datetime(2026, 12, 24, 0, 0, 0)
+    out = publish.publish_graph_events(spark, sf001, snapshot=2, run_time=run, out_dir=scratch)
+    topics = sorted(d for d in os.listdir(os.path.join(scratch, "topics")) if d.startswith("topic="))
+    assert topics == ["topic=cpg.edges", "topic=cpg.errors", "topic=cpg.metadata", "topic=cpg.nodes"]
+    back = jsonl.read_events(spark, os.path.join(scratch, "topics"))
+    assert back.count() == out.count()
+    log = back.withColumn("seq", F.monotonically_increasing_id()).withColumn("ts", F.lit(run))
+    assert ev.validate(log).filter(~F.col("valid")).count() == 0
+    p = build.parse_snapshot(spark, sf001, 2)
+    nodes = p.nodes()
+    assert sorted(ev.decoded_nodes(log).select(*nodes.columns).collect()) == sorted(nodes.collect())
+    assert {r.file_id for r in ev.decoded_errors(log).collect()} == {r.file_id for r in p.errors.collect()}
+    counts = {r.kind: r.messages for r in spark.read.parquet(os.path.join(scratch, "_counts")).collect()}
+    assert counts["node"] == nodes.count() and set(counts) == {"node", "edge", "metadata", "error"}
