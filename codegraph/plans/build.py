@@ -158,3 +158,16 @@ def build_code_graph(spark: SparkSession, base: str, snapshot: int = 1, out_dir:
     parsed = parse_files(files)
     outs = write_graph(parsed, out_dir or session.work_dir(spark, "graph"))
     return build_summary(spark, files, outs)
+
+
+def reparse_requested_files(spark: SparkSession, base: str, snapshot: int = 2, out_dir: str | None = None) -> DataFrame:
+    """Parse again only the included files named exactly by re-parse requests.
+
+    Writes the four graph tables for those files and returns their status
+    and element counts; other files are not read past the scan's filter.
+    """
+    files = tables.source_files(spark, base, snapshot)
+    chosen = discovery.selected_for_reparse(files, tables.reparse_requests(spark, base)).select("rel_path")
+    subset = files.join(chosen, "rel_path", "left_semi")
+    outs = write_graph(parse_files(subset), out_dir or session.work_dir(spark, "reparse"))
+    return build_summary(spark, subset, outs)

@@ -257,3 +257,15 @@ def test_wide_syntax_equals_brute_force(spark):
     assert all({k: edges[d["id"]][k] for k in d} == d for d in be)
     meta = p.metadata().first().asDict()
     assert {k: meta[k] for k in bm} == bm
+
+
+def test_reparse_requested_files_parses_only_named_files(spark, sf001, scratch):
+    from codegraph.operators import discovery
+    from codegraph.sources import tables
+
+    out = {r.rel_path: r for r in build.reparse_requested_files(spark, sf001, out_dir=scratch).collect()}
+    named = {r.rel_path for r in discovery.selected_for_reparse(
+        tables.source_files(spark, sf001, 2), tables.reparse_requests(spark, sf001)).collect()}
+    assert set(out) == named
+    written = {r.file_id for r in spark.read.parquet(f"{scratch}/nodes").select("file_id").distinct().collect()}
+    assert written == {r.file_id for r in out.values() if r.status == "parsed"}
