@@ -72,3 +72,43 @@ def test_sweep_removes_planted_stale_generation(spark):
     assert {r.id for r in kept_n.collect()} == {"a"} and kept_e.count() == 0
     assert {r.id for r in gone_n.collect()} == {"b"} and {r.id for r in gone_e.collect()} == {"e"}
     assert docs.first().created_seq == 4 and docs.first().updated_seq == 6
+
+
+def _write_log(spark, folder, records):
+    """Write made-up log records as ``{folder}/cpg_events.parquet``."""
+    rows = [(s, t, k, v, dt.datetime(2026, 11, 1, 12, 0, 0) + dt.timedelta(seconds=s)) for s, t, k, v in records]
+    df = spark.createDataFrame(rows, "seq long, topic string, key string, value string, ts timestamp")
+    df.coalesce(1).write.parquet(f"{folder}/cpg_events.parquet")
+
+
+def test_audits_flag_planted_duplicates_and_stale_rows(spark, scratch):
+    from codegraph.plans import log, store
+
+    old, new = "a" * 64, "b" * 64
+    n_a = _msg("node", old, rel_path="p.py", node={"id": "a", "type": "Module"})
+    n_b = _msg("node", old, rel_path="p.py", node={"id": "b", "type": "Expr"})
+    n_a2 = _msg("node", new, rel_path="p.py", node={"id": "a", "type": "Module"})
+    m_old = _msg("metadata", old, rel_path="p.py", num_ast_nodes=2, num_edges=0)
+    m_new = _msg("metadata", new, rel_path="p.py", num_ast_nodes=1, num_edges=0)
+    records = [
+        (1, "cpg.nodes", "a", n_a),
+        (2, "cpg.nodes", "b", n_b),
+        (3, "cpg.metadata", "f" * 16, m_old),
+        (3, "cpg.metadata", "f" * 16, m_old),  # the same record captured twice
+        (4, "cpg.nodes", "b", n_b),  # a producer retry: same key and value
+        (5, "cpg.nodes", "a", n_a2),  # a new generation of node a
+        (6, "cpg.metadata", "f" * 16, m_new),
+    ]
+    _write_log(spark, scratch, records)
+    dup = {(r.topic, r.key): (r.records, r.same_value) for r in log.duplicate_keys(spark, scratch).collect()}
+    assert dup == {("cpg.nodes", "a"): (2, False), ("cpg.nodes", "b"): (2, True), ("cpg.metadata", "f" * 16): (2, False)}
+    counts = {r.topic: (r.duplicated_keys, r.surplus_records) for r in log.duplicate_key_count(spark, scratch).collect()}
+    assert counts == {"cpg.nodes": (2, 2), "cpg.edges": (0, 0), "cpg.metadata": (1, 1), "cpg.errors": (0, 0)}
+    verdict = store.replay_verdict(spark, scratch, cut=4, out_dir=f"{scratch}/verdict").collect()
+    assert len(verdict) == 1
+    v = verdict[0]
+    assert v.hash_changed and v.identity_stable and v.stale_nodes == 1 and not v.passed
+    stale = store.stale_elements(spark, scratch).collect()
+    assert [(r.stale_nodes, r.stale_edges) for r in stale] == [(1, 0)]
+    kept = {(r.element, r.id) for r in store.generation_sweep(spark, scratch, out_dir=f"{scratch}/sweep").collect()}
+    assert kept == {("node", "a")}
