@@ -170,7 +170,7 @@ def _opt(path: str) -> str:
 
 def _int(path: str, nullable: bool = False) -> str:
     t = f"json_type(value, '{path}')"
-    ok = f"({t} IN ('BIGINT', 'UBIGINT') OR ({t} = 'DOUBLE' AND floor(CAST(json_extract(value, '{path}') AS DOUBLE)) = CAST(json_extract(value, '{path}') AS DOUBLE))"
+    ok = f"({t} IN ('BIGINT', 'UBIGINT') OR ({t} = 'DOUBLE' AND floor(TRY_CAST(json_extract(value, '{path}') AS DOUBLE)) = TRY_CAST(json_extract(value, '{path}') AS DOUBLE))"
     if nullable:
         ok += f" OR {t} = 'NULL'"
     ok += ")"
