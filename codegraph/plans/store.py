@@ -78,14 +78,19 @@ def placeholder_nodes(spark: SparkSession, base: str, upto: int | None = None) -
 
 
 def store_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Nodes (placeholders included), edges, documents and placeholders, in one aggregation."""
     s = Stores(spark, base)
-    n = s.all_nodes().agg(
-        F.count(F.lit(1)).cast("long").alias("nodes"), F.count_if("placeholder").cast("long").alias("placeholders")
+    rows = (
+        s.all_nodes().select(F.lit("node").alias("k"), F.col("placeholder").alias("p"))
+        .unionByName(s.edges.select(F.lit("edge").alias("k"), F.lit(False).alias("p")))
+        .unionByName(s.docs.select(F.lit("document").alias("k"), F.lit(False).alias("p")))
+    )
+    return rows.agg(
+        F.count_if(F.col("k") == "node").cast("long").alias("nodes"),
+        F.count_if(F.col("k") == "edge").cast("long").alias("edges"),
+        F.count_if(F.col("k") == "document").cast("long").alias("documents"),
+        F.count_if("p").cast("long").alias("placeholders"),
     )
-    e = s.edges.agg(F.count(F.lit(1)).cast("long").alias("edges"))
-    d = s.docs.agg(F.count(F.lit(1)).cast("long").alias("documents"))
-    # Three single-row aggregates.
-    return n.crossJoin(e).crossJoin(d).select("nodes", "edges", "documents", "placeholders")
 
 
 def edge_type_breakdown(spark: SparkSession, base: str) -> DataFrame:
