@@ -1,9 +1,9 @@
 """Session helpers: shared working folders and lineage cuts.
 
-Jobs that reuse an expensive intermediate (the parsed syntax rows) cut its
-lineage with ``DataFrame.checkpoint()``, which writes to the folder named by
-``spark.checkpoint.dir``. On a cluster that setting must name shared storage;
-only a local-mode session without it gets a fresh temporary folder.
+Jobs that reuse an expensive intermediate (the parsed syntax rows) write it as
+Parquet below the folder named by ``spark.checkpoint.dir`` and read that. On a
+cluster the setting must name shared storage; only a local-mode session without
+it gets a fresh temporary folder.
 """
 
 from __future__ import annotations
@@ -39,10 +39,16 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(base, "codegraph", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage (reliable checkpoint)."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Compute ``df`` once, as Parquet below the checkpoint folder, and read it back.
+
+    Later reads prune columns and push filters into the files, survive lost
+    executors, and carry none of the plan that made the rows. The folder stays
+    until the job's work folder is cleared; see the README.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def spread(df: DataFrame) -> DataFrame:
