@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codegraph import session
-from codegraph.llm import exact_dedup, packing, quality, secret_scan, sharding, tokens, warc
+from codegraph.llm import decontamination, exact_dedup, packing, quality, secret_scan, sharding, tokens, warc
 from codegraph.sources.tables import read_table
 
 SHARDS = 24
@@ -53,6 +53,17 @@ def score_quality(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def find_benchmark_text(spark: SparkSession, base: str) -> DataFrame:
+    """Tell for every document how many of its words repeat benchmark items."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    found = decontamination.find_contamination(docs, read_table(spark, base, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        decontamination.contaminated(F.col("n_words"), F.col("n_hit")).alias("contaminated"),
+    )
+
+
 def scan_secrets(spark: SparkSession, base: str) -> DataFrame:
     """List the secrets of every document: those of known form, and random tokens."""
     found = secret_scan.find_secrets(read_table(spark, base, "documents"))
