@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codegraph import session
-from codegraph.llm import decontamination, exact_dedup, packing, quality, secret_scan, sharding, tokens, warc
+from codegraph.llm import decontamination, exact_dedup, line_dedup, near_duplicates, packing, quality, secret_scan, sharding, tokens, warc
 from codegraph.sources.tables import read_table
 
 SHARDS = 24
@@ -53,6 +53,19 @@ def score_quality(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def join_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    """Give every document the class of its near duplicates and its number of links."""
+    return near_duplicates.near_duplicates(read_table(spark, base, "documents"))
+
+
+def clean_pages(spark: SparkSession, base: str) -> DataFrame:
+    """The text of every page without the lines that its host repeats."""
+    pages = read_table(spark, base, "pages").select(
+        F.col("page_id").alias("id"), line_dedup.host_of(F.col("url")).alias("host"), line_dedup.text_lines(F.col("html")).alias("lines")
+    )
+    return line_dedup.drop_repeated_lines(pages).withColumnRenamed("id", "page_id")
+
+
 def find_benchmark_text(spark: SparkSession, base: str) -> DataFrame:
     """Tell for every document how many of its words repeat benchmark items."""
     docs = read_table(spark, base, "documents").select("doc_id", "text")
