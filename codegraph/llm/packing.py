@@ -24,7 +24,7 @@ from codegraph.llm.tokens import load_tokenizer, splitter
 ID = np.dtype("<u4")
 
 
-def _encoder(spec: str, most: int = 300_000):
+def _encoder(spec: str, most: int = 1_000_000):
     """A function from texts to their ids as bytes. It keeps the ids of up to ``most`` pre-tokens."""
     tokenizer, split, known = load_tokenizer(spec), splitter(spec), {}
 
