@@ -25,11 +25,6 @@ def file_id(rel_path) -> Column:
     return F.substring(F.sha1(F.encode(_col(rel_path), "UTF-8")), 1, FILE_ID_LEN)
 
 
-def node_id(file_id_col, path) -> Column:
-    text = F.concat(_col(file_id_col), F.lit("|"), _col(path))
-    return F.substring(F.sha1(F.encode(text, "UTF-8")), 1, ELEMENT_ID_LEN)
-
-
 def edge_id(edge_type: str, src, dst, extra: Column) -> Column:
     """``extra`` is a Column: the field, kind marker, variable or callee."""
     text = F.concat(F.lit(edge_type + "|"), _col(src), F.lit("|"), _col(dst), F.lit("|"), extra)

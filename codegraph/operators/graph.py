@@ -1,9 +1,7 @@
 """Relational graph construction from syntax rows.
 
-``prepare`` hashes structural paths into ids right after the parse and drops
-the paths, so no shuffle carries them. Everything else is a projection,
-filter, window, join or aggregate keyed by ``file_id`` (or by ids that embed
-it), because no edge crosses files.
+Everything is a projection, filter, join or aggregate keyed by ``file_id`` (or by
+ids that embed it), because no edge crosses files.
 """
 
 from __future__ import annotations
@@ -24,48 +22,6 @@ DYNAMIC_CALLEE = "<dynamic>"
 NODE_COLUMNS = ["id", "type", "label", "code", "start_line", "end_line", "scope_id", "file_id", "rel_path", "file_hash"]
 EDGE_COLUMNS = ["id", "type", "src_id", "dst_id", "field", "kind", "var", "callee", "file_id", "file_hash"]
 
-_SEGMENT = r"/([^/\[]+)\[(\d+)\]:([^/]+)$"
-
-
-def prepare(nodes: DataFrame) -> DataFrame:
-    """Syntax rows with ids, parent, field, index and scope; paths are dropped.
-
-    Output: ``file_id, rel_path, file_hash, preorder, id, parent_id,
-    parent_type, field, idx, type, label, code, start_line, end_line,
-    scope_id, ctx, import_name, error_type, message`` (error rows of files
-    that did not parse keep only the file columns and the error).
-    """
-    path = F.col("path")
-    parent_path = F.regexp_extract(path, r"^(.*)/[^/]+$", 1)
-    parent_type = F.when(parent_path == "Module", F.lit("Module")).otherwise(
-        F.regexp_extract(parent_path, r":([^:/]+)$", 1)
-    )
-    scope_path = F.regexp_extract(path, r"^(.*:(?:Async)?FunctionDef)/", 1)
-    scope_path = F.when(scope_path == "", F.lit("Module")).otherwise(scope_path)
-    is_root = path == "Module"
-    return nodes.select(
-        "file_id",
-        "rel_path",
-        "file_hash",
-        "preorder",
-        ids.node_id("file_id", path).alias("id"),
-        F.when(is_root, F.lit(None)).otherwise(ids.node_id("file_id", parent_path)).alias("parent_id"),
-        F.when(is_root, F.lit(None)).otherwise(parent_type).alias("parent_type"),
-        F.when(is_root, F.lit(None)).otherwise(F.regexp_extract(path, _SEGMENT, 1)).alias("field"),
-        F.when(is_root, F.lit(None)).otherwise(F.regexp_extract(path, _SEGMENT, 2).cast("int")).alias("idx"),
-        "type",
-        "label",
-        "code",
-        "start_line",
-        "end_line",
-        ids.node_id("file_id", scope_path).alias("scope_id"),
-        "ctx",
-        "import_name",
-        "error_type",
-        "message",
-    )
-
-
 # --- nodes -----------------------------------------------------------------
 
 

@@ -16,14 +16,13 @@ from codegraph.sources import tables
 class ParsedSnapshot:
     """Texts, syntax rows and parse errors of the included files of one snapshot.
 
-    The parsed and hashed rows (syntax rows and parse errors together) are
-    checkpointed once when several outputs need them, so the corpus is parsed
-    and its paths hashed a single time per job.
+    The parsed rows (syntax rows and parse errors together) are written once when
+    several outputs need them, so a job parses the corpus a single time.
     """
 
     def __init__(self, files: DataFrame, reuse: bool):
         self.texts = discovery.decoded_text(files)
-        rows = graph.prepare(syntax.extract_syntax(self.texts))
+        rows = syntax.extract_syntax(self.texts)
         if reuse:
             rows = session.materialize(rows)
         self.rows = rows
@@ -76,11 +75,11 @@ def ast_edges(spark: SparkSession, base: str, snapshot: int = 1) -> DataFrame:
 
 
 def cfg_edges(spark: SparkSession, base: str, snapshot: int = 1) -> DataFrame:
-    return graph.cfg_edges(_prepared(spark, base, snapshot))
+    return graph.cfg_edges(parse_snapshot(spark, base, snapshot).syn)
 
 
 def dfg_edges(spark: SparkSession, base: str, snapshot: int = 1) -> DataFrame:
-    return graph.dfg_edges(_prepared(spark, base, snapshot))
+    return graph.dfg_edges(parse_snapshot(spark, base, snapshot).syn)
 
 
 def call_edges(spark: SparkSession, base: str, snapshot: int = 1) -> DataFrame:

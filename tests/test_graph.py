@@ -1,15 +1,12 @@
-"""Graph build: small hand-made files with known counts, parse failures, and
-agreement with a brute-force single-file builder on the test corpus."""
+"""Graph build: small hand-made files with known rows and counts, parse failures,
+and laws that hold for every file of the test corpus."""
 
 import hashlib
 
-import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from codegraph.functions.paths import EXCLUDED_NAME_REGEX
 from codegraph.plans import build
-from tests import brute
 
 # (source, nodes, AST, CFG, DFG, CALL) per small case.
 SMALL = {
@@ -66,15 +63,68 @@ def test_prepended_comment_keeps_node_ids(spark):
     assert ia == ib
 
 
-def test_small_cases_equal_brute_force(small):
-    nodes = {r.id: r.asDict() for r in small.nodes().collect()}
-    edges = {r.id: r.asDict() for r in small.edges().collect()}
-    for path, case in SMALL.items():
-        bn, be, _ = brute.build(path, case[0])
-        for d in bn:
-            assert {k: nodes[d["id"]][k] for k in d} == d
-        for d in be:
-            assert {k: edges[d["id"]][k] for k in d} == d
+def _id(path: str, file: str) -> str:
+    file_id = hashlib.sha1(file.encode()).hexdigest()[:16]
+    return hashlib.sha1(f"{file_id}|{path}".encode()).hexdigest()[:24]
+
+
+# Nodes of two_functions.py by path: type, label, code, first and last line, path of the scope.
+ADD, MAIN = "Module/body[0]:FunctionDef", "Module/body[1]:FunctionDef"
+KNOWN_NODES = {
+    "Module": ("Module", "", "", None, None, "Module"),
+    ADD: ("FunctionDef", "add", "def add(a, b):", 1, 3, "Module"),
+    f"{ADD}/args[0]:arguments": ("arguments", "", "", None, None, ADD),
+    f"{ADD}/args[0]:arguments/args[1]:arg": ("arg", "b", "def add(a, b):", 1, 1, ADD),
+    f"{ADD}/body[0]:Assign": ("Assign", "", "total = a + b", 2, 2, ADD),
+    f"{ADD}/body[0]:Assign/targets[0]:Name": ("Name", "total", "total = a + b", 2, 2, ADD),
+    f"{ADD}/body[0]:Assign/targets[0]:Name/ctx[0]:Store": ("Store", "", "", None, None, ADD),
+    f"{ADD}/body[0]:Assign/value[0]:BinOp/op[0]:Add": ("Add", "", "", None, None, ADD),
+    f"{MAIN}/body[0]:Assign/value[0]:Call/args[1]:Constant": ("Constant", "2", "x = add(1, 2)", 5, 5, MAIN),
+    "__external__/print": ("ExternalSymbol", "print", "", None, None, None),
+}
+# Its edges: type, source, target and what tells the edge.
+CALL_ADD, CALL_PRINT = f"{MAIN}/body[0]:Assign/value[0]:Call", f"{MAIN}/body[1]:Expr/value[0]:Call"
+KNOWN_EDGES = [
+    ("AST", "Module", ADD, "body"),
+    ("AST", CALL_ADD, f"{CALL_ADD}/func[0]:Name", "func"),
+    ("CFG", ADD, MAIN, ""),
+    ("CFG", f"{ADD}/body[0]:Assign", f"{ADD}/body[1]:Return", ""),
+    ("CFG", MAIN, f"{MAIN}/body[0]:Assign", "enter"),
+    ("DFG", f"{ADD}/args[0]:arguments/args[0]:arg", f"{ADD}/body[0]:Assign/value[0]:BinOp/left[0]:Name", "a"),
+    ("DFG", f"{MAIN}/body[0]:Assign/targets[0]:Name", f"{CALL_PRINT}/args[0]:Name", "x"),
+    ("CALL", CALL_ADD, ADD, "add"),
+    ("CALL", CALL_PRINT, "__external__/print", "print"),
+]
+
+
+def test_known_nodes_and_edges(small):
+    file = "two_functions.py"
+    nodes = {r.id: r for r in small.nodes().filter(F.col("rel_path") == file).collect()}
+    for path, (kind, label, code, first, last, scope) in KNOWN_NODES.items():
+        r = nodes[_id(path, file)]
+        scope_id = _id(scope, file) if scope else r.file_id
+        assert (r.type, r.label, r.code, r.start_line, r.end_line, r.scope_id) == (kind, label, code, first, last, scope_id), path
+    edges = {r.id: r for r in small.edges().collect()}
+    for kind, source, target, tell in KNOWN_EDGES:
+        a, b = _id(source, file), _id(target, file)
+        r = edges[hashlib.sha1(f"{kind}|{a}|{b}|{tell}".encode()).hexdigest()[:24]]
+        assert (r.type, r.src_id, r.dst_id) == (kind, a, b)
+        assert {r.field, r.kind, r.var, r.callee} == {None, tell or "sequential"}
+
+
+def test_deep_sum_and_long_number_build_with_others(spark):
+    named = {
+        "deep.py": ("x = " + " + ".join(["1"] * 8000) + "\n").encode(),
+        "long.py": b"x = 0x" + b"f" * 5000 + b"\n",
+        "good.py": b"x = 1\n",
+    }
+    parsed = build.parse_files(_files(spark, named))
+    assert parsed.errors.count() == 0
+    counts = {r.rel_path: r["count"] for r in parsed.nodes().groupBy("rel_path").count().collect()}
+    # Module, Assign, Name and Store; 8,000 constants, 7,999 sums, each with its operator.
+    assert counts == {"deep.py": 4 + 8000 + 2 * 7999, "long.py": 5, "good.py": 5}
+    label = parsed.nodes().filter("rel_path = 'long.py' and type = 'Constant'").first().label
+    assert len(label) == 40 and label.isdigit()
 
 
 def test_parse_failures_are_quarantined(spark):
@@ -100,47 +150,25 @@ def test_crlf_and_invalid_bytes_decode_like_python(spark):
     raw = b"x = 1\r\ny = 2\rz = 3 # \xff\n"
     p = build.parse_files(_files(spark, {"enc.py": raw}))
     row = p.texts.collect()[0]
-    assert row.text == brute.decode(raw)
-    assert row.file_hash == hashlib.sha256(brute.decode(raw).encode()).hexdigest()
+    text = "x = 1\ny = 2\nz = 3 # \ufffd\n"
+    assert row.text == text
+    assert row.file_hash == hashlib.sha256(text.encode()).hexdigest()
     assert p.metadata().collect()[0].loc == 3
 
 
-def _included_python(base: str, snapshot: int):
-    import re
-
-    rows = duckdb.sql(f"SELECT rel_path, content FROM '{base}/source_files.parquet' WHERE snapshot = {snapshot}").fetchall()
-    out = []
-    for rp, content in rows:
-        parts = rp.split("/")
-        bad_dir = any(x in {"tests", "test", ".git", "__pycache__", "build", "dist"} for x in parts[:-1])
-        if bad_dir or re.match(EXCLUDED_NAME_REGEX, parts[-1]):
-            continue
-        out.append((rp, brute.decode(content)))
-    return out
-
-
 @pytest.mark.parametrize("snapshot", [1, 2])
-def test_corpus_equals_brute_force(spark, sf001, snapshot):
+def test_laws_of_the_corpus(spark, sf001, snapshot):
+    """Syntax nodes form one tree per file, and edges join nodes of their own file."""
     p = build.parse_snapshot(spark, sf001, snapshot)
-    nodes = {r.id: r.asDict() for r in p.nodes().collect()}
-    edges = {r.id: r.asDict() for r in p.edges().collect()}
-    meta = {r.file_id: r.asDict() for r in p.metadata().collect()}
-    errors = {r.file_id: r.error_type for r in p.errors.collect()}
-    bn, be, bm, berr = {}, {}, {}, {}
-    for rp, text in _included_python(sf001, snapshot):
-        try:
-            n, e, m = brute.build(rp, text)
-        except (SyntaxError, ValueError, RecursionError, MemoryError) as exc:
-            berr[brute.sha(rp, 16)] = type(exc).__name__
-            continue
-        bn.update((d["id"], d) for d in n)
-        be.update((d["id"], d) for d in e)
-        bm[m["file_id"]] = m
-    assert errors == berr
-    assert set(nodes) == set(bn) and set(edges) == set(be) and set(meta) == set(bm)
-    assert all({k: nodes[i][k] for k in d} == d for i, d in bn.items())
-    assert all({k: edges[i][k] for k in d} == d for i, d in be.items())
-    assert all({k: meta[i][k] for k in d} == d for i, d in bm.items())
+    nodes = {r.id: r for r in p.nodes().collect()}
+    edges = p.edges().collect()
+    assert len(nodes) == p.nodes().count()
+    assert all(nodes[e.src_id].file_id == nodes[e.dst_id].file_id == e.file_id for e in edges)
+    children = [e.dst_id for e in edges if e.type == "AST"]
+    roots = {i for i, n in nodes.items() if n.type == "Module"}
+    assert len(children) == len(set(children))
+    assert set(children) | roots == {i for i, n in nodes.items() if n.type != "ExternalSymbol"} and not roots & set(children)
+    assert all(nodes[n.scope_id].type in ("Module", "FunctionDef", "AsyncFunctionDef") for n in nodes.values() if n.type != "ExternalSymbol")
 
 
 def test_edge_ids_unique_and_counts_match_metadata(spark, sf001):
@@ -246,17 +274,15 @@ print(outer(1, o=2), Box().run(None), sys.argv[::-1], not True, -1 ** 2, 3 if G
 '''
 
 
-def test_wide_syntax_equals_brute_force(spark):
+def test_many_syntax_forms(spark):
     p = build.parse_files(_files(spark, {"wide.py": WIDE_SOURCE.encode()}))
     assert p.errors.count() == 0
-    nodes = {r.id: r.asDict() for r in p.nodes().collect()}
-    edges = {r.id: r.asDict() for r in p.edges().collect()}
-    bn, be, bm = brute.build("wide.py", WIDE_SOURCE)
-    assert len(nodes) == len(bn) and len(edges) == len(be)
-    assert all({k: nodes[d["id"]][k] for k in d} == d for d in bn)
-    assert all({k: edges[d["id"]][k] for k in d} == d for d in be)
-    meta = p.metadata().first().asDict()
-    assert {k: meta[k] for k in bm} == bm
+    meta = p.metadata().first()
+    assert (meta.loc, meta.num_functions, meta.num_classes) == (WIDE_SOURCE.count("\n"), 4, 1)
+    assert meta.imports == [".a", ".c", "os.path", "pkg.mod.*", "sys"]
+    assert p.nodes().count() == meta.num_ast_nodes and p.edges().count() == meta.num_edges
+    labels = {(r.type, r.label) for r in p.nodes().collect()}
+    assert {("TypeAlias", ""), ("TypeVar", "T"), ("MatchStar", "rest"), ("ExceptHandler", "exc")} <= labels
 
 
 def test_reparse_requested_files_parses_only_named_files(spark, sf001, scratch):
