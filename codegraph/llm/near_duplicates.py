@@ -2,9 +2,9 @@
 
 Texts with the same n-grams are one node. MinHash bands put nodes into buckets.
 A bucket's members are compared with its leader, so a bucket of any size costs
-as many pairs as it has members. Connected links form classes, and only members
-of a bucket that are still in different classes are compared with each other;
-pairs within a class could not change it.
+as many pairs as it has members. Connected links form classes. Pairs within a
+class could not change it, so only members outside the class of their leader
+are compared with the rest of the bucket, in blocks of bounded size.
 
 A pair is compared MinHash by MinHash. After each few values the posterior
 probability that its similarity reaches the threshold decides whether it is
@@ -84,6 +84,14 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _own_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop texts that only share their id with a node."""
+    hashes = _WordHashes()
+    for batch in batches:
+        own = [node_key(ngrams(t.as_py(), hashes)) == n.as_py() for n, t in zip(batch.column("node"), batch.column("text"))]
+        yield batch.select(["node", "text"]).filter(pa.array(own, pa.bool_()))
+
+
 def least_matches(similarity: float, tolerance: float) -> list[tuple[int, int]]:
     """After how many values a pair needs how many matches to go on.
 
@@ -103,18 +111,30 @@ def least_matches(similarity: float, tolerance: float) -> list[tuple[int, int]]:
     return steps
 
 
+def likely(a: np.ndarray, b: np.ndarray, steps: list[tuple[int, int]]) -> np.ndarray:
+    """Indexes of the rows of sketches ``a`` and ``b`` that pass every step."""
+    alive, matches, done = np.arange(len(b)), np.zeros(len(b), np.int64), 0
+    a = np.broadcast_to(a, b.shape)
+    for n, least in steps:
+        matches[alive] += (a[alive, done:n] == b[alive, done:n]).sum(1)
+        alive, done = alive[matches[alive] >= least], n
+    return alive
+
+
+def _as_matrix(sketches: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(sketches.to_pylist()), np.uint8).reshape(len(sketches), -1)
+
+
+def similar(a: np.ndarray, b: np.ndarray, similarity: float) -> bool:
+    common = len(np.intersect1d(a, b, assume_unique=True))
+    return common >= similarity * (len(a) + len(b) - common)
+
+
 def _prune(similarity: float, tolerance: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         steps = least_matches(similarity, tolerance)
         for batch in batches:
-            a, b = (
-                np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(batch.num_rows, -1)
-                for c in ("sketch_a", "sketch_b")
-            )
-            alive, matches, done = np.arange(batch.num_rows), np.zeros(batch.num_rows, np.int64), 0
-            for n, least in steps:
-                matches[alive] += (a[alive, done:n] == b[alive, done:n]).sum(1)
-                alive, done = alive[matches[alive] >= least], n
+            alive = likely(_as_matrix(batch.column("sketch_a")), _as_matrix(batch.column("sketch_b")), steps)
             yield batch.select(["a", "b"]).take(pa.array(alive))
 
     return run
@@ -129,17 +149,44 @@ def _verify(similarity: float):
             for k, (a, b, text_a, text_b) in enumerate(zip(*columns)):
                 if a != last:
                     last, grams_a = a, ngrams(text_a.as_py(), hashes)
-                grams_b = ngrams(text_b.as_py(), hashes)
-                if node_key(grams_a) != a.as_py() or node_key(grams_b) != b.as_py():
-                    continue  # another text with the same id
-                common = len(np.intersect1d(grams_a, grams_b, assume_unique=True))
-                if common >= similarity * (len(grams_a) + len(grams_b) - common):
+                if similar(grams_a, ngrams(text_b.as_py(), hashes), similarity):
                     keep.append(k)
             yield batch.select(["a", "b"]).take(pa.array(keep, pa.int64()))
 
     return run
 
 
+def _compare_block(similarity: float, tolerance: float):
+    """Link strays of a bucket to other members, once for each two classes that meet."""
+    steps, hashes = least_matches(similarity, tolerance), _WordHashes()
+
+    def run(block: pa.Table) -> pa.Table:
+        stray = block.column("stray").to_numpy()
+        nodes, roots = block.column("node").to_pylist(), block.column("root").to_pylist()
+        others, joined, links = np.flatnonzero(~stray), {}, []
+        sketches, grams = _as_matrix(block.column("sketch").combine_chunks()), {}
+
+        def class_of(k: int) -> bytes:
+            root = roots[k]
+            while root in joined:
+                root = joined[root]
+            return root
+
+        def grams_of(k: int) -> np.ndarray:
+            if k not in grams:
+                grams[k] = ngrams(block.column("text")[k].as_py(), hashes)
+            return grams[k]
+
+        for a in np.flatnonzero(stray).tolist():
+            for b in others[likely(sketches[a], sketches[others], steps)].tolist():
+                if class_of(a) != class_of(b) and similar(grams_of(a), grams_of(b), similarity):
+                    links.append((nodes[a], nodes[b]))
+                    joined[class_of(a)] = class_of(b)
+        return pa.table({"a": pa.array([a for a, _ in links], pa.binary()), "b": pa.array([b for _, b in links], pa.binary())})
+
+    return run
+
+
 def connected(links: DataFrame) -> DataFrame:
     """``node, root`` for each node of ``links (a, b)`` but the roots, the least node of each component.
 
@@ -168,7 +215,8 @@ def connected(links: DataFrame) -> DataFrame:
 
 
 def near_duplicates(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY, tolerance: float = 1e-5
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY, tolerance: float = 1e-5,
+    block_rows: int = 500,
 ) -> DataFrame:
     """One row per document: ``id_col, class_id, copy_of, n_links``.
 
@@ -195,36 +243,48 @@ def near_duplicates(
     members = session.materialize(members.join(leaders, "band"), "buckets")
     # All later comparisons are among these, so the texts are shuffled once.
     shared = members.select("node").distinct().join(nodes.select("node", "id"), "node")
-    held = session.materialize(texts.join(shared, "id"), "bucket-texts")
+    held = session.materialize(
+        texts.join(shared, "id").mapInArrow(_own_texts, "node binary, text string").dropDuplicates(["node"]), "bucket-texts"
+    )
     sketches = nodes.select("node", "sketch")
 
-    def verified(pairs: DataFrame) -> DataFrame:
-        side = lambda df, name, value: df.select(F.col("node").alias(name), F.col(value).alias(f"{value}_{name}"))
-        likely = session.materialize(
-            pairs.join(side(sketches, "b", "sketch"), "b").join(side(sketches, "a", "sketch"), "a")
-            .select("a", "b", "sketch_a", "sketch_b").mapInArrow(_prune(similarity, tolerance), "a binary, b binary"),
-            "likely-pairs",
-        )
-        return session.materialize(
-            likely.join(side(held, "b", "text"), "b").join(side(held, "a", "text"), "a")
-            .select("a", "b", "text_a", "text_b").mapInArrow(_verify(similarity), "a binary, b binary").distinct(),
-            "links",
-        )
+    side = lambda df, name, value: df.select(F.col("node").alias(name), F.col(value).alias(f"{value}_{name}"))
+    pairs = members.filter("node != leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
+    pairs = session.materialize(
+        pairs.join(side(sketches, "b", "sketch"), "b").join(side(sketches, "a", "sketch"), "a")
+        .select("a", "b", "sketch_a", "sketch_b").mapInArrow(_prune(similarity, tolerance), "a binary, b binary"),
+        "likely-pairs",
+    )
+    links = session.materialize(
+        pairs.join(side(held, "b", "text"), "b").join(side(held, "a", "text"), "a")
+        .select("a", "b", "text_a", "text_b").mapInArrow(_verify(similarity), "a binary, b binary"),
+        "links",
+    )
 
-    links = verified(members.filter("node != leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct())
     roots = connected(links)
     root_of = lambda name, root: roots.select(F.col("node").alias(name), F.col("root").alias(root))
     classed = session.materialize(
         members.join(root_of("node", "root"), "node", "left").join(root_of("leader", "leader_root"), "leader", "left")
-        .select("band", "leader", "node", F.coalesce("root", "node").alias("root"), F.coalesce("leader_root", "leader").alias("leader_root")),
+        .select("band", "node", F.coalesce("root", "node").alias("root"), (F.col("node") == F.col("leader")).alias("leads"),
+                (F.coalesce("root", "node") != F.coalesce("leader_root", "leader")).alias("stray"))
+        .filter("not leads"),  # every member has met the leader
         "classed-buckets",
     )
-    strays = classed.filter("root != leader_root").select("band", F.col("node").alias("stray"), F.col("root").alias("stray_root"))
-    rest = (
-        strays.join(classed.filter("node != leader"), "band").filter("stray_root != root")
-        .select(F.least("stray", "node").alias("a"), F.greatest("stray", "node").alias("b")).distinct()
+    blocks = lambda n: F.ceil(n / block_rows).cast("int")
+    sizes = classed.groupBy("band").agg(blocks(F.count("*")).alias("blocks"), blocks(F.count_if("stray")).alias("stray_blocks"), F.count("*").alias("n"))
+    cut = classed.join(sizes.filter("stray_blocks > 0 and n > 1"), "band")
+    own = lambda n: F.pmod(F.xxhash64("node"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    # Each block of strays meets each block of members.
+    strays = cut.filter("stray").select("band", "node", "root", "stray", own("stray_blocks").alias("i"), every("blocks").alias("j"))
+    others = cut.select("band", "node", "root", F.lit(False).alias("stray"), every("stray_blocks").alias("i"), own("blocks").alias("j"))
+    found = (
+        strays.unionByName(others).join(sketches, "node").join(held.select("node", "text"), "node")
+        .groupBy("band", "i", "j").applyInArrow(_compare_block(similarity, tolerance), "a binary, b binary")
+    )
+    links = session.materialize(
+        links.unionByName(found).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "all-links"
     )
-    links = links.unionByName(verified(rest))
     roots = connected(links)
 
     degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
