@@ -1,9 +1,10 @@
 """Packing of tokenised documents into training sequences of fixed length.
 
-Best-fit decreasing packs groups of documents in parallel. A lower bound from
-dual-feasible functions tells for each group whether fewer sequences could have
-done; groups with such a gap exchange the documents of their unfilled sequences
-and pack them again, as long as that saves sequences.
+Best-fit decreasing packs groups of documents in parallel. A group is done if a
+lower bound from dual-feasible functions certifies its number of sequences and
+their free room adds up to less than one. The others have gaps: they exchange the
+documents of their unfilled sequences and pack them again, until the bound for all
+these documents is met or an exchange saves nothing.
 """
 
 from __future__ import annotations
@@ -89,14 +90,14 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
     return sequence, offset, n
 
 
-def least_sequences(lengths: np.ndarray, capacity: int) -> int:
-    """No packing uses fewer sequences: the best bound of two families of dual-feasible functions.
+def least_sequences(of: np.ndarray, capacity: int) -> int:
+    """No packing of ``of[n]`` documents of each length n uses fewer sequences.
 
-    With x a length's share of the capacity, the first family counts x above
-    1 - t as 1 and below t as 0, for every t up to a half. The second rounds
-    (k + 1) x down and divides by k, unless (k + 1) x is whole.
+    The best bound of two families of dual-feasible functions. With x a length's
+    share of the capacity, the first family counts x above 1 - t as 1 and below t
+    as 0, for every t up to a half. The second rounds (k + 1) x down and divides by
+    k, unless (k + 1) x is whole.
     """
-    of = np.bincount(lengths, minlength=capacity + 1).astype(np.int64)
     number, tokens = np.cumsum(of), np.cumsum(of * np.arange(capacity + 1))
     t = np.arange(capacity // 2 + 1)
     below = np.where(t > 0, tokens[t - 1], 0)
@@ -115,7 +116,7 @@ def _pack_group(capacity: int):
         lengths = table.column("length").to_numpy()
         sequence, offset, n = best_fit(lengths, capacity)
         full = np.bincount(sequence, lengths, n)[sequence] == capacity
-        gap = n > least_sequences(lengths, capacity)
+        gap = n > least_sequences(np.bincount(lengths, minlength=capacity + 1), capacity) or n * capacity - lengths.sum() >= capacity
         group = table.column("group")[0].as_py()
         table = table.drop_columns(["group", "sequence_id", "offset", "open"])
         for name, values in (("sequence_id", (group << 24) + sequence), ("offset", offset), ("open", gap & ~full)):
@@ -151,8 +152,11 @@ def pack(pieces: DataFrame, capacity: int, group_rows: int = 50_000, rounds: int
         placed = done if placed is None else placed.unionByName(done)
         waiting, first_group = packed.filter("open"), first_group + groups
         before = waiting.select("sequence_id").distinct().count()
-        if groups == 1:
-            break  # one group has no other to exchange with
+        of = np.zeros(capacity + 1, np.int64)
+        for length, number in waiting.groupBy("length").count().collect():  # at most one row per length
+            of[length] = number
+        if groups == 1 or before <= least_sequences(of, capacity):
+            break
     return (waiting if placed is None else placed.unionByName(waiting)).drop("open")
 
 

@@ -24,9 +24,9 @@ INTERVALS = "array<struct<cell: int, low: long, high: long, shard: int, first_sl
 
 
 def ring_points(spark, n_shards: int, points: int) -> list[tuple[int, int]]:
-    """``(cell, shard)`` of every virtual node, in ring order."""
+    """``(cell, shard)`` of every virtual node, in ring order. A shard's nodes don't depend on the other shards."""
     nodes = spark.range(n_shards * points).select(
-        (F.col("id") % n_shards).cast("int").alias("shard"),
+        F.floor(F.col("id") / points).cast("int").alias("shard"),
         F.pmod(F.xxhash64(F.lit("node"), "id"), F.lit(CELLS)).cast("int").alias("cell"),
     )
     return sorted((r["cell"], r["shard"]) for r in nodes.collect())
