@@ -135,32 +135,17 @@ def reason_column(kind: str) -> Column:
     )
 
 
-def validate_kind(events: DataFrame, kind: str) -> DataFrame:
-    """Validate records of one kind's topic: adds ``reason`` and ``valid``.
-
-    The reason is produced by a one-element ``explode``, so a later filter
-    on ``valid`` stays above it instead of being pushed down and repeating
-    the parse inside the filter.
-    """
-    out = events.select("*", F.explode(F.array(reason_column(kind))).alias("reason"))
-    return out.withColumn("valid", F.col("reason").isNull())
-
-
 def validate(events: DataFrame) -> DataFrame:
-    """All records plus ``valid`` and ``reason``.
+    """All records plus ``valid`` and ``reason``, in one pass: a record's topic chooses its checks.
 
-    Each topic is validated on its own (its records are selected by a filter
-    that reaches the scan); records of any other topic are invalid.
+    The reason comes from a one-element ``explode``, so a later filter on ``valid``
+    stays above it instead of repeating the parse inside the filter.
     """
-    parts = [validate_kind(events.filter(F.col("topic") == topic), kind) for kind, topic in KIND_TOPICS]
-    topics = [t for _, t in KIND_TOPICS]
-    other = events.filter(~F.col("topic").isin(*topics)).select(
-        *events.columns, F.lit("unknown topic").alias("reason"), F.lit(False).alias("valid")
-    )
-    out = parts[0]
-    for p in parts[1:] + [other]:
-        out = out.unionByName(p)
-    return out
+    reason = F.lit("unknown topic")
+    for kind, topic in KIND_TOPICS:
+        reason = F.when(F.col("topic") == topic, reason_column(kind)).otherwise(reason)
+    out = events.select("*", F.explode(F.array(reason)).alias("reason"))
+    return out.withColumn("valid", F.col("reason").isNull())
 
 
 def validate_events(events: DataFrame) -> DataFrame:
@@ -174,31 +159,33 @@ def dead_letters(events: DataFrame) -> DataFrame:
     return v.select("seq", "topic", "key", "value", "ts", "reason").dropDuplicates(["seq"])
 
 
-_KIND_OF_TOPIC = {t: k for k, t in KIND_TOPICS}
-
-
 def valid_of(events: DataFrame, topic: str) -> DataFrame:
     """Valid records of one topic (copies not removed)."""
-    return validate_kind(events.filter(F.col("topic") == topic), _KIND_OF_TOPIC[topic]).filter(F.col("valid"))
+    return validate(events.filter(F.col("topic") == topic)).filter(F.col("valid"))
 
 
 # Typed message schemas used to decode valid messages (types are known to hold).
 NODE_MESSAGE = (
     "struct<file_id: string, rel_path: string, file_hash: string, event_time: string, node: struct<id: string, "
-    "type: string, label: string, code: string, start_line: int, end_line: int, scope_id: string>>"
+    "type: string, label: string, code: string, start_line: double, end_line: double, scope_id: string>>"
 )
 EDGE_MESSAGE = (
     "struct<file_id: string, file_hash: string, event_time: string, edge: struct<id: string, type: string, "
     "src_id: string, dst_id: string, field: string, kind: string, var: string, callee: string>>"
 )
 METADATA_MESSAGE = (
-    "struct<file_id: string, rel_path: string, file_hash: string, event_time: string, loc: int, num_ast_nodes: int, "
-    "num_edges: int, edge_counts: map<string, int>, num_functions: int, num_classes: int, imports: array<string>>"
+    "struct<file_id: string, rel_path: string, file_hash: string, event_time: string, loc: double, num_ast_nodes: double, "
+    "num_edges: double, edge_counts: map<string, double>, num_functions: double, num_classes: double, imports: array<string>>"
 )
 ERROR_MESSAGE = "struct<file_id: string, rel_path: string, error_type: string, message: string, event_time: string>"
 ENVELOPE_MESSAGE = "struct<file_id: string, file_hash: string>"
 
 
+def _whole(field: str) -> Column:
+    """A whole number as an int, however JSON wrote it (3 or 3.0); null beyond an int's range."""
+    return F.col(field).try_cast("int").alias(field.rpartition(".")[2])
+
+
 def _decode(valid: DataFrame, schema: str) -> DataFrame:
     return valid.withColumn("_d", F.from_json(F.col("value"), schema))
 
@@ -213,7 +200,7 @@ def node_rows(valid_nodes: DataFrame) -> DataFrame:
     d = _decode(valid_nodes, NODE_MESSAGE)
     return d.select(
         "seq", "key", "_d.file_id", "_d.rel_path", "_d.file_hash", "_d.event_time",
-        "_d.node.id", "_d.node.type", "_d.node.label", "_d.node.code", "_d.node.start_line", "_d.node.end_line",
+        "_d.node.id", "_d.node.type", "_d.node.label", "_d.node.code", _whole("_d.node.start_line"), _whole("_d.node.end_line"),
         "_d.node.scope_id",
     )
 
@@ -230,8 +217,10 @@ def edge_rows(valid_edges: DataFrame) -> DataFrame:
 def metadata_rows(valid_meta: DataFrame) -> DataFrame:
     d = _decode(valid_meta, METADATA_MESSAGE)
     return d.select(
-        "seq", "_d.file_id", "_d.rel_path", "_d.file_hash", "_d.event_time", "_d.loc", "_d.num_ast_nodes",
-        "_d.num_edges", "_d.edge_counts", "_d.num_functions", "_d.num_classes", "_d.imports",
+        "seq", "_d.file_id", "_d.rel_path", "_d.file_hash", "_d.event_time", _whole("_d.loc"),
+        _whole("_d.num_ast_nodes"), _whole("_d.num_edges"),
+        F.transform_values("_d.edge_counts", lambda k, n: n.try_cast("int")).alias("edge_counts"),
+        _whole("_d.num_functions"), _whole("_d.num_classes"), "_d.imports",
     )
 
 
@@ -274,13 +263,14 @@ def _envelope_struct(kind: str, run_time) -> list[Column]:
 
 
 def encode_nodes(nodes: DataFrame, run_time) -> DataFrame:
-    """Node messages; null line numbers are written as JSON null."""
-    node = F.struct("id", "type", "label", "code", "start_line", "end_line", "scope_id").alias("node")
+    """Node messages. Unknown line numbers are written as JSON null, other null fields are left out."""
+    line = lambda name: F.parse_json(F.coalesce(F.col(name).cast("string"), F.lit("null"))).alias(name)
+    node = F.struct("id", "type", "label", "code", line("start_line"), line("end_line"), "scope_id").alias("node")
     payload = F.struct(*_envelope_struct("node", run_time), "file_id", "rel_path", "file_hash", node)
     return nodes.select(
         F.lit("cpg.nodes").alias("topic"),
         F.col("id").alias("key"),
-        F.to_json(payload, {"ignoreNullFields": "false"}).alias("value"),
+        F.to_json(payload, {"ignoreNullFields": "true"}).alias("value"),
     )
 
 

@@ -22,7 +22,7 @@ class ParsedSnapshot:
 
     def __init__(self, files: DataFrame, reuse: bool):
         self.texts = discovery.decoded_text(files)
-        rows = syntax.extract_syntax(self.texts)
+        rows = syntax.extract_syntax(self.texts.repartition("file_id"))  # parsing outweighs the shuffle
         if reuse:
             rows = session.materialize(rows)
         self.rows = rows

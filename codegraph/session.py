@@ -49,17 +49,3 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     path = work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the session's parallelism when it has fewer partitions.
-
-    A table stored as one large row group scans as a single task; CPU-heavy
-    work after the scan (parsing, message validation) would then run on one
-    core. Large tables already scan as many splits and are returned unchanged,
-    so this adds no shuffle at scale.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

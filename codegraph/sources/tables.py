@@ -16,8 +16,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from codegraph import session
-
 TOPIC_NODES = "cpg.nodes"
 TOPIC_EDGES = "cpg.edges"
 TOPIC_METADATA = "cpg.metadata"
@@ -45,7 +43,7 @@ def source_files(spark: SparkSession, base: str, snapshot: int | None = None) ->
     df = read_table(spark, base, "source_files")
     if snapshot is not None:
         df = df.filter(F.col("snapshot") == F.lit(int(snapshot)))
-    return session.spread(df)
+    return df
 
 
 def cpg_events(spark: SparkSession, base: str, upto: int | None = None) -> DataFrame:
@@ -56,7 +54,7 @@ def cpg_events(spark: SparkSession, base: str, upto: int | None = None) -> DataF
     df = read_table(spark, base, "cpg_events").select("seq", "topic", "key", "value", "ts")
     if upto is not None:
         df = df.filter(F.col("seq") <= F.lit(int(upto)))
-    return session.spread(df)
+    return df
 
 
 def reparse_requests(spark: SparkSession, base: str) -> DataFrame:

@@ -3,19 +3,21 @@
 The log is read with ``readStream`` and a fixed schema. Each micro-batch is
 handled in ``foreachBatch``: it is validated, invalid records go to a
 dead-letter table with their reason, the batch's record count goes to a
-ledger, and the valid rows are folded into the stored table with the same
-``max_by``-on-``seq`` aggregates the batch jobs use. Progress is kept in the
-query's checkpoint, so a restarted query resumes after the last committed
-batch.
-
-The stored table is split into hash buckets of its key, and a batch
-rewrites only the buckets its keys fall in (``codegraph.streaming.store``).
+ledger, and the valid rows are folded by the same ``max_by``-on-``seq``
+aggregates the batch jobs use. Progress is kept in the query's checkpoint, so a
+restarted query resumes after the last committed batch.
+
+A batch only appends its folded rows; no batch reads what others wrote. When a
+run ends, one fold over all batches gives the table, which is written once. The
+fold is associative and ordered by ``seq``, so batch sizes, arrival order and a
+batch that runs again don't change it.
 """
 
 from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
@@ -24,7 +26,6 @@ from codegraph import session
 from codegraph.operators import events as ev
 from codegraph.operators import state
 from codegraph.sources import tables
-from codegraph.streaming.store import DEFAULT_BUCKETS, VersionedTable
 
 EVENT_SCHEMA = StructType(
     [
@@ -62,57 +63,53 @@ def _append(df: DataFrame, root: str, batch_id: int) -> None:
 
 
 class _Ingest:
-    """Shared micro-batch handling: ledger, dead letters, bucket-wise fold, commit."""
-
-    key = "id"
+    """Shared micro-batch handling: ledger, dead letters and folded rows, each in a folder per batch."""
 
-    def __init__(self, out_dir: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, out_dir: str):
         self.out_dir = out_dir
-        self.table = VersionedTable(os.path.join(out_dir, "table"), self.key, buckets)
+        self.folded = os.path.join(out_dir, "folded")
         self.ledger = os.path.join(out_dir, "ledger")
         self.dead = os.path.join(out_dir, "dead_letters")
 
     def rows(self, valid: DataFrame) -> DataFrame:
-        """The batch's valid messages as rows of the stored table's fold."""
+        """The batch's valid messages as rows for the fold."""
         raise NotImplementedError
 
     def fold(self, rows: DataFrame) -> DataFrame:
+        """One row per key. It has the columns of ``rows``, so it can be folded again."""
         raise NotImplementedError
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        # The validated micro-batch feeds the ledger, the dead letters and the
-        # fold; keep it for the duration of this batch only.
-        v = ev.validate(session.spread(batch)).persist()
-        try:
-            ledger = v.agg(
-                F.count(F.lit(1)).cast("long").alias("records"),
-                F.count_if("valid").cast("long").alias("valid"),
-            ).select(F.lit(int(batch_id)).cast("long").alias("batch"), "records", "valid")
-            _append(ledger, self.ledger, batch_id)
-            bad = v.filter(F.col("value").isNotNull() & ~F.col("valid")).select("seq", "topic", "key", "value", "ts", "reason")
-            _append(bad, self.dead, batch_id)
-            rows = self.rows(v.filter("valid"))
-            touched = self.table.touched(rows)
-            if touched:
-                previous = self.table.read(spark, before=batch_id, buckets=touched)
-                if previous is not None:
-                    rows = previous.select(*rows.columns).unionByName(rows)
-                self.table.commit(spark, self.fold(rows), batch_id)
-        finally:
-            v.unpersist()
+        v = session.materialize(ev.validate(batch), "validated-batch")
+        ledger = v.agg(
+            F.count(F.lit(1)).cast("long").alias("records"),
+            F.count_if("valid").cast("long").alias("valid"),
+        ).select(F.lit(int(batch_id)).cast("long").alias("batch"), "records", "valid")
+        _append(ledger, self.ledger, batch_id)
+        bad = v.filter(F.col("value").isNotNull() & ~F.col("valid")).select("seq", "topic", "key", "value", "ts", "reason")
+        _append(bad, self.dead, batch_id)
+        _append(self.fold(self.rows(v.filter("valid"))), self.folded, batch_id)
 
     def run(self, stream: DataFrame, checkpoint: str) -> None:
         q = stream.writeStream.foreachBatch(self).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
         q.awaitTermination()
 
-    def result(self, spark: SparkSession) -> DataFrame | None:
-        return self.table.read(spark)
+    def result(self, spark: SparkSession) -> DataFrame:
+        """The table after all batches so far; empty when no message was valid."""
+        rows = self.rows(ev.validate(spark.createDataFrame([], EVENT_SCHEMA)))
+        if self.has_batches(spark):
+            rows = spark.read.parquet(self.folded).select(rows.columns)
+        return session.materialize(self.fold(rows), "stream-table")
 
+    def has_batches(self, spark: SparkSession) -> bool:
+        try:
+            spark.read.parquet(self.folded)
+        except AnalysisException:
+            return False
+        return True
 
-class MetadataIngest(_Ingest):
-    key = "file_id"
 
+class MetadataIngest(_Ingest):
     def rows(self, valid):
         meta = ev.metadata_rows(valid.filter(F.col("topic") == tables.TOPIC_METADATA))
         return meta.select("file_id", *state.METADATA_FIELDS, F.col("seq").alias("created_seq"), F.col("seq").alias("updated_seq"))

@@ -148,3 +148,25 @@ def test_publish_writes_topic_folders_that_read_back(spark, sf001, scratch):
     assert {r.file_id for r in ev.decoded_errors(log).collect()} == {r.file_id for r in p.errors.collect()}
     counts = {r.kind: r.messages for r in spark.read.parquet(os.path.join(scratch, "_counts")).collect()}
     assert counts["node"] == nodes.count() and set(counts) == {"node", "edge", "metadata", "error"}
+
+
+def test_valid_messages_survive_decode_encode_decode(spark):
+    import datetime as dt
+    import json
+
+    # Made-up messages: optional fields absent, whole numbers written as 3.0.
+    common = {"schema_version": "1.0.0", "event_time": "2026-10-05T00:00:00+00:00", "file_id": "f"}
+    node = {**common, "event_type": "node", "file_hash": "h", "node": {"id": "n", "type": "Name", "start_line": 3.0}}
+    meta = {**common, "event_type": "metadata", "rel_path": "a.py", "file_hash": "h", "loc": 3.0, "num_ast_nodes": 3000000000}
+    log = spark.createDataFrame(
+        [(1, "cpg.nodes", "n", json.dumps(node), None), (2, "cpg.metadata", "f", json.dumps(meta), None)],
+        "seq long, topic string, key string, value string, ts timestamp",
+    )
+    assert {r.valid for r in ev.validate_events(log).collect()} == {True}
+    first = ev.decoded_nodes(log)
+    assert (first.first().start_line, first.first().end_line, first.first().label) == (3, None, None)
+    again = ev.encode_nodes(first, dt.datetime(2026, 10, 5)).withColumns({"seq": F.lit(1).cast("long"), "ts": F.lit(None).cast("timestamp")})
+    assert json.loads(again.first().value)["node"]["end_line"] is None
+    assert ev.decoded_nodes(again).drop("event_time").collect() == first.drop("event_time").collect()
+    decoded = ev.decoded_metadata(log).first()
+    assert (decoded.loc, decoded.num_ast_nodes) == (3, None)

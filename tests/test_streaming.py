@@ -84,20 +84,10 @@ def test_invalid_stream_records_reach_dead_letters(spark, sf001, scratch):
     assert dead == want
 
 
-def test_versioned_table_rewrites_only_touched_buckets(spark, scratch):
-    from codegraph.streaming.store import VersionedTable
-
-    t = VersionedTable(os.path.join(scratch, "t"), "id", buckets=16)
-    first = spark.createDataFrame([(f"k{i}", i) for i in range(200)], "id string, last_seq long")
-    t.commit(spark, first, 0)
-    touched_all = t.touched(first)
-    one = spark.createDataFrame([("k7", 1000)], "id string, last_seq long")
-    [b] = t.touched(one)
-    prev = t.read(spark, before=1, buckets=[b])
-    merged = prev.unionByName(one).groupBy("id").agg(F.max("last_seq").alias("last_seq"))
-    t.commit(spark, merged, 1)
-    assert sorted(t.latest(spark).items()) == sorted({**{x: 0 for x in touched_all}, b: 1}.items())
-    got = {r.id: r.last_seq for r in t.read(spark).collect()}
-    assert len(got) == 200 and got["k7"] == 1000 and got["k8"] == 8
-    written = [d for d in os.listdir(os.path.join(scratch, "t", f"v={1:020d}")) if d.startswith("bucket=")]
-    assert written == [f"bucket={b}"]
+def test_stream_without_valid_messages_gives_empty_tables(spark, scratch):
+    source = os.path.join(scratch, "log.parquet")
+    # A made-up record that is no JSON.
+    spark.createDataFrame([(1, tables.TOPIC_METADATA, "k", "no json", None)], ingest.EVENT_SCHEMA).write.parquet(source)
+    for run in (ingest.ingest_metadata, ingest.ingest_nodes, ingest.ingest_edges):
+        got = run(spark, source, os.path.join(scratch, run.__name__))
+        assert got.count() == 0 and "last_seq" in got.columns or "updated_seq" in got.columns
