@@ -16,6 +16,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from codegraph import session
+
 TOPIC_NODES = "cpg.nodes"
 TOPIC_EDGES = "cpg.edges"
 TOPIC_METADATA = "cpg.metadata"
@@ -35,6 +37,7 @@ def table_path(base: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
+    session.share_package(spark)
     return spark.read.parquet(table_path(base, name))
 
 
