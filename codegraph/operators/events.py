@@ -44,21 +44,14 @@ KIND_CHECKS = {
 }
 
 
-def _variant_schema(kind: str) -> str:
-    """from_json schema with every checked field as a variant (nested one level)."""
+def _variant_schema(paths: list[str]) -> str:
+    """from_json schema with every field of ``paths`` as a variant (nested one level)."""
     top: dict[str, list[str]] = {}
-    for path, _ in KIND_CHECKS[kind]:
-        parts = path[2:].split(".")
-        top.setdefault(parts[0], [])
-        if len(parts) == 2:
-            top[parts[0]].append(parts[1])
-    fields = []
-    for name, kids in top.items():
-        if kids:
-            fields.append(f"`{name}`: struct<" + ", ".join(f"`{k}`: variant" for k in kids) + ">")
-        else:
-            fields.append(f"`{name}`: variant")
-    return "struct<" + ", ".join(fields) + ">"
+    for path in paths:
+        name, _, kid = path[2:].partition(".")
+        top.setdefault(name, []).extend([kid] if kid else [])
+    nested = lambda kids: "struct<" + ", ".join(f"`{k}`: variant" for k in kids) + ">"
+    return "struct<" + ", ".join(f"`{name}`: {nested(kids) if kids else 'variant'}" for name, kids in top.items()) + ">"
 
 
 def _field(m: Column, path: str) -> Column:
@@ -102,67 +95,52 @@ def _violations(kind: str, m: Column, t: Column, cols: dict[str, str]) -> list[t
     return out
 
 
-def reason_column(kind: str) -> Column:
-    """Violation text of a record of ``kind`` (null when valid).
+def reason_column(kind_topics: list[tuple[str, str]]) -> Column:
+    """Violation text of a record (null when valid); its topic chooses the checks.
 
-    The checked fields are read in one ``from_json`` pass as variants, whose
-    JSON type names (``schema_of_variant``) tell a string from a number and a
-    null from an absent field. The parsed struct and its type names are bound
-    to lambda variables, so each is computed once per record however many
-    checks read it.
+    The checked fields of all kinds are read in one ``from_json`` pass as
+    variants, whose JSON type names (``schema_of_variant``) tell a string from a
+    number and a null from an absent field. The parsed struct and its type names
+    are bound to lambda variables, so each is computed once per record however
+    many checks read it.
     """
-    paths = [p for p, _ in KIND_CHECKS[kind]]
+    paths = list(dict.fromkeys(p for kind, _ in kind_topics for p, _ in KIND_CHECKS[kind]))
     cols = {p: f"t{i}" for i, p in enumerate(paths)}
-    parsed = F.array(F.from_json(F.col("value"), _variant_schema(kind)))
+    parsed = F.array(F.from_json(F.col("value"), _variant_schema(paths)))
     typed = F.transform(
         parsed,
         lambda m: F.struct(m.alias("m"), F.struct(*[F.schema_of_variant(_field(m, p)).alias(c) for p, c in cols.items()]).alias("t")),
     )
 
     def _found(x: Column) -> Column:
-        checks = _violations(kind, x["m"], x["t"], cols)
-        return F.array_compact(F.array(*[F.when(c, F.lit(msg)) for c, msg in checks]))
-
-    found = F.transform(typed, _found)
-    joined = F.transform(found, lambda a: F.when(F.size(a) > 0, F.array_join(a, "; ")))
-    per_message = F.element_at(joined, 1)
-    is_object = F.col("value").rlike(r"^[ \t\n\r]*\{")
+        found = F.array().cast("array<string>")
+        for kind, topic in kind_topics:
+            checks = [F.when(violated, F.lit(msg)) for violated, msg in _violations(kind, x["m"], x["t"], cols)]
+            found = F.when(F.col("topic") == topic, F.array_compact(F.array(*checks))).otherwise(found)
+        return found
+
+    joined = F.transform(F.transform(typed, _found), lambda a: F.when(F.size(a) > 0, F.array_join(a, "; ")))
+    known = F.coalesce(F.col("topic").isin(*[topic for _, topic in kind_topics]), F.lit(False))
     return (
-        F.when(F.col("value").isNull(), F.lit("null value"))
+        F.when(~known, F.lit("unknown topic"))
+        .when(F.col("value").isNull(), F.lit("null value"))
         .when(F.try_parse_json(F.col("value")).isNull(), F.lit("value is not JSON"))
-        .when(~is_object, F.lit("value is not a JSON object"))
-        .otherwise(per_message)
+        .when(~F.col("value").rlike(r"^[ \t\n\r]*\{"), F.lit("value is not a JSON object"))
+        .otherwise(F.element_at(joined, 1))
     )
 
 
-def validate_kind(events: DataFrame, kind: str) -> DataFrame:
-    """Validate records of one kind's topic: adds ``reason`` and ``valid``.
+def validate(events: DataFrame, kind_topics: list[tuple[str, str]] = KIND_TOPICS) -> DataFrame:
+    """All records plus ``valid`` and ``reason``, in one pass over them.
 
-    The reason is produced by a one-element ``explode``, so a later filter
-    on ``valid`` stays above it instead of being pushed down and repeating
-    the parse inside the filter.
+    Records of a topic that isn't listed are invalid. The reason comes from a
+    one-element ``explode``, so a later filter on ``valid`` stays above it
+    instead of being pushed down and repeating the parse inside the filter.
     """
-    out = events.select("*", F.explode(F.array(reason_column(kind))).alias("reason"))
+    out = events.select("*", F.explode(F.array(reason_column(kind_topics))).alias("reason"))
     return out.withColumn("valid", F.col("reason").isNull())
 
 
-def validate(events: DataFrame) -> DataFrame:
-    """All records plus ``valid`` and ``reason``.
-
-    Each topic is validated on its own (its records are selected by a filter
-    that reaches the scan); records of any other topic are invalid.
-    """
-    parts = [validate_kind(events.filter(F.col("topic") == topic), kind) for kind, topic in KIND_TOPICS]
-    topics = [t for _, t in KIND_TOPICS]
-    other = events.filter(~F.col("topic").isin(*topics)).select(
-        *events.columns, F.lit("unknown topic").alias("reason"), F.lit(False).alias("valid")
-    )
-    out = parts[0]
-    for p in parts[1:] + [other]:
-        out = out.unionByName(p)
-    return out
-
-
 def validate_events(events: DataFrame) -> DataFrame:
     """``seq, topic, key, valid, reason``, one row per distinct seq."""
     return validate(events).select("seq", "topic", "key", "valid", "reason").dropDuplicates(["seq"])
@@ -174,12 +152,9 @@ def dead_letters(events: DataFrame) -> DataFrame:
     return v.select("seq", "topic", "key", "value", "ts", "reason").dropDuplicates(["seq"])
 
 
-_KIND_OF_TOPIC = {t: k for k, t in KIND_TOPICS}
-
-
 def valid_of(events: DataFrame, topic: str) -> DataFrame:
     """Valid records of one topic (copies not removed)."""
-    return validate_kind(events.filter(F.col("topic") == topic), _KIND_OF_TOPIC[topic]).filter(F.col("valid"))
+    return validate(events.filter(F.col("topic") == topic), [kt for kt in KIND_TOPICS if kt[1] == topic]).filter("valid")
 
 
 # Typed message schemas used to decode valid messages (types are known to hold).
