@@ -69,10 +69,10 @@ def _multiset_equal(a: DataFrame, b: DataFrame) -> DataFrame:
 def edit_isolation_audit(spark: SparkSession, base: str) -> DataFrame:
     a, b = _both(spark, base)
     files = _parsable_in_both(a, b)
-    fp = discovery.fingerprints(spark.read.parquet(tables.table_path(base, "source_files")))
-    raw = fp.groupBy("file_id").agg(
-        F.max_by("content_hash", "snapshot").alias("raw_2"), F.min_by("content_hash", "snapshot").alias("raw_1")
-    )
+    raw = files.select("file_id")
+    for snapshot in (1, 2):
+        hashes = discovery.manifest(tables.source_files(spark, base, snapshot))
+        raw = raw.join(hashes.select("file_id", F.col("content_hash").alias(f"raw_{snapshot}")), "file_id")
     nd = _multiset_equal(a.nodes(), b.nodes()).withColumnRenamed("diff", "node_diff")
     ed = _multiset_equal(a.edges(), b.edges()).withColumnRenamed("diff", "edge_diff")
     j = files.join(raw, "file_id", "left").join(nd, "file_id", "left").join(ed, "file_id", "left")

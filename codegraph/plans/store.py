@@ -19,7 +19,7 @@ from codegraph.sources import tables
 class Stores:
     """Node, edge and metadata stores folded from valid messages with ``seq <= upto``.
 
-    With ``materialize`` the three stores are checkpointed once, for jobs
+    With ``materialize`` the three stores are written once, for jobs
     that read them several times (sweeps, reports written in several parts).
     """
 
@@ -116,15 +116,15 @@ def triplets(spark: SparkSession, base: str, n: int = 100) -> DataFrame:
     """The first ``n`` edges in id order with both end nodes.
 
     Every endpoint of a stored edge has a row in the node table (a placeholder
-    at least), so the top ``n`` is taken first and only those ``n`` edges,
-    a broadcast of proven size, are joined to the nodes.
+    at least), so the top ``n`` is taken first and only those ``n`` edges
+    are joined to the nodes.
     """
     s = Stores(spark, base)
     nodes = s.all_nodes().select("id", "type", "label")
     top = s.edges.select(F.col("id").alias("edge_id"), F.col("type").alias("edge_type"), "src_id", "dst_id").orderBy("edge_id").limit(int(n))
     src = nodes.select(F.col("id").alias("src_id"), F.col("type").alias("src_type"), F.col("label").alias("src_label"))
     dst = nodes.select(F.col("id").alias("dst_id"), F.col("type").alias("dst_type"), F.col("label").alias("dst_label"))
-    j = src.join(F.broadcast(top), "src_id", "inner").join(dst, "dst_id", "inner")
+    j = src.join(top, "src_id", "inner").join(dst, "dst_id", "inner")
     return j.select("edge_id", "edge_type", "src_id", "src_type", "src_label", "dst_id", "dst_type", "dst_label")
 
 
@@ -179,28 +179,28 @@ def corpus_rollup(spark: SparkSession, base: str) -> DataFrame:
 # --- generations and sweeps -----------------------------------------------------
 
 
-def _stale_counts(nodes: DataFrame, edges: DataFrame, current: DataFrame) -> DataFrame:
-    sn = state.mark_stale(nodes.select("id", "file_id", "file_hash"), current).filter("stale").groupBy("file_id").agg(
-        F.count(F.lit(1)).cast("long").alias("stale_nodes")
+def _per_generation(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``file_id, file_hash, n_nodes, n_edges``: few rows per file, however many elements it has."""
+    both = nodes.select("file_id", "file_hash", F.lit(1).alias("n"), F.lit(0).alias("e")).unionByName(
+        edges.select("file_id", "file_hash", F.lit(0).alias("n"), F.lit(1).alias("e"))
     )
-    se = state.mark_stale(edges.select("id", "file_id", "file_hash"), current).filter("stale").groupBy("file_id").agg(
-        F.count(F.lit(1)).cast("long").alias("stale_edges")
-    )
-    return (
-        current.join(sn, "file_id", "left")
-        .join(se, "file_id", "left")
-        .select(
-            "file_id",
-            "current_hash",
-            F.coalesce("stale_nodes", F.lit(0)).alias("stale_nodes"),
-            F.coalesce("stale_edges", F.lit(0)).alias("stale_edges"),
-        )
+    return both.groupBy("file_id", "file_hash").agg(F.sum("n").alias("n_nodes"), F.sum("e").alias("n_edges"))
+
+
+def _file_counts(generations: DataFrame, current: DataFrame) -> DataFrame:
+    """Per file of ``current``: all elements, and those of a generation other than the current one."""
+    stale = F.col("file_hash") != F.col("current_hash")  # null when either hash is
+    total = lambda n, only=F.lit(True): F.coalesce(F.sum(F.when(only, F.col(n))), F.lit(0)).cast("long")
+    return current.join(generations, "file_id", "left").groupBy("file_id", "current_hash").agg(
+        total("n_nodes").alias("nodes"), total("n_edges").alias("edges"),
+        total("n_nodes", stale).alias("stale_nodes"), total("n_edges", stale).alias("stale_edges"),
     )
 
 
 def stale_elements(spark: SparkSession, base: str) -> DataFrame:
     s = Stores(spark, base)
-    return _stale_counts(s.nodes, s.edges, s.current())
+    counts = _file_counts(_per_generation(s.nodes, s.edges), s.current())
+    return counts.select("file_id", "current_hash", "stale_nodes", "stale_edges")
 
 
 def edge_sweep(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
@@ -225,45 +225,30 @@ def generation_sweep(spark: SparkSession, base: str, out_dir: str | None = None)
 
 
 def sweep_report(spark: SparkSession, base: str, dry_run: bool = False, out_dir: str | None = None) -> DataFrame:
-    """Per file with a document: counts before, removed and after a sweep, and cleanliness."""
+    """Per file with a document: counts before, removed and after a sweep, and cleanliness.
+
+    With ``dry_run`` nothing is swept, so the state after equals the one before.
+    """
     s = Stores(spark, base, materialize=True)
-    current = s.current()
-    before_n = s.nodes.groupBy("file_id").agg(F.count(F.lit(1)).cast("long").alias("nodes_before"))
-    before_e = s.edges.groupBy("file_id").agg(F.count(F.lit(1)).cast("long").alias("edges_before"))
-    stale = _stale_counts(s.nodes, s.edges, current)
-    rep = stale.join(before_n, "file_id", "left").join(before_e, "file_id", "left").na.fill(0, ["nodes_before", "edges_before"])
-    if dry_run:
-        rep = rep.withColumn("nodes_removed", F.lit(0).cast("long")).withColumn("edges_removed", F.lit(0).cast("long"))
-        rep = rep.withColumn("_left_n", F.col("stale_nodes")).withColumn("_left_e", F.col("stale_edges"))
-    else:
-        kept_n, kept_e, gone_n, gone_e = state.sweep(s.nodes, s.edges, current)
-        rn = gone_n.groupBy("file_id").agg(F.count(F.lit(1)).cast("long").alias("nodes_removed"))
-        re_ = gone_e.groupBy("file_id").agg(F.count(F.lit(1)).cast("long").alias("edges_removed"))
-        left_n = state.mark_stale(kept_n.select("id", "file_id", "file_hash"), current).filter("stale").groupBy("file_id").agg(
-            F.count(F.lit(1)).cast("long").alias("_left_n")
-        )
-        left_e = state.mark_stale(kept_e.select("id", "file_id", "file_hash"), current).filter("stale").groupBy("file_id").agg(
-            F.count(F.lit(1)).cast("long").alias("_left_e")
-        )
-        rep = (
-            rep.join(rn, "file_id", "left")
-            .join(re_, "file_id", "left")
-            .join(left_n, "file_id", "left")
-            .join(left_e, "file_id", "left")
-            .na.fill(0, ["nodes_removed", "edges_removed", "_left_n", "_left_e"])
-        )
-    out = rep.select(
+    before = _file_counts(_per_generation(s.nodes, s.edges), s.current())
+    kept_n, kept_e = (s.nodes, s.edges) if dry_run else state.sweep(s.nodes, s.edges, s.current())[:2]
+    after = before if dry_run else _file_counts(_per_generation(kept_n, kept_e), s.current())
+    after = after.select(
+        "file_id", F.col("nodes").alias("nodes_after"), F.col("edges").alias("edges_after"),
+        ((F.col("stale_nodes") == 0) & (F.col("stale_edges") == 0)).alias("clean"),
+    )
+    out = before.join(after, "file_id").select(
         "file_id",
         "current_hash",
-        "nodes_before",
-        "edges_before",
-        "nodes_removed",
-        "edges_removed",
-        (F.col("nodes_before") - F.col("nodes_removed")).alias("nodes_after"),
-        (F.col("edges_before") - F.col("edges_removed")).alias("edges_after"),
+        F.col("nodes").alias("nodes_before"),
+        F.col("edges").alias("edges_before"),
+        (F.col("nodes") - F.col("nodes_after")).alias("nodes_removed"),
+        (F.col("edges") - F.col("edges_after")).alias("edges_removed"),
+        "nodes_after",
+        "edges_after",
         "stale_nodes",
         "stale_edges",
-        ((F.col("_left_n") == 0) & (F.col("_left_e") == 0)).alias("clean"),
+        "clean",
     )
     return _write(out, spark, "sweep_report", out_dir, fmt="json")
 
@@ -316,15 +301,33 @@ def files_failing_latest(spark: SparkSession, base: str) -> DataFrame:
 # --- replay audits -------------------------------------------------------------
 
 
-def _current_ids(s: Stores) -> DataFrame:
-    """``file_id, element, id`` of elements of each file's current generation
-    (every element of a file without a document)."""
-    cur = s.current()
-    n = s.nodes.select("file_id", "file_hash", "id").withColumn("element", F.lit("node"))
-    e = s.edges.select("file_id", "file_hash", "id").withColumn("element", F.lit("edge"))
-    j = n.unionByName(e).join(cur, "file_id", "left")
-    keep = F.col("current_hash").isNull() | (F.col("file_hash") == F.col("current_hash"))
-    return j.filter(keep).select("file_id", "element", "id")
+def _moves(rows: Stores, cut: int) -> DataFrame:
+    """How many elements were in one generation at ``cut`` and are in another now.
+
+    ``element, before, after, n``, where ``before`` and ``after`` are structs of
+    file_id and file_hash, null for elements not yet known. The log is read once
+    for both states, and the result has few rows per file.
+    """
+    columns = [F.col("id"), F.struct("file_id", "file_hash").alias("generation"), F.col("seq")]
+    elements = rows.node_rows.select(F.lit("node").alias("element"), *columns).unionByName(
+        rows.edge_rows.select(F.lit("edge").alias("element"), *columns)
+    )
+    return (
+        elements.groupBy("element", "id").agg(
+            F.max_by("generation", F.when(F.col("seq") <= cut, F.col("seq"))).alias("before"),
+            F.max_by("generation", "seq").alias("after"),
+        )
+        .groupBy("element", "before", "after").agg(F.count("*").alias("n"))
+    )
+
+
+def _documents(rows: Stores, cut: int) -> DataFrame:
+    """Each file's document at ``cut`` and now: hashes, and the seq that created it."""
+    early = F.when(F.col("seq") <= cut, F.col("seq"))
+    return rows.meta_rows.groupBy("file_id").agg(
+        F.max_by("file_hash", early).alias("hash_before"), F.max_by("file_hash", "seq").alias("hash_after"),
+        F.min(early).alias("created_before"), F.min("seq").alias("created_after"), F.max("seq").alias("updated_seq"),
+    )
 
 
 def _default_cut(spark: SparkSession, base: str):
@@ -340,51 +343,66 @@ def _resolve_cut(spark: SparkSession, base: str, cut):
 
 
 def graph_diff(spark: SparkSession, base: str, cut: int | None = None) -> DataFrame:
+    """Per file and element kind: ids of the current generation that survived, came or went since ``cut``.
+
+    All elements of a file without a document count as current.
+    """
     cut = _resolve_cut(spark, base, cut)
-    before = _current_ids(Stores(spark, base, cut)).withColumn("_b", F.lit(True))
-    after = _current_ids(Stores(spark, base)).withColumn("_a", F.lit(True))
-    j = before.join(after, ["file_id", "element", "id"], "full_outer")
-    g = j.groupBy("file_id", "element").agg(
-        F.count_if(F.col("_b").isNotNull() & F.col("_a").isNotNull()).cast("long").alias("survived"),
-        F.count_if(F.col("_b").isNull()).cast("long").alias("added"),
-        F.count_if(F.col("_a").isNull()).cast("long").alias("removed"),
+    log = Stores(spark, base)
+    moves, docs = session.materialize(_moves(log, cut), "moves"), session.materialize(_documents(log, cut), "documents")
+    current = lambda side: docs.select(F.col("file_id").alias(f"{side}_file"), F.col(f"hash_{side}"))
+    member = lambda side: F.col(f"{side}_file").isNotNull() & (
+        F.col(f"hash_{side}").isNull() | (F.col(f"{side}.file_hash") == F.col(f"hash_{side}"))
+    )
+    sides = (
+        moves.withColumns({"before_file": F.col("before.file_id"), "after_file": F.col("after.file_id")})
+        .join(current("before"), "before_file", "left").join(current("after"), "after_file", "left")
+        .select("element", "n", F.when(member("before"), F.col("before_file")).alias("b"), F.when(member("after"), F.col("after_file")).alias("a"))
+    )
+    stayed = F.coalesce(F.col("a") == F.col("b"), F.lit(False))
+    # An element that changed its file left one and came to the other.
+    files = F.array_distinct(F.array_compact(F.array("a", "b")))
+    total = lambda when: F.coalesce(F.sum(F.when(when, F.col("n"))), F.lit(0)).cast("long")
+    return (
+        sides.select("element", "n", "a", "b", stayed.alias("stayed"), F.explode(files).alias("file_id"))
+        .groupBy("file_id", "element").agg(
+            total(F.col("stayed")).alias("survived"),
+            total(~F.col("stayed") & (F.col("file_id") == F.col("a"))).alias("added"),
+            total(~F.col("stayed") & (F.col("file_id") == F.col("b"))).alias("removed"),
+        )
+        .withColumn("changed", F.col("added") + F.col("removed"))
     )
-    return g.select("file_id", "element", "survived", "added", "removed", (F.col("added") + F.col("removed")).alias("changed"))
-
-
-def _file_counts(s: Stores) -> DataFrame:
-    n = s.nodes.groupBy("file_id").agg(F.count(F.lit(1)).cast("long").alias("n"))
-    e = s.edges.groupBy("file_id").agg(F.count(F.lit(1)).cast("long").alias("e"))
-    return n.join(e, "file_id", "full_outer").na.fill(0, ["n", "e"])
 
 
 def replay_verdict(spark: SparkSession, base: str, cut: int | None = None, out_dir: str | None = None) -> DataFrame:
     """Per file updated after ``cut``: did hash and graph change, did the document keep
     its identity, and is nothing stale left."""
     cut = _resolve_cut(spark, base, cut)
-    before, after = Stores(spark, base, cut), Stores(spark, base)
-    files = after.docs.filter(F.col("updated_seq") > F.lit(cut)).select(
-        "file_id", F.col("file_hash").alias("hash_after"), F.col("created_seq").alias("created_after")
+    log = Stores(spark, base)
+    moves, docs = session.materialize(_moves(log, cut), "moves"), _documents(log, cut)
+    side = lambda name: moves.filter(F.col(name).isNotNull()).select(f"{name}.*", "element", "n", F.lit(name).alias("side"))
+    total = lambda side, element, when=F.lit(True): F.coalesce(
+        F.sum(F.when((F.col("side") == side) & (F.col("element") == element) & when, F.col("n"))), F.lit(0)
+    ).cast("long")
+    stale = F.col("file_hash") != F.col("hash_after")
+    counts = (
+        docs.filter(F.col("updated_seq") > cut).join(side("before").unionByName(side("after")), "file_id", "left")
+        .groupBy("file_id", "hash_before", "hash_after", "created_before", "created_after").agg(
+            *[total(s, e).alias(f"{e}s_{s}") for s in ("before", "after") for e in ("node", "edge")],
+            total("after", "node", stale).alias("stale_nodes"), total("after", "edge", stale).alias("stale_edges"),
+        )
     )
-    bdocs = before.docs.select("file_id", F.col("file_hash").alias("hash_before"), F.col("created_seq").alias("created_before"))
-    bc = _file_counts(before).select("file_id", F.col("n").alias("n_before"), F.col("e").alias("e_before"))
-    ac = _file_counts(after).select("file_id", F.col("n").alias("n_after"), F.col("e").alias("e_after"))
-    stale = _stale_counts(after.nodes, after.edges, after.current()).select("file_id", "stale_nodes", "stale_edges")
-    j = files.join(bdocs, "file_id", "left").join(bc, "file_id", "left").join(ac, "file_id", "left").join(stale, "file_id", "left")
     had = F.col("hash_before").isNotNull()
-    na, ea = F.coalesce("n_after", F.lit(0)), F.coalesce("e_after", F.lit(0))
-    nb, eb = F.coalesce("n_before", F.lit(0)), F.coalesce("e_before", F.lit(0))
     hash_changed = had & (F.col("hash_before") != F.col("hash_after"))
-    graph_changed = had & ((na != nb) | (ea != eb))
+    graph_changed = had & ((F.col("nodes_before") != F.col("nodes_after")) | (F.col("edges_before") != F.col("edges_after")))
     identity = had & (F.col("created_before") == F.col("created_after"))
-    sn, se = F.coalesce("stale_nodes", F.lit(0)), F.coalesce("stale_edges", F.lit(0))
-    out = j.select(
+    out = counts.select(
         "file_id",
         F.coalesce(hash_changed, F.lit(False)).alias("hash_changed"),
         F.coalesce(graph_changed, F.lit(False)).alias("graph_changed"),
         F.coalesce(identity, F.lit(False)).alias("identity_stable"),
-        sn.cast("long").alias("stale_nodes"),
-        se.cast("long").alias("stale_edges"),
+        "stale_nodes",
+        "stale_edges",
     ).withColumn(
         "passed", F.col("hash_changed") & F.col("graph_changed") & F.col("identity_stable") & (F.col("stale_nodes") == 0) & (F.col("stale_edges") == 0)
     )
@@ -394,30 +412,29 @@ def replay_verdict(spark: SparkSession, base: str, cut: int | None = None, out_d
 def state_snapshot(spark: SparkSession, base: str, upto: int | None = None, snapshot: int = 2, out_dir: str | None = None) -> DataFrame:
     """Per included file of a snapshot: own counts, store totals, stale counts
     against the hash on disk, and the stored document."""
-    s = Stores(spark, base, upto)
+    s = Stores(spark, base, upto, materialize=True)
     files = discovery.decoded_text(tables.source_files(spark, base, snapshot)).select("file_id", "rel_path", F.col("file_hash").alias("hash_on_disk"))
     disk = files.select("file_id", F.col("hash_on_disk").alias("current_hash"))
-    own = _file_counts(s).select("file_id", F.col("n").alias("nodes_file"), F.col("e").alias("edges_file"))
-    stale = _stale_counts(s.nodes, s.edges, disk).select("file_id", "stale_nodes", "stale_edges")
+    counts = _file_counts(_per_generation(s.nodes, s.edges), disk).drop("current_hash")
     totals = (
         s.all_nodes().agg(F.count(F.lit(1)).cast("long").alias("nodes_total"))
         .crossJoin(s.edges.agg(F.count(F.lit(1)).cast("long").alias("edges_total")))
         .crossJoin(s.docs.agg(F.count(F.lit(1)).cast("long").alias("documents_total")))
     )
     docs = s.docs.select("file_id", F.col("file_hash").alias("doc_hash"), F.col("created_seq").alias("doc_created_seq"))
-    j = files.join(own, "file_id", "left").join(stale, "file_id", "left").join(docs, "file_id", "left")
+    j = files.join(counts, "file_id").join(docs, "file_id", "left")
     # ``totals`` is a single row.
     j = j.crossJoin(F.broadcast(totals))
     out = j.select(
         "file_id",
         "rel_path",
         "hash_on_disk",
-        F.coalesce("nodes_file", F.lit(0)).cast("long").alias("nodes_file"),
-        F.coalesce("edges_file", F.lit(0)).cast("long").alias("edges_file"),
+        F.col("nodes").alias("nodes_file"),
+        F.col("edges").alias("edges_file"),
         "nodes_total",
         "edges_total",
-        F.coalesce("stale_nodes", F.lit(0)).cast("long").alias("stale_nodes"),
-        F.coalesce("stale_edges", F.lit(0)).cast("long").alias("stale_edges"),
+        "stale_nodes",
+        "stale_edges",
         F.when(F.col("doc_hash").isNotNull() | F.col("doc_created_seq").isNotNull(), 1).otherwise(0).cast("long").alias("documents_for_file"),
         "documents_total",
         "doc_hash",
@@ -441,7 +458,7 @@ def removed_file_cleanup(spark: SparkSession, base: str, out_dir: str | None = N
     s.nodes.join(removed, "file_id", "left_anti").write.mode("overwrite").parquet(os.path.join(out, "nodes"))
     s.edges.join(gone_edges.select(F.col("edge_id").alias("id")), "id", "left_anti").write.mode("overwrite").parquet(os.path.join(out, "edges"))
     s.docs.join(removed, "file_id", "left_anti").write.mode("overwrite").parquet(os.path.join(out, "file_metadata"))
-    nr = gone_nodes.groupBy("file_id").agg(F.count(F.lit(1)).cast("long").alias("nodes_removed"))
+    nr = s.nodes.groupBy("file_id").agg(F.count(F.lit(1)).cast("long").alias("nodes_removed"))
     er = gone_edges.groupBy("file_id").agg(F.count(F.lit(1)).cast("long").alias("edges_removed"))
     had_doc = s.docs.select("file_id", F.lit(True).alias("_doc"))
     rep = removed.join(nr, "file_id", "left").join(er, "file_id", "left").join(had_doc, "file_id", "left")
