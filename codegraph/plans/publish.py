@@ -12,7 +12,7 @@ from codegraph import session
 from codegraph.operators import events as ev
 from codegraph.plans import build
 from codegraph.plans.store import Stores
-from codegraph.sources import jsonl
+from codegraph.sources import connectors, jsonl
 from codegraph.sources.tables import KIND_TOPICS
 
 
@@ -48,17 +48,20 @@ def graph_messages(parsed: build.ParsedSnapshot, run_time: Column) -> DataFrame:
     )
 
 
-def publish_graph_events(spark: SparkSession, base: str, snapshot: int = 1, run_time=None, out_dir: str | None = None) -> DataFrame:
+def publish_graph_events(spark: SparkSession, base: str, snapshot: int = 1, run_time=None, out_dir: str | None = None, bootstrap: str | None = None) -> DataFrame:
     """Build a snapshot's graph and publish it to per-topic JSON-lines folders.
 
     The previous run's folders are replaced. Message counts per kind, zeros
-    included, are written to ``_counts`` beside them.
+    included, are written to ``_counts`` beside them. With the broker address
+    ``bootstrap`` the messages also go to its topics, by key.
     """
     parsed = build.parse_snapshot(spark, base, snapshot)
-    # Checkpointed once: the folders, the counts and the returned rows read it.
+    # Written once: the folders, the counts and the returned rows read it.
     msgs = session.materialize(graph_messages(parsed, _run_time(run_time)))
     out = out_dir or session.work_dir(spark, "published")
     jsonl.write_events(msgs, os.path.join(out, "topics"))
+    if bootstrap is not None:
+        connectors.kafka_writer(msgs, bootstrap).save()
     counts = msgs.groupBy("topic").agg(F.count(F.lit(1)).cast("long").alias("messages"))
     kinds = spark.createDataFrame(KIND_TOPICS, "kind string, topic string")
     # A four-row table of kinds.

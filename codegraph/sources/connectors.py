@@ -10,6 +10,7 @@ Parquet stores in ``codegraph.plans.sinks`` serve instead.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def kafka_records(messages: DataFrame) -> DataFrame:
@@ -27,8 +28,21 @@ def kafka_writer(messages: DataFrame, bootstrap: str):
     )
 
 
+def log_records(raw: DataFrame, topics: list[str]) -> DataFrame:
+    """Broker records of ``topics`` as log records ``seq, topic, key, value, ts``.
+
+    Offsets repeat across partitions and topics, so ``seq`` joins the three
+    numbers. It is unique for up to 4,096 partitions of 16 topics, and orders the
+    records of a key, which all lie in one partition.
+    """
+    topic = F.array_position(F.array(*map(F.lit, topics)), F.col("topic")) - 1
+    seq = (F.col("offset") * 4096 + F.col("partition")) * 16 + topic
+    text = lambda name: F.col(name).cast("string").alias(name)
+    return raw.select(seq.cast("long").alias("seq"), "topic", text("key"), text("value"), F.col("timestamp").alias("ts"))
+
+
 def kafka_stream(spark, bootstrap: str, topics: list[str]):
-    """Topics as a stream from the earliest offset, with the offset as ``seq``."""
+    """Topics as a stream of log records from the earliest offset."""
     raw = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap)
@@ -36,9 +50,7 @@ def kafka_stream(spark, bootstrap: str, topics: list[str]):
         .option("startingOffsets", "earliest")
         .load()
     )
-    return raw.selectExpr(
-        "offset AS seq", "topic", "CAST(key AS STRING) AS key", "CAST(value AS STRING) AS value", "timestamp AS ts"
-    )
+    return log_records(raw, topics)
 
 
 def document_writer(docs: DataFrame, uri: str, database: str, collection: str):
@@ -83,5 +95,6 @@ def graph_edge_writer(edges: DataFrame, url: str, label: str = "CpgNode", rel_ty
         .option("relationship.target.labels", f":{label}")
         .option("relationship.target.save.mode", "Overwrite")
         .option("relationship.target.node.keys", "dst_id:id")
+        .option("relationship.keys", "id")  # two nodes can have several edges
         .option("relationship.properties", "id,type,field,kind,var,callee,file_id,file_hash")
     )

@@ -3,9 +3,9 @@
 Spark's ``binaryFile`` reader skips files named ``__init__.py`` (names
 starting with ``_``), directories starting with ``.`` or ``_``, and empty
 files, all of which are part of a Python source tree. This Python data
-source lists only the root's top-level entries on the driver; each
-top-level directory is one partition, walked and read on an executor. The
-root must be readable from every executor (a shared or network mount).
+source lists the tree's file names on the driver, as Spark does for its own
+file sources, and the executors read the files, ``filesPerTask`` in each task.
+The root must be readable from every executor (a shared or network mount).
 
     from codegraph.sources import tree
     tree.register(spark)
@@ -24,31 +24,26 @@ SCHEMA = "rel_path string, snapshot int, content binary, mtime timestamp"
 SUFFIX = ".py"
 
 
-class _Entry(InputPartition):
-    def __init__(self, name: str):
-        self.name = name
+class _Files(InputPartition):
+    def __init__(self, paths: list[str]):
+        self.paths = paths
 
 
 class SourceTreeReader(DataSourceReader):
-    def __init__(self, root: str, snapshot: int):
+    def __init__(self, root: str, snapshot: int, files_per_task: int):
         self.root = root
         self.snapshot = snapshot
+        self.files_per_task = files_per_task
 
     def partitions(self):
         if not os.path.isdir(self.root):
             raise FileNotFoundError(f"source tree not found: {self.root}")
-        return [_Entry(name) for name in sorted(os.listdir(self.root))]
+        found = sorted(os.path.join(here, n) for here, _, names in os.walk(self.root) for n in names if n.endswith(SUFFIX))
+        return [_Files(found[k : k + self.files_per_task]) for k in range(0, max(len(found), 1), self.files_per_task)]
 
     def read(self, partition):
-        top = os.path.join(self.root, partition.name)
-        paths = []
-        if os.path.isfile(top):
-            paths.append(top)
-        else:
-            for here, _dirs, names in os.walk(top):
-                paths.extend(os.path.join(here, n) for n in names)
-        for path in paths:
-            if not path.endswith(SUFFIX) or not os.path.isfile(path):
+        for path in partition.paths:
+            if not os.path.isfile(path):
                 continue
             rel = os.path.relpath(path, self.root).replace(os.sep, "/")
             with open(path, "rb") as fh:
@@ -58,7 +53,7 @@ class SourceTreeReader(DataSourceReader):
 
 
 class SourceTreeDataSource(DataSource):
-    """Options: ``path`` (the tree's root, required) and ``snapshot`` (default 1)."""
+    """Options: ``path`` (the tree's root, required), ``snapshot`` (default 1) and ``filesPerTask`` (default 500)."""
 
     @classmethod
     def name(cls) -> str:
@@ -71,7 +66,7 @@ class SourceTreeDataSource(DataSource):
         root = self.options.get("path")
         if not root:
             raise ValueError("option 'path' is required")
-        return SourceTreeReader(root, int(self.options.get("snapshot", 1)))
+        return SourceTreeReader(root, int(self.options.get("snapshot", 1)), int(self.options.get("filesPerTask", 500)))
 
 
 def register(spark) -> None:
@@ -83,6 +78,7 @@ def register(spark) -> None:
     spark.dataSource.register(SourceTreeDataSource)
 
 
-def read_tree(spark, root: str, snapshot: int = 1):
+def read_tree(spark, root: str, snapshot: int = 1, files_per_task: int = 500):
     register(spark)
-    return spark.read.format("codegraph_tree").option("path", root).option("snapshot", str(snapshot)).load()
+    options = {"path": root, "snapshot": str(snapshot), "filesPerTask": str(files_per_task)}
+    return spark.read.format("codegraph_tree").options(**options).load()

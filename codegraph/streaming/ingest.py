@@ -137,22 +137,28 @@ class NodeIngest(_Ingest):
         return state.fold_nodes(rows)
 
 
-def _run(spark: SparkSession, ingest: _Ingest, source: str, topics: list[str], max_files_per_trigger: int | None) -> DataFrame:
-    stream = event_stream(spark, source, topics, max_files_per_trigger)
+def _run(
+    spark: SparkSession, ingest: _Ingest, source: str | DataFrame, topics: list[str], max_files_per_trigger: int | None
+) -> DataFrame:
+    """``source`` is a path to log records as Parquet, or a stream of them, such as ``connectors.kafka_stream``."""
+    if isinstance(source, DataFrame):
+        stream = source.filter(F.col("topic").isin(*topics))
+    else:
+        stream = event_stream(spark, source, topics, max_files_per_trigger)
     ingest.run(stream, os.path.join(ingest.out_dir, "_checkpoint"))
     return ingest.result(spark)
 
 
-def ingest_metadata(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def ingest_metadata(spark: SparkSession, source: str | DataFrame, out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Run (or resume) the metadata stream until the input is consumed; returns file_metadata."""
     return _run(spark, MetadataIngest(out_dir), source, [tables.TOPIC_METADATA], max_files_per_trigger)
 
 
-def ingest_edges(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def ingest_edges(spark: SparkSession, source: str | DataFrame, out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     return _run(spark, EdgeIngest(out_dir), source, [tables.TOPIC_EDGES], max_files_per_trigger)
 
 
-def ingest_nodes(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def ingest_nodes(spark: SparkSession, source: str | DataFrame, out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Nodes and edges read as one stream; edge endpoints without a node become placeholders."""
     return _run(spark, NodeIngest(out_dir), source, [tables.TOPIC_NODES, tables.TOPIC_EDGES], max_files_per_trigger)
 

@@ -107,6 +107,8 @@ def test_source_tree_reads_every_python_file(spark, scratch):
     df = tree.read_tree(spark, root, snapshot=2)
     got = {r.rel_path: (r.snapshot, bytes(r.content)) for r in df.collect()}
     assert got == {k: (2, v) for k, v in files.items() if k.endswith(".py")}
+    spread = tree.read_tree(spark, root, snapshot=2, files_per_task=2)
+    assert spread.rdd.getNumPartitions() == 3 and sorted(spread.collect()) == sorted(df.collect())
     inc = {r.rel_path for r in discovery.manifest(df).collect()}
     assert inc == {"pkg/__init__.py", "pkg/_priv/b.py", ".hid/c.py", "empty.py", "top.py"}
 
