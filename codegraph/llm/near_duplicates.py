@@ -52,7 +52,8 @@ def ngrams(text: str | None, hashes: _WordHashes) -> np.ndarray:
     total = np.zeros(n, np.uint64)
     for place, factor in zip(range(len(values)), _PLACES):
         total += values[place : place + n] * factor
-    return np.unique((total ^ (total >> np.uint64(29))) * _MIX)
+    total = np.sort((total ^ (total >> np.uint64(29))) * _MIX)
+    return total[np.concatenate([[True], total[1:] != total[:-1]])[:n]]
 
 
 def node_key(grams: np.ndarray) -> bytes:
@@ -79,19 +80,12 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bands.append((in_band * _MIX).view(np.int64) if len(grams) else [])
             sketches.append(((least * _MIX) >> np.uint64(56)).astype(np.uint8).tobytes())
         yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), pa.array(keys, pa.binary()), pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.binary())],
-            ["id", "node", "bands", "sketch"],
+            [batch.column("id"), batch.column("text_key"), pa.array(keys, pa.binary()), pa.array(bands, pa.list_(pa.int64())),
+             pa.array(sketches, pa.binary())],
+            ["id", "text_key", "node", "bands", "sketch"],
         )
 
 
-def _own_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop texts that only share their id with a node."""
-    hashes = _WordHashes()
-    for batch in batches:
-        own = [node_key(ngrams(t.as_py(), hashes)) == n.as_py() for n, t in zip(batch.column("node"), batch.column("text"))]
-        yield batch.select(["node", "text"]).filter(pa.array(own, pa.bool_()))
-
-
 def least_matches(similarity: float, tolerance: float) -> list[tuple[int, int]]:
     """After how many values a pair needs how many matches to go on.
 
@@ -230,21 +224,25 @@ def near_duplicates(
     A text of which no row has an id is linked to nothing, and its class has none;
     repeated rows are copies; other columns are ignored; an empty table gives an empty result.
     """
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    # Rows that repeat an id can differ in text; the key tells them apart.
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(F.col(text_col)).alias("text_key"))
     id_type = docs.schema[id_col].dataType.simpleString()
     rows = session.materialize(
-        texts.mapInArrow(_sketches, f"id {id_type}, node binary, bands array<long>, sketch binary"), "sketches"
+        texts.mapInArrow(_sketches, f"id {id_type}, text_key long, node binary, bands array<long>, sketch binary"), "sketches"
     )
     nodes = session.materialize(
-        rows.groupBy("node").agg(F.min("id").alias("id"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")), "nodes"
+        rows.groupBy("node").agg(
+            F.min("id").alias("id"), F.min_by("text_key", "id").alias("text_key"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")
+        ),
+        "nodes",
     )
     members = nodes.select("node", F.explode("bands").alias("band"))
     leaders = members.groupBy("band").agg(F.min("node").alias("leader"), F.count("*").alias("n")).filter("n > 1").drop("n")
     members = session.materialize(members.join(leaders, "band"), "buckets")
     # All later comparisons are among these, so the texts are shuffled once.
-    shared = members.select("node").distinct().join(nodes.select("node", "id"), "node")
+    shared = members.select("node").distinct().join(nodes.select("node", "id", "text_key"), "node")
     held = session.materialize(
-        texts.join(shared, "id").mapInArrow(_own_texts, "node binary, text string").dropDuplicates(["node"]), "bucket-texts"
+        texts.join(shared, ["id", "text_key"]).select("node", "text").dropDuplicates(["node"]), "bucket-texts"
     )
     sketches = nodes.select("node", "sketch")
 
