@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from codegraph import session
-from codegraph.llm.decontamination import words_of
+from codegraph.llm.decontamination import WORD
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -30,29 +31,41 @@ SIMILARITY = 0.8
 BANDS, BAND_VALUES = 25, 5
 _random = np.random.default_rng(20)
 _odd = lambda n: _random.integers(0, 1 << 63, n, np.uint64) * np.uint64(2) + np.uint64(1)
-_PLACES, _SLOPES, _SHIFTS = _odd(WORDS), _odd(BANDS * BAND_VALUES), _odd(BANDS * BAND_VALUES)
-_MIX, _IN_BAND = _odd(1)[0], _odd(BAND_VALUES)
+_PLACES, _MIX, _IN_BAND = _odd(WORDS), _odd(1)[0], _odd(BAND_VALUES)
+_SLOPES, _SHIFTS = ((_odd(BANDS * BAND_VALUES) >> np.uint64(32)).astype(np.uint32) | np.uint32(1) for _ in range(2))
+#: A random number for each byte, and whether the byte belongs to a word.
+_BYTES, _IN_WORD = _odd(256), np.array([WORD.fullmatch(bytes([b])) is not None for b in range(256)])
+_BASE = int(_odd(1)[0])
 
 
-class _WordHashes(dict):
-    """64-bit hashes of words, kept for up to a million words at a time."""
+@lru_cache(maxsize=2)
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of the base and of its inverse, modulo 2**64."""
+    return tuple(np.cumprod(np.append(np.uint64(1), np.full(n - 1, b, np.uint64))) for b in (_BASE, pow(_BASE, -1, 1 << 64)))
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= 1_000_000:
-            self.clear()
-        value = self[word] = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest())
-        return value
 
+def _mixed(values: np.ndarray) -> np.ndarray:
+    return (values ^ (values >> np.uint64(29))) * _MIX
 
-def ngrams(text: str | None, hashes: _WordHashes) -> np.ndarray:
+
+def word_hashes(text: str | None) -> np.ndarray:
+    """64-bit hashes of a text's words in order: polynomials of their bytes, as differences of one running sum."""
+    raw = np.frombuffer((text or "").encode().lower(), np.uint8)
+    edges = np.flatnonzero(np.diff(_IN_WORD[raw], prepend=False, append=False))
+    up, down = _powers(1 << max(16, len(raw).bit_length()))
+    total = np.append(np.uint64(0), np.cumsum(_BYTES[raw] * up[: len(raw)]))
+    first, end = edges[::2], edges[1::2]
+    return _mixed((total[end] - total[first]) * down[first])
+
+
+def ngrams(text: str | None) -> np.ndarray:
     """The sorted distinct hashes of a text's word n-grams. A shorter text is one n-gram, none without words."""
-    words = words_of(text)
-    values = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+    values = word_hashes(text)
     n = max(len(values) - WORDS + 1, min(len(values), 1))
     total = np.zeros(n, np.uint64)
     for place, factor in zip(range(len(values)), _PLACES):
         total += values[place : place + n] * factor
-    total = np.sort((total ^ (total >> np.uint64(29))) * _MIX)
+    total = np.sort(_mixed(total))
     return total[np.concatenate([[True], total[1:] != total[:-1]])[:n]]
 
 
@@ -61,19 +74,20 @@ def node_key(grams: np.ndarray) -> bytes:
 
 
 def minhashes(grams: np.ndarray) -> np.ndarray:
-    least = np.full(len(_SLOPES), np.iinfo(np.uint64).max)
-    for low in range(0, len(grams), 2048):
-        values = np.multiply.outer(_SLOPES, grams[low : low + 2048]) + _SHIFTS[:, None]
+    grams = (grams >> np.uint64(32)).astype(np.uint32)
+    least = np.full(len(_SLOPES), np.iinfo(np.uint32).max, np.uint32)
+    for low in range(0, len(grams), 1024):
+        values = np.multiply.outer(_SLOPES, grams[low : low + 1024])
+        values += _SHIFTS[:, None]
         least = np.minimum(least, values.min(1))
-    return least
+    return least.astype(np.uint64)
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hashes = _WordHashes()
     for batch in batches:
         keys, bands, sketches = [], [], []
         for text in batch.column("text"):
-            grams = ngrams(text.as_py(), hashes)
+            grams = ngrams(text.as_py())
             least = minhashes(grams)
             keys.append(node_key(grams))
             in_band = least.reshape(BANDS, BAND_VALUES) @ _IN_BAND + np.arange(BANDS, dtype=np.uint64)
@@ -136,14 +150,14 @@ def _prune(similarity: float, tolerance: float):
 
 def _verify(similarity: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, last, grams_a = _WordHashes(), None, None
+        last, grams_a = None, None
         for batch in batches:
             keep = []
             columns = (batch.column(c) for c in ("a", "b", "text_a", "text_b"))
             for k, (a, b, text_a, text_b) in enumerate(zip(*columns)):
                 if a != last:
-                    last, grams_a = a, ngrams(text_a.as_py(), hashes)
-                if similar(grams_a, ngrams(text_b.as_py(), hashes), similarity):
+                    last, grams_a = a, ngrams(text_a.as_py())
+                if similar(grams_a, ngrams(text_b.as_py()), similarity):
                     keep.append(k)
             yield batch.select(["a", "b"]).take(pa.array(keep, pa.int64()))
 
@@ -152,7 +166,7 @@ def _verify(similarity: float):
 
 def _compare_block(similarity: float, tolerance: float):
     """Link strays of a bucket to other members, once for each two classes that meet."""
-    steps, hashes = least_matches(similarity, tolerance), _WordHashes()
+    steps = least_matches(similarity, tolerance)
 
     def run(block: pa.Table) -> pa.Table:
         stray = block.column("stray").to_numpy()
@@ -168,7 +182,7 @@ def _compare_block(similarity: float, tolerance: float):
 
         def grams_of(k: int) -> np.ndarray:
             if k not in grams:
-                grams[k] = ngrams(block.column("text")[k].as_py(), hashes)
+                grams[k] = ngrams(block.column("text")[k].as_py())
             return grams[k]
 
         for a in np.flatnonzero(stray).tolist():
