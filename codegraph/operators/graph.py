@@ -92,6 +92,21 @@ def external_symbols(resolved: DataFrame) -> DataFrame:
     )
 
 
+def link_external_symbols(syn: DataFrame) -> DataFrame:
+    """``id, file_id, label, candidates, status, target_id`` per external symbol.
+
+    ``candidates`` counts the files that define a function of the symbol's name. A
+    symbol with one candidate is linked to the definition that calls resolve to there.
+    """
+    functions = function_defs(syn).groupBy(F.col("name").alias("label")).agg(F.count("*").alias("n"), F.min("fn_id").alias("fn_id"))
+    found = external_symbols(resolved_calls(syn)).join(functions, "label", "left")
+    status = F.when(F.col("n") == 1, "linked").when(F.col("n") > 1, "ambiguous").otherwise("unknown")
+    return found.select(
+        "id", "file_id", "label", F.coalesce("n", F.lit(0)).cast("long").alias("candidates"), status.alias("status"),
+        F.when(F.col("n") == 1, F.col("fn_id")).alias("target_id"),
+    )
+
+
 def call_edges(resolved: DataFrame) -> DataFrame:
     dst = F.coalesce(F.col("fn_id"), ids.external_symbol_id("file_id", "callee"))
     df = resolved.select("file_id", "file_hash", "callee", F.col("call_id").alias("src_id"), dst.alias("dst_id"))
@@ -268,6 +283,18 @@ def file_imports(syn: DataFrame) -> DataFrame:
     )
 
 
+def package_usage(syn: DataFrame) -> DataFrame:
+    """``package, files, modules``: how many files import a package, and how many of its modules are imported.
+
+    A module's package is its name up to the first dot. Relative imports stay
+    within the corpus and don't count.
+    """
+    imports = syn.filter(F.col("import_module").isNotNull()).select("file_id", "import_module").distinct()
+    return imports.groupBy(F.substring_index("import_module", ".", 1).alias("package")).agg(
+        F.count_distinct("file_id").alias("files"), F.count_distinct("import_module").alias("modules")
+    )
+
+
 def file_metadata(syn: DataFrame, loc: DataFrame) -> DataFrame:
     """Per-file metadata from counts; ``loc`` is ``file_id, loc``.
 

@@ -90,6 +90,11 @@ def external_symbols(spark: SparkSession, base: str, snapshot: int = 1) -> DataF
     return graph.external_symbols(graph.resolved_calls(parse_snapshot(spark, base, snapshot).syn))
 
 
+def link_external_symbols(spark: SparkSession, base: str, snapshot: int = 1) -> DataFrame:
+    """Resolve what each file leaves open to functions defined elsewhere in the corpus."""
+    return graph.link_external_symbols(parse_snapshot(spark, base, snapshot).syn)
+
+
 def function_table(spark: SparkSession, base: str, snapshot: int = 1) -> DataFrame:
     return graph.function_table(_prepared(spark, base, snapshot))
 
@@ -106,6 +111,11 @@ def file_imports(spark: SparkSession, base: str, snapshot: int = 1) -> DataFrame
     return graph.file_imports(_prepared(spark, base, snapshot))
 
 
+def package_usage(spark: SparkSession, base: str, snapshot: int = 1) -> DataFrame:
+    """Take stock of the packages that the corpus imports."""
+    return graph.package_usage(_prepared(spark, base, snapshot))
+
+
 def cfg_edge_counts(spark: SparkSession, base: str, snapshot: int = 1) -> DataFrame:
     return graph.cfg_edge_counts(parse_snapshot(spark, base, snapshot).syn)
 

@@ -298,6 +298,31 @@ def files_failing_latest(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def generation_history(spark: SparkSession, base: str) -> DataFrame:
+    """The successive contents of every file, with their growth and whether an edit was reverted.
+
+    Consecutive metadata messages with one hash form a stay. Changes compare a
+    stay's last message with that of the stay before; ``reverted`` marks a stay
+    whose content the file had in an earlier one.
+    """
+    rows = Stores(spark, base).meta_rows.select("seq", "file_id", "file_hash", "num_ast_nodes", "num_edges").dropDuplicates(["seq"])
+    by_seq, by_stay = (Window.partitionBy("file_id").orderBy(c) for c in ("seq", "stay"))
+    same = (F.row_number().over(by_seq) > 1) & F.col("file_hash").eqNullSafe(F.lag("file_hash").over(by_seq))
+    stays = (
+        rows.withColumn("starts", (~same).cast("int")).withColumn("stay", F.sum("starts").over(by_seq).cast("int"))
+        .groupBy("file_id", "stay", "file_hash").agg(
+            F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"), F.count("*").alias("messages"),
+            F.max_by(F.struct("num_ast_nodes", "num_edges"), "seq").alias("last"),
+        )
+    )
+    change = lambda name: (F.col(f"last.{name}") - F.lag(f"last.{name}").over(by_stay)).cast("long")
+    seen = F.row_number().over(Window.partitionBy("file_id", "file_hash").orderBy("stay"))
+    return stays.select(
+        "file_id", "stay", "file_hash", "first_seq", "last_seq", "messages",
+        change("num_ast_nodes").alias("nodes_change"), change("num_edges").alias("edges_change"), (seen > 1).alias("reverted"),
+    )
+
+
 # --- replay audits -------------------------------------------------------------
 
 
@@ -632,6 +657,19 @@ FROM m LEFT JOIN an ON an.file_id = m.file_id AND an.file_hash = m.file_hash
 LEFT JOIN ae ON ae.file_id = m.file_id AND ae.file_hash = m.file_hash
 """
 
+GENERATION_HISTORY_SQL = "WITH " + _stores_cte() + """,
+m AS (SELECT DISTINCT seq, file_id, file_hash, num_ast_nodes AS n, num_edges AS e FROM mmsg),
+s AS (SELECT *, row_number() OVER f - row_number() OVER h AS run FROM m
+      WINDOW f AS (PARTITION BY file_id ORDER BY seq), h AS (PARTITION BY file_id, file_hash ORDER BY seq)),
+g AS (SELECT file_id, file_hash, min(seq) AS first_seq, max(seq) AS last_seq, count(*) AS messages,
+             max_by(struct_pack(n := n, e := e), seq) AS final
+      FROM s GROUP BY file_id, file_hash, run)
+SELECT file_id, CAST(row_number() OVER f AS INTEGER) AS stay, file_hash, first_seq, last_seq, messages,
+       CAST(final.n - lag(final.n) OVER f AS BIGINT) AS nodes_change, CAST(final.e - lag(final.e) OVER f AS BIGINT) AS edges_change,
+       EXISTS (SELECT 1 FROM g o WHERE o.file_id = g.file_id AND o.file_hash = g.file_hash AND o.first_seq < g.first_seq) AS reverted
+FROM g WINDOW f AS (PARTITION BY file_id ORDER BY first_seq)
+"""
+
 FILES_FAILING_LATEST_SQL = f"""
 WITH v AS ({VALID_EVENTS_SQL}),
 r AS (SELECT seq, topic, json_extract_string(value, '$.file_id') AS file_id,

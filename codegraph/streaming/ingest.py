@@ -193,6 +193,24 @@ def ingest_node_stream(spark: SparkSession, base: str, out_dir: str | None = Non
     return df.select("id", *[c for c in state.NODE_FIELDS], "placeholder")
 
 
+def stream_dead_letter_counts(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Dead letters per stream, micro-batch, topic and reason: ``stream, batch_id, topic, reason, dead_letters``.
+
+    Runs the metadata and graph streams below ``out_dir`` until the log is
+    consumed, then counts in the dead-letter tables that they wrote. A record
+    captured twice in a batch is one dead letter.
+    """
+    out, log = out_dir or session.work_dir(spark, "streams"), tables.table_path(base, "cpg_events")
+    counts = None
+    for name, run in (("metadata", ingest_metadata), ("graph", ingest_nodes)):
+        run(spark, log, os.path.join(out, name))
+        found = dead_letters(spark, os.path.join(out, name)).groupBy(
+            F.lit(name).alias("stream"), F.col("batch_id").cast("long").alias("batch_id"), "topic", "reason"
+        ).agg(F.count_distinct("seq").alias("dead_letters"))
+        counts = found if counts is None else counts.unionByName(found)
+    return counts
+
+
 def batch_ledger(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Per micro-batch of the metadata stream: records before de-duplication, and valid ones."""
     out = out_dir or session.work_dir(spark, "metadata_stream")

@@ -44,6 +44,7 @@ CASES = {
     "sweep_report": (store.sweep_report, store.SWEEP_REPORT_SQL),
     "generation_completeness": (store.generation_completeness, store.GENERATION_COMPLETENESS_SQL),
     "files_failing_latest": (store.files_failing_latest, store.FILES_FAILING_LATEST_SQL),
+    "generation_history": (store.generation_history, store.GENERATION_HISTORY_SQL),
     "graph_diff": (store.graph_diff, store.GRAPH_DIFF_SQL),
     "replay_verdict": (store.replay_verdict, store.REPLAY_VERDICT_SQL),
     "removed_file_cleanup": (store.removed_file_cleanup, store.REMOVED_FILE_CLEANUP_SQL),
@@ -69,7 +70,7 @@ def test_matches_reference_sql(spark, sf001, duck_sf001, name):
 
 
 @pytest.mark.parametrize("name", ["validate_events", "dead_letters", "duplicate_keys", "node_state", "ingest_node_stream",
-                                  "generation_sweep", "files_failing_latest", "replay_verdict", "exclusion_flags"])
+                                  "generation_sweep", "generation_history", "files_failing_latest", "replay_verdict", "exclusion_flags"])
 def test_matches_reference_sql_on_odd_rows(spark, odd, duck_odd, name):
     job, sql = CASES[name]
     a = compare.rows_of_spark(job(spark, odd))

@@ -82,6 +82,56 @@ def test_counts_and_imports_per_file(spark, base):
     assert {(b, 5, 4), (e, 1, 0)} < counts and len(counts) == 3
 
 
+def write_sources(spark, folder: str, sources: dict[str, str]) -> str:
+    files = [(path, 1, text.encode(), dt.datetime(2026, 11, 1)) for path, text in sources.items()]
+    spark.createDataFrame(files, "rel_path string, snapshot int, content binary, mtime timestamp").write.parquet(f"{folder}/source_files.parquet")
+    return folder
+
+
+def test_packages_that_a_corpus_imports(spark, scratch):
+    folder = write_sources(spark, scratch, {
+        "a.py": "import os.path as p, json\nfrom os import sep, name\nfrom . import os2\nfrom .near import x\n",
+        "b.py": "def f():\n    import os.path, os.path\n    from Json.x.y import *\n",
+        "c.py": "import (",
+    })
+    assert rows(build.package_usage(spark, folder), "package", "files", "modules") == {("os", 2, 2), ("json", 1, 1), ("Json", 1, 1)}
+
+
+def test_symbols_link_to_the_only_file_that_defines_them(spark, scratch):
+    folder = write_sources(spark, scratch, {
+        "a.py": "one(); one(); two(); none(); One(); own(); g()()\ndef own(): pass\n",
+        "b.py": "class K:\n    def one(self): pass\ndef one(): pass\ndef two(): pass\n",
+        "c.py": "async def two(): pass\n",
+    })
+    got = build.link_external_symbols(spark, folder)
+    target = hashlib.sha1(f"{file_id('b.py')}|Module/body[0]:ClassDef/body[0]:FunctionDef".encode()).hexdigest()[:24]
+    assert rows(got, "file_id", "label", "candidates", "status", "target_id") == {
+        (file_id("a.py"), *r) for r in [
+            ("one", 1, "linked", target), ("two", 2, "ambiguous", None), ("none", 0, "unknown", None),
+            ("One", 0, "unknown", None), ("g", 0, "unknown", None), ("<dynamic>", 0, "unknown", None),
+        ]
+    }
+    assert rows(got, "id") == rows(build.external_symbols(spark, folder), "id")
+
+
+def test_dead_letters_per_batch(spark, base, scratch):
+    counts = ingest.stream_dead_letter_counts(spark, base, out_dir=scratch).collect()
+    assert [(r.stream, r.batch_id, r.topic, r.dead_letters) for r in counts] == [("graph", 0, "cpg.nodes", 1)] and counts[0].reason
+
+
+def test_generations_of_a_file(spark, scratch):
+    hashes = [OLD, OLD, NOW, OLD]  # published by one file, the third with more nodes
+    log = [
+        (k, "cpg.metadata", "k", message("metadata", B, h, rel_path=B, num_ast_nodes=k, num_edges=2 * k), dt.datetime(2026, 11, 1))
+        for k, h in enumerate(hashes, 1)
+    ]
+    spark.createDataFrame(log + log[:1], ingest.EVENT_SCHEMA).write.parquet(f"{scratch}/cpg_events.parquet")
+    got = store.generation_history(spark, scratch)
+    assert rows(got.drop("file_id"), *got.columns[1:]) == {
+        (1, OLD, 1, 2, 2, None, None, False), (2, NOW, 3, 3, 1, 1, 2, False), (3, OLD, 4, 4, 1, 1, 2, True),
+    }
+
+
 def test_carriage_returns_change_the_text_hash(spark, base):
     found = rows(scan.raw_hash_mismatch(spark, base), "file_id", "rel_path", "content_hash", "file_hash")
     assert found == {(file_id(B), B, hashlib.sha256(SOURCE[B]).hexdigest(), NOW)}
