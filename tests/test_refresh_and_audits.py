@@ -1,7 +1,9 @@
 """Incremental refresh law, replay audits, and audits that must fail on planted faults."""
 
 import datetime as dt
+import hashlib
 import json
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -13,22 +15,36 @@ from codegraph.sources import tables
 
 def test_refresh_equals_full_build_except_kept_files(spark, sf001, scratch):
     res = {r.file_id: r for r in refresh.incremental_refresh(spark, sf001, out_dir=scratch).collect()}
-    kept = {k for k, r in res.items() if r.action == "kept_last_good"}
-    full = build.parse_snapshot(spark, sf001, 2)
-    start = f"{scratch}/start"
-    done = f"{scratch}/refreshed"
-    for name, want in (("nodes", full.nodes()), ("edges", full.edges())):
-        got = spark.read.parquet(f"{done}/{name}")
-        keep_old = spark.read.parquet(f"{start}/{name}").filter(F.col("file_id").isin(*kept)) if kept else None
-        expect = want.filter(~F.col("file_id").isin(*kept)) if kept else want
-        if keep_old is not None:
-            expect = expect.unionByName(keep_old)
+    kept = [k for k, r in res.items() if r.action == "kept_last_good"]
+    first, full = (build.parse_snapshot(spark, sf001, snapshot) for snapshot in (1, 2))
+    was_kept = F.col("file_id").isin(*kept)
+    for name in ("nodes", "edges"):
+        got = spark.read.parquet(f"{scratch}/{name}").drop("part")
+        expect = getattr(full, name)().filter(~was_kept).unionByName(getattr(first, name)().filter(was_kept))
         assert sorted(got.collect()) == sorted(expect.select(*got.columns).collect()), name
+        counts = {r.file_id: r["count"] for r in got.groupBy("file_id").count().collect()}
+        assert {k: r[name] for k, r in res.items() if r[name]} == counts
     untouched = [r for r in res.values() if r.status == "unchanged"]
     assert all(r.action == "untouched" for r in untouched)
     assert all(r.nodes == 0 and r.edges == 0 for r in res.values() if r.action in ("removed", "failed"))
-    errs = {r.file_id for r in spark.read.parquet(f"{done}/parse_errors").collect()}
-    assert kept <= errs
+    errs = {r.file_id for r in spark.read.parquet(f"{scratch}/parse_errors").collect()}
+    assert set(kept) <= errs
+
+
+def test_refresh_leaves_other_partitions_alone(spark, scratch):
+    frame = lambda files: spark.createDataFrame(list(files.items()), "rel_path string, content binary").withColumn("snapshot", F.lit(1))
+    old = {f"m{k}.py": f"x = {k}\n".encode() for k in range(6)}
+    new = {k: v for k, v in old.items() if k != "m5.py"} | {"m0.py": b"x = 0\ny = 1\n"}
+    refresh.store_graph(spark, frame(old), scratch)
+    files = lambda: {str(p.relative_to(scratch)) for p in Path(scratch).glob("*/part=*/*.parquet")}
+    before = files()
+    for _ in range(2):  # a second run changes nothing
+        got = {r.file_id: (r.action, r.nodes) for r in refresh.refresh(spark, frame(old), frame(new), scratch).collect()}
+    name = lambda path: hashlib.sha1(path.encode()).hexdigest()[:16]
+    assert got == {name(f"m{k}.py"): ("untouched", 5) for k in range(1, 5)} | {name("m0.py"): ("reparsed", 9), name("m5.py"): ("removed", 0)}
+    assert {p.split("=")[1][1:3] for p in before ^ files()} == {name("m0.py")[:2], name("m5.py")[:2]}
+    ids = {r.file_id for r in spark.read.parquet(f"{scratch}/nodes").collect()}
+    assert ids == {name(k) for k in new}
 
 
 def test_id_stability_and_edit_isolation(spark, sf001):
