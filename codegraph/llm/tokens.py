@@ -25,6 +25,9 @@ from codegraph import session
 #: How byte-level BPE vocabularies of this family cut a text into pre-tokens.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Longer pre-tokens are joined however frequent they are, so the shared table has a bounded size.
+COMMON_BYTES = 100
+
 
 def read_tokenizer(path: str | None = None) -> str:
     """The text of a tokenizer's JSON file; by default ``byte_bpe_50k.json`` in ``$TOKENIZER_DIR``."""
@@ -132,9 +135,9 @@ def token_counts(
     and have no tokens; repeated rows are each counted, null ids stay null, and
     other columns of ``docs`` are ignored.
 
-    The ``n_common`` most frequent pre-tokens of the corpus, which make up nearly
-    all text, travel to the tasks as a table of that bounded size; the others are
-    joined. The parameter changes the work, not the result.
+    The ``n_common`` most frequent pre-tokens of up to ``COMMON_BYTES`` bytes, which
+    make up nearly all text, travel to the tasks as a table of that bounded size;
+    the others are joined. The parameter changes the work, not the result.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
     pieces = session.materialize(
@@ -143,7 +146,8 @@ def token_counts(
         .mapInArrow(_count_pieces(tokenizer), "pretoken string, n long, n_pieces long"),
         "pretoken-pieces",
     )
-    top = pieces.orderBy(F.desc("n"), "pretoken").limit(n_common).select("pretoken", "n_pieces")
+    short = pieces.filter(F.octet_length("pretoken") <= COMMON_BYTES)
+    top = short.orderBy(F.desc("n"), "pretoken").limit(n_common).select("pretoken", "n_pieces")
     common = dict(map(tuple, top.collect()))
     rows = session.materialize(
         docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
