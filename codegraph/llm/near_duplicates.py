@@ -6,9 +6,12 @@ as many pairs as it has members. Connected links form classes. Pairs within a
 class could not change it, so only members outside the class of their leader
 are compared with the rest of the bucket, in blocks of bounded size.
 
-A pair is compared MinHash by MinHash. After each few values the posterior
-probability that its similarity reaches the threshold decides whether it is
-dropped, and the n-grams of what remains are compared exactly.
+Until then a pair is compared MinHash by MinHash. After each few values the
+posterior probability that its similarity reaches the threshold decides whether
+it is dropped, and the n-grams of what remains are compared exactly.
+
+All texts similar to a text are in its class. To count them, the n-grams of all
+pairs of a class are compared, again in blocks, which return one sum per text.
 """
 
 from __future__ import annotations
@@ -195,6 +198,51 @@ def _compare_block(similarity: float, tolerance: float):
     return run
 
 
+def _count_links(similarity: float):
+    """For each text of two blocks of a class, the number of similar texts in the other block, or in its own if both are one."""
+
+    def run(block: pa.Table) -> pa.Table:
+        own, i, j = (block.column(c).to_numpy() for c in ("own", "i", "j"))
+        n_links = np.zeros(len(own), np.int64)
+        here, there = np.flatnonzero(own == i), np.flatnonzero(own == j)
+        if len(here) and len(there):
+            grams = [ngrams(text.as_py()) for text in block.column("text")]
+            sizes = np.array([len(g) for g in grams])
+            values, places = np.unique(np.concatenate(grams), return_inverse=True)
+            places = np.split(places, np.cumsum(sizes)[:-1])
+            others, in_a = np.concatenate([places[b] for b in there]), np.zeros(len(values), np.int64)
+            starts = np.cumsum(sizes[there]) - sizes[there]
+            for a in here:
+                in_a[places[a]] = 1
+                common = np.add.reduceat(in_a[others], starts)
+                in_a[places[a]] = 0
+                alike = (common >= similarity * (sizes[a] + sizes[there] - common)) & (there != a)
+                n_links[a] += alike.sum()
+                if i[0] != j[0]:
+                    n_links[there] += alike
+        return pa.table({"node": block.column("node"), "n_links": n_links})
+
+    return run
+
+
+def count_links(roots: DataFrame, held: DataFrame, similarity: float, block_rows: int) -> DataFrame:
+    """``node, n_links`` for the classes ``roots (node, root)``, whose texts are in ``held (node, text)``."""
+    sizes = roots.groupBy("root").agg((F.count("*") + 1).alias("n"))
+    members = roots.unionByName(sizes.select(F.col("root").alias("node"), "root")).join(sizes, "root")
+    blocks = F.ceil(F.col("n") / block_rows).cast("int")
+    own, other = F.col("own"), F.col("other")
+    # Each block meets every block, itself included, once.
+    cut = (
+        members.filter("n > 2").join(held, "node")
+        .select("root", "node", "text", F.pmod(F.xxhash64("node"), blocks).cast("int").alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+        .select("root", "node", "text", "own", F.least(own, other).alias("i"), F.greatest(own, other).alias("j"))
+    )
+    counted = cut.groupBy("root", "i", "j").applyInArrow(_count_links(similarity), "node binary, n_links long")
+    # Two texts are a class only by their link.
+    pairs = members.filter("n = 2").select("node", F.lit(1).cast("long").alias("n_links"))
+    return pairs.unionByName(counted.groupBy("node").agg(F.sum("n_links").alias("n_links")))
+
+
 def connected(links: DataFrame) -> DataFrame:
     """``node, root`` for each node of ``links (a, b)`` but the roots, the least node of each component.
 
@@ -232,9 +280,8 @@ def near_duplicates(
     consecutive words (runs of letters and digits, A to Z in lower case) reaches
     ``similarity``. Linked documents, directly or through others, share a class,
     named by its smallest id. Documents with equal sets are copies of the one with
-    the smallest id, ``copy_of``; ``n_links`` counts the verified links of that
-    text to different texts, as many as connect its class, not one for every
-    pair in it. Texts without words, null ones included, are copies of each other.
+    the smallest id, ``copy_of``; ``n_links`` counts all different texts that are
+    linked to that text. Texts without words, null ones included, are copies of each other.
     A text of which no row has an id is linked to nothing, and its class has none;
     repeated rows are copies; other columns are ignored; an empty table gives an empty result.
     """
@@ -299,7 +346,7 @@ def near_duplicates(
     )
     roots = connected(links)
 
-    degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n_links"))
+    degree = count_links(roots, held.select("node", "text"), similarity, block_rows)
     named = (
         nodes.select("node", F.col("id").alias("copy_of")).join(roots, "node", "left").join(degree, "node", "left")
         .withColumns({"root": F.coalesce("root", "node"), "n_links": F.coalesce("n_links", F.lit(0).cast("long"))})
