@@ -11,7 +11,9 @@ battery of tests. For the encoding that a token's characters suggest:
 The last two must not contradict a random origin. The first gives the
 probability that ordinary words of this length spread so evenly. A
 Benjamini-Hochberg threshold on that, for each band of lengths over the whole
-table, bounds the share of ordinary tokens among those reported.
+table, bounds the share of ordinary tokens among those reported. Tokens that the
+other tests rule out can't be reported, so they don't count towards it: long
+paths in some texts don't hide the secrets of others.
 """
 
 from __future__ import annotations
@@ -173,13 +175,13 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     )
     tests = session.materialize(
         battery(tokens.select("row", "s.start", "s.end", F.col("s.match").alias("token")))
-        .withColumn("band", F.floor(F.log2(F.length("token"))).cast("int")).drop("token"),
+        .filter("looks_random").withColumn("band", F.floor(F.log2(F.length("token"))).cast("int")).drop("token", "looks_random"),
         "token-tests",
     )
     # One row for each doubling of a token's length.
     thresholds = F.broadcast(discovery_thresholds(tests, rate))
     random = (
-        tests.filter("looks_random").join(thresholds, "band").filter("text_exponent >= least")
+        tests.join(thresholds, "band").filter("text_exponent >= least")
         .groupBy("row").agg(F.collect_list(F.struct("start", F.lit(KINDS.index("random")).alias("kind"), "end")).alias("random"))
     )
     every = F.array_sort(F.concat("known", F.coalesce("random", F.array())))
