@@ -1,16 +1,16 @@
 """Packing of tokenised documents into training sequences of fixed length.
 
-Best-fit decreasing packs groups of documents in parallel. A group is done if a
-lower bound from dual-feasible functions certifies its number of sequences and
-their free room adds up to less than one. The others have gaps: they exchange the
-documents of their unfilled sequences and pack them again, until the bound for all
-these documents is met or an exchange saves nothing.
+Best-fit decreasing packs groups of documents in parallel. Then all groups
+exchange the documents of their unfilled sequences and pack them again, until a
+lower bound from dual-feasible functions certifies the number of these sequences
+or an exchange saves nothing.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -116,26 +116,25 @@ def _pack_group(capacity: int):
         lengths = table.column("length").to_numpy()
         sequence, offset, n = best_fit(lengths, capacity)
         full = np.bincount(sequence, lengths, n)[sequence] == capacity
-        gap = n > least_sequences(np.bincount(lengths, minlength=capacity + 1), capacity) or n * capacity - lengths.sum() >= capacity
         group = table.column("group")[0].as_py()
         table = table.drop_columns(["group", "sequence_id", "offset", "open"])
-        for name, values in (("sequence_id", (group << 24) + sequence), ("offset", offset), ("open", gap & ~full)):
+        for name, values in (("sequence_id", (group << 24) + sequence), ("offset", offset), ("open", ~full)):
             table = table.append_column(name, pa.array(values))
         return table
 
     return run
 
 
-def pack(pieces: DataFrame, capacity: int, group_rows: int = 50_000, rounds: int = 4) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int, group_rows: int = 50_000) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with a unique ``row`` and a ``length`` up to ``capacity``.
 
-    About ``group_rows`` rows are packed in one task. Rows in a gap exchange at
-    most ``rounds`` times, and only while that saves sequences.
+    About ``group_rows`` rows are packed in one task. Rows of unfilled sequences
+    are exchanged for as long as that saves sequences.
     """
     placed = None
     waiting = pieces.withColumns({"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long"), "open": F.lit(True)})
     first_group, before = 0, None
-    for turn in range(rounds):
+    for turn in count():
         n = waiting.count()
         if not n:
             break
