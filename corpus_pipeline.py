@@ -7,6 +7,8 @@ so a stage that fails can run again from its input.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,16 +23,28 @@ def keep_quality(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     return quality.score(docs, model).filter(F.col("score") >= queries.ACCEPTED_QUALITY).select(docs.columns)
 
 
+def keep_one(docs: DataFrame, find: Callable[..., DataFrame], group: str) -> DataFrame:
+    """Of each ``group`` that ``find`` gives to rows, the row with the smallest id.
+
+    Rows are told apart by a key of their own, so of rows that repeat an id only one
+    stays. A row without an id stays if no row of its group has one.
+    """
+    # Written once, so that every later read sees the same keys.
+    rows = session.materialize(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
+    groups = find(rows, id_col="row_key").select("row_key", F.col(group).alias("group"))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    kept = groups.join(rows.select("row_key", "doc_id"), "row_key").groupBy("group").agg(F.min_by("row_key", order).alias("row_key"))
+    return rows.join(kept, "row_key", "left_semi").select(docs.columns)
+
+
 def drop_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """One document of each group of equal texts."""
-    kept = exact_dedup.exact_duplicates(docs).filter("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    return keep_one(docs, exact_dedup.exact_duplicates, "keep_id")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """One document of each class of near duplicates."""
-    kept = near_duplicates.near_duplicates(docs).filter("doc_id = class_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    return keep_one(docs, near_duplicates.near_duplicates, "class_id")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
