@@ -1,15 +1,16 @@
 """Packing of tokenised documents into training sequences of fixed length.
 
-Best-fit decreasing packs groups of documents in parallel. Then all groups
-exchange the documents of their unfilled sequences and pack them again, until a
-lower bound from dual-feasible functions certifies the number of these sequences
-or an exchange saves nothing.
+Best-fit decreasing packs groups of documents in parallel, and a lower bound from
+dual-feasible functions certifies the number of sequences of each. Groups with a gap
+to their bound exchange the documents of their unfilled sequences and pack them
+again; at last those of all groups meet.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import reduce
 from itertools import count
 
 import numpy as np
@@ -19,33 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from codegraph import session
-from codegraph.llm.tokens import load_tokenizer, splitter
-
-#: Bytes of a token id in the digest: little-endian, unsigned.
-ID = np.dtype("<u4")
-
-
-def _encoder(spec: str, most: int = 1_000_000):
-    """A function from texts to their ids as bytes. It keeps the ids of up to ``most`` pre-tokens."""
-    tokenizer, split, known = load_tokenizer(spec), splitter(spec), {}
-
-    def encode(texts: list[str]) -> Iterator[bytes]:
-        cut = [split(t) for t in texts]
-        new = list(set().union(*cut).difference(known))
-        if len(known) + len(new) > most:
-            known.clear()
-            new = list(set().union(*cut))
-        for text, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[text] = np.array(found.ids, ID).tobytes()
-        for pretokens in cut:
-            yield b"".join(map(known.__getitem__, pretokens))
-
-    return encode
-
+from codegraph.llm.tokens import ID, encoder
 
 def _pieces(spec: str, capacity: int, end_id: int, texts_at_once: int = 64):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, row, end = _encoder(spec), TaskContext.get().partitionId() << 33, np.array([end_id], ID).tobytes()
+        encode, row, end = encoder(spec), TaskContext.get().partitionId() << 33, np.array([end_id], ID).tobytes()
         for batch in batches:
             at, piece, start, length, crc = [], [], [], [], []
             for low in range(0, batch.num_rows, texts_at_once):
@@ -116,47 +95,66 @@ def _pack_group(capacity: int):
         lengths = table.column("length").to_numpy()
         sequence, offset, n = best_fit(lengths, capacity)
         full = np.bincount(sequence, lengths, n)[sequence] == capacity
+        # A group is certified if no packing of it could do with fewer sequences.
+        certified = np.full(len(lengths), n <= least_sequences(np.bincount(lengths, minlength=capacity + 1), capacity))
         group = table.column("group")[0].as_py()
-        table = table.drop_columns(["group", "sequence_id", "offset", "open"])
-        for name, values in (("sequence_id", (group << 24) + sequence), ("offset", offset), ("open", ~full)):
+        new = {"sequence_id": (group << 24) + sequence, "offset": offset, "open": ~full, "certified": certified}
+        table = table.drop_columns(["group", *new])
+        for name, values in new.items():
             table = table.append_column(name, pa.array(values))
         return table
 
     return run
 
 
+def _n_sequences(packed: DataFrame) -> int:
+    return packed.select("sequence_id").distinct().count()
+
+
+def _is_certified(packed: DataFrame, capacity: int) -> bool:
+    """Whether no packing of these rows uses fewer sequences than they take now."""
+    of = np.zeros(capacity + 1, np.int64)
+    for length, number in packed.groupBy("length").count().collect():  # at most one row per length
+        of[length] = number
+    return _n_sequences(packed) <= least_sequences(of, capacity)
+
+
 def pack(pieces: DataFrame, capacity: int, group_rows: int = 50_000) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to rows with a unique ``row`` and a ``length`` up to ``capacity``.
+    """Add ``sequence_id``, ``offset`` and ``certified`` to rows with a unique ``row`` and a ``length`` up to ``capacity``.
 
-    About ``group_rows`` rows are packed in one task. Rows of unfilled sequences
-    are exchanged for as long as that saves sequences.
+    About ``group_rows`` rows are packed in one task. A lower bound certifies the
+    number of sequences of each group (``certified``). Groups with a gap to their bound
+    exchange the documents of their unfilled sequences for as long as that saves some;
+    then those of all groups take part, until a bound certifies them together or an
+    exchange saves nothing.
     """
-    placed = None
-    waiting = pieces.withColumns({"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long"), "open": F.lit(True)})
-    first_group, before = 0, None
+    new = {"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long"), "open": F.lit(True), "certified": F.lit(False)}
+    waiting, placed, rest = pieces.withColumns(new), [], []
+    used, first_group, all_meet = None, 0, True
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in waiting.schema)
     for turn in count():
-        n = waiting.count()
-        if not n:
-            break
-        groups = -(-n // group_rows)
+        groups = max(1, -(-waiting.count() // group_rows))
         group = F.pmod(F.xxhash64(F.lit(turn), "row"), F.lit(groups)) + first_group
-        schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in waiting.schema)
         packed = session.materialize(
             waiting.withColumn("group", group).groupBy("group").applyInArrow(_pack_group(capacity), schema), "packed"
         )
-        used = packed.select("sequence_id").distinct().count()
-        if before is not None and used >= before:
+        first_group += groups
+        saved = used is None or _n_sequences(packed) < used
+        if saved:
+            placed.append(packed.filter("not open"))
+            rest.append(packed.filter("open and certified"))
+            waiting = packed.filter("open and not certified")
+            used = _n_sequences(waiting)
+            if used and groups > 1:
+                all_meet = False
+                continue
+        if all_meet and (groups == 1 or not saved):
             break
-        done = packed.filter("not open")
-        placed = done if placed is None else placed.unionByName(done)
-        waiting, first_group = packed.filter("open"), first_group + groups
-        before = waiting.select("sequence_id").distinct().count()
-        of = np.zeros(capacity + 1, np.int64)
-        for length, number in waiting.groupBy("length").count().collect():  # at most one row per length
-            of[length] = number
-        if groups == 1 or before <= least_sequences(of, capacity):
+        waiting, rest, all_meet = reduce(DataFrame.unionByName, rest, waiting), [], True
+        if _is_certified(waiting, capacity):
             break
-    return (waiting if placed is None else placed.unionByName(waiting)).drop("open")
+        used = _n_sequences(waiting)
+    return reduce(DataFrame.unionByName, [*placed, *rest], waiting).drop("open")
 
 
 def pack_documents(
@@ -185,4 +183,4 @@ def pack_documents(
         {"sequence_id": -1 - F.col("row"), "offset": F.lit(0).cast("long")}
     )
     packed = pack(pieces.filter(F.col("length") < capacity), capacity)
-    return whole.unionByName(packed).drop("row").withColumnRenamed("id", id_col)
+    return whole.unionByName(packed.drop("certified")).drop("row").withColumnRenamed("id", id_col)

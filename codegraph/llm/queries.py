@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codegraph import session
-from codegraph.llm import decontamination, exact_dedup, line_dedup, near_duplicates, packing, quality, secret_scan, sharding, tokens, warc
+from codegraph.llm import decontamination, exact_dedup, filter_audit, harmonic_packing, line_dedup, near_duplicates, packing, quality, secret_scan, sharding, tokens, warc
 from codegraph.sources.tables import read_table
 
 SHARDS = 24
@@ -108,3 +108,24 @@ def count_tokens(spark: SparkSession, base: str) -> DataFrame:
     """Count the tokens of every document and mark those above 512."""
     counts = tokens.token_counts(read_table(spark, base, "documents"), tokens.read_tokenizer())
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def audit_text_filters(spark: SparkSession, base: str) -> DataFrame:
+    """Per language, what five filters on form and copies remove in every order, and which good texts that costs."""
+    docs = read_table(spark, base, "documents").select(F.col("doc_id").alias("id"), F.coalesce("lang", F.lit("")).alias("part"), "text")
+    docs = session.materialize(filter_audit.text_failures(docs), "text-failures")
+    labels = read_table(spark, base, "labels").groupBy(F.col("doc_id").alias("id")).agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic")
+    )
+    # Rows without id have no label, and would all meet in one task of the join.
+    rows = docs.filter("id IS NOT NULL").join(labels, "id", "left").unionByName(docs.filter("id IS NULL"), allowMissingColumns=True)
+    marks = {name: F.coalesce(name, F.lit(False)) for name in ("good", "toxic")}
+    forms = ["short", "repetitive", "shouting", "symbols"]
+    counts = filter_audit.count_copies(rows.withColumns(marks), ["part", *forms, *marks])
+    counts = counts.withColumns({name: F.when(F.col(name), F.col("n")).otherwise(0) for name in marks})
+    return filter_audit.audit_filters(counts, dict(zip("ABCDE", [*forms, "copy"])))
+
+
+def pack_sequences_by_class(spark: SparkSession, base: str) -> DataFrame:
+    """Pack all documents into sequences of at most 2048 tokens without padding, each task on its own."""
+    return harmonic_packing.pack_documents(read_table(spark, base, "documents"), tokens.read_tokenizer("word_bpe_49k.json"), SEQUENCE_TOKENS)

@@ -14,6 +14,7 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark import TaskContext
@@ -25,13 +26,17 @@ from codegraph import session
 #: How byte-level BPE vocabularies of this family cut a text into pre-tokens.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: A token id in encoded texts: little-endian, unsigned.
+ID = np.dtype("<u4")
+
 #: Longer pre-tokens are joined however frequent they are, so the shared table has a bounded size.
 COMMON_BYTES = 100
 
 
-def read_tokenizer(path: str | None = None) -> str:
-    """The text of a tokenizer's JSON file; by default ``byte_bpe_50k.json`` in ``$TOKENIZER_DIR``."""
-    path = path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def read_tokenizer(path: str = "byte_bpe_50k.json") -> str:
+    """The text of a tokenizer's JSON file. A relative path starts from ``$TOKENIZER_DIR``."""
+    if not os.path.isabs(path):
+        path = os.path.join(os.environ["TOKENIZER_DIR"], path)
     with open(path, encoding="utf-8") as f:
         return f.read()
 
@@ -69,6 +74,38 @@ def splitter(spec: str) -> Callable[[str], list[str]]:
     return split
 
 
+def _splits_at_space(tokenizer) -> bool:
+    """Whether white space only separates words, so that a word's ids don't depend on what surrounds it."""
+    ids = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+    return ids("a, b\n  c") == ids("a,") + ids("b") + ids("c")
+
+
+@lru_cache(maxsize=2)
+def encoder(spec: str, most: int = 1_000_000) -> Callable[[list[str]], Iterator[bytes]]:
+    """A function from texts to their ids as little-endian unsigned 32-bit numbers.
+
+    There is one per Python worker. It keeps the ids of up to ``most`` distinct pieces
+    of text from one task to the next, and starts again when there are more.
+    """
+    tokenizer, known = load_tokenizer(spec), {}
+    # Bytes split at ASCII white space alone; other separators stay within a word and are left to the tokenizer.
+    split = (lambda text: text.encode().split()) if _splits_at_space(tokenizer) else splitter(spec)
+
+    def encode(texts: list[str]) -> Iterator[bytes]:
+        cut = [split(t) for t in texts]
+        new = list(set().union(*cut).difference(known))
+        if len(known) + len(new) > most:
+            known.clear()
+            new = list(set().union(*cut))
+        words = [w if isinstance(w, str) else w.decode() for w in new]
+        for word, found in zip(new, tokenizer.encode_batch_fast(words, add_special_tokens=False)):
+            known[word] = np.array(found.ids, ID).tobytes()
+        for pieces in cut:
+            yield b"".join(map(known.__getitem__, pieces))
+
+    return encode
+
+
 def _frequencies(spec: str, most: int = 300_000):
     """Map texts to pre-tokens with their number, summed up to ``most`` entries at a time."""
 
