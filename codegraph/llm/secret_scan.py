@@ -38,31 +38,46 @@ TEXT_REPEATS = {BASE64: 0.066, BASE32: 0.066, BASE16: 0.26}
 #: Standard deviations at which the runs and correlation tests reject a random origin (1 in 1000).
 REJECTED = 3.3
 
-SPANS = "array<struct<start: int, end: int, match: string>>"
+def matches(text: Column, found: Column, pattern: str, kind: str) -> Column:
+    """The matches ``found`` of ``pattern`` in order: each with its length and that of the text since the last one.
 
+    What lies between matches comes from splitting at the same pattern. A match itself
+    is kept only where later tests need it.
+    """
+    gaps = F.slice(F.split(text, pattern), F.lit(1), F.size(found))
+    long_enough = lambda match: F.length(F.regexp_extract(match, ASSIGN, 1)) >= 8 if kind == "assign" else F.lit(True)
+    return F.transform(
+        F.arrays_zip(gaps.alias("gap"), found.alias("match")),
+        lambda x, at: F.struct(
+            F.lit(KINDS.index(kind)).alias("kind"), at.alias("at"), F.length(x["gap"]).alias("gap"), F.length(x["match"]).alias("length"),
+            long_enough(x["match"]).alias("counts"), (x["match"] if kind == "random" else F.lit(None).cast("string")).alias("token"),
+        ),
+    )
 
-def find_spans(text: Column, pattern: str, found: Column) -> Column:
-    """Where the matches ``found`` of ``pattern`` lie in ``text``, in code points, end exclusive.
 
-    What lies between matches comes from splitting at the same pattern.
+def place_matches(found: DataFrame) -> DataFrame:
+    """``row, kind, start, end, token`` of secrets of known form and of tokens that touch none of them.
+
+    A match starts where the lengths before it end, and a token is clear of known
+    secrets if those before it end by its start and those after it start from its end.
+    Both are running values over the matches of one text, so the work grows with their
+    number, and a text with very many is sorted on disk if need be.
     """
-    between = F.slice(F.split(text, pattern), F.lit(1), F.size(found))
-    start = lambda acc, gap: acc["at"] + F.length(gap)
-    return F.when(F.size(found) == 0, F.array().cast(SPANS)).otherwise(
-        F.aggregate(
-            F.arrays_zip(between.alias("gap"), found.alias("match")),
-            F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans")),
-            lambda acc, x: F.struct(
-                (start(acc, x["gap"]) + F.length(x["match"])).alias("at"),
-                F.concat(acc["spans"], F.array(F.struct(
-                    start(acc, x["gap"]).alias("start"),
-                    (start(acc, x["gap"]) + F.length(x["match"])).alias("end"),
-                    x["match"].alias("match"),
-                ))).alias("spans"),
-            ),
-            lambda acc: acc["spans"],
-        )
+    of_kind = Window.partitionBy("row", "kind").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    in_text = Window.partitionBy("row").orderBy("start", "end", "kind")
+    known = F.col("kind") < KINDS.index("random")
+    placed = found.repartition("row").withColumn("end", F.sum(F.col("gap") + F.col("length")).over(of_kind).cast("int")).withColumn(
+        "start", F.col("end") - F.col("length")
     )
+    placed = placed.filter("counts").withColumns({
+        "ended": F.max(F.when(known, F.col("end"))).over(in_text.rowsBetween(Window.unboundedPreceding, 0)),
+        # Known secrets that start later but within the token; in reverse order they have gone by already.
+        "starts": F.min(F.when(known, F.col("start"))).over(
+            Window.partitionBy("row").orderBy(F.desc("start"), F.desc("end"), F.desc("kind")).rowsBetween(Window.unboundedPreceding, 0)
+        ),
+    })
+    clear = (F.coalesce("ended", F.lit(0)) <= F.col("start")) & (F.coalesce("starts", F.col("end")) >= F.col("end"))
+    return placed.filter(known | clear).select("row", "kind", "start", "end", "token")
 
 
 def _sum(values: Column) -> Column:
@@ -149,40 +164,30 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     null ids stay null; other columns are ignored; an empty table gives an empty
     result.
     """
-    text = F.col("text")
-    found = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).withColumns({
-        name: F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-        for name, pattern in (("assign", ASSIGN), ("access", ACCESS), ("hex", HEX), ("random", TOKEN))
-    })
-    spans = found.select("id", *(
-        find_spans(text, pattern, F.col(name)).alias(name)
-        for name, pattern in (("assign", ASSIGN), ("access", ACCESS), ("hex", HEX), ("random", TOKEN))
-    ))
-
-    def of_kind(kind: str, spans: Column) -> Column:
-        index = F.lit(KINDS.index(kind))
-        return F.transform(spans, lambda s: F.struct(s["start"].alias("start"), index.alias("kind"), s["end"].alias("end")))
-
-    long_enough = F.filter("assign", lambda s: F.length(F.regexp_extract(s["match"], ASSIGN, 1)) >= 8)
-    known = F.array_sort(
-        F.concat(of_kind("assign", long_enough), of_kind("access", F.col("access")), of_kind("hex", F.col("hex")))
+    text, patterns = F.col("text"), {"assign": ASSIGN, "access": ACCESS, "hex": HEX, "random": TOKEN}
+    named = docs.select(
+        F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")
     )
-    rows = session.materialize(
-        spans.select(F.monotonically_increasing_id().alias("row"), "id", known.alias("known"), "random"), "secret-spans"
+    found = named.withColumns(
+        {kind: F.regexp_extract_all(text, F.lit(pattern), F.lit(0)) for kind, pattern in patterns.items()}
     )
-    tokens = rows.filter(F.size("random") > 0).select("row", "known", F.explode("random").alias("s")).filter(
-        ~F.exists("known", lambda k: (k["start"] < F.col("s.end")) & (F.col("s.start") < k["end"]))
+    every = F.concat(*(matches(text, F.col(kind), pattern, kind) for kind, pattern in patterns.items()))
+    # A text without matches keeps one row, so that it isn't lost.
+    rows = session.materialize(
+        found.select("row", "id", F.inline_outer(every)), "secret-matches"
     )
+    spans = session.materialize(place_matches(rows.filter("kind IS NOT NULL").drop("id")), "secret-spans")
     tests = session.materialize(
-        battery(tokens.select("row", "s.start", "s.end", F.col("s.match").alias("token")))
-        .filter("looks_random").withColumn("band", F.floor(F.log2(F.length("token"))).cast("int")).drop("token", "looks_random"),
+        battery(spans.filter("token IS NOT NULL")).filter("looks_random")
+        .withColumn("band", F.floor(F.log2(F.length("token"))).cast("int")).drop("token", "looks_random"),
         "token-tests",
     )
     # One row for each doubling of a token's length.
     thresholds = F.broadcast(discovery_thresholds(tests, rate))
-    random = (
-        tests.join(thresholds, "band").filter("text_exponent >= least")
-        .groupBy("row").agg(F.collect_list(F.struct("start", F.lit(KINDS.index("random")).alias("kind"), "end")).alias("random"))
+    random = tests.join(thresholds, "band").filter("text_exponent >= least")
+    secrets = spans.filter("token IS NULL").unionByName(random, allowMissingColumns=True).groupBy("row").agg(
+        F.array_sort(F.collect_list(F.struct("start", "kind", "end"))).alias("secrets")
+    )
+    return rows.filter("coalesce(at, 0) = 0").select("row", "id").distinct().join(secrets, "row", "left").select(
+        F.col("id").alias(id_col), F.coalesce("secrets", F.array().cast(secrets.schema["secrets"].dataType)).alias("secrets")
     )
-    every = F.array_sort(F.concat("known", F.coalesce("random", F.array())))
-    return rows.drop("random").join(random, "row", "left").select(F.col("id").alias(id_col), every.alias("secrets"))
