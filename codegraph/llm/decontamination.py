@@ -120,11 +120,11 @@ class Phrases:
 
 
 def phrases_of(items: list[tuple], window: int = WINDOW) -> Phrases:
-    """All runs of ``window`` words of the items ``(id, text)``; a shorter item is one run."""
+    """All runs of ``window`` words of the items ``(id, words)``; a shorter item is one run."""
     words: dict[bytes, int] = {}
     runs: dict[tuple[int, ...], set[str]] = {}
-    for name, text in items:
-        item = [words.setdefault(w, len(words) + 2) for w in words_of(text)]
+    for name, found in items:
+        item = [words.setdefault(w, len(words) + 2) for w in found]
         for low in range(max(1, len(item) - window + 1) if item else 0):
             runs.setdefault(tuple(item[low : low + window]), set()).update([] if name is None else [str(name)])
     padded = np.full((len(runs), window), -1, np.int64)
@@ -213,22 +213,27 @@ def _find(phrases: Phrases, names: list[str], text_col: str, shard_words: int):
     return run
 
 
-def item_blocks(benchmark: DataFrame, id_col: str, text_col: str, most_bytes: int) -> Iterator[list[tuple]]:
-    """The items in blocks of about ``most_bytes`` of text, so a benchmark of any size passes through."""
+def item_blocks(benchmark: DataFrame, id_col: str, text_col: str, window: int, most_words: int) -> Iterator[list[tuple]]:
+    """The items' words in blocks with up to about ``most_words`` windows, so a benchmark of any size passes through.
+
+    A longer item is cut into parts that overlap, so that they have the same windows.
+    """
     block, size = [], 0
     for name, text in benchmark.select(id_col, text_col).toLocalIterator():
-        block.append((name, text))
-        size += len(text or "")
-        if size > most_bytes:
-            yield block
-            block, size = [], 0
+        words = words_of(text)
+        for low in range(0, max(1, len(words) - window + 1), most_words):
+            block.append((name, words[low : low + most_words + window - 1]))
+            size += len(block[-1][1])
+            if size >= most_words:
+                yield block
+                block, size = [], 0
     if block:
         yield block
 
 
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
-    window: int = WINDOW, shard_words: int = 2_000_000, block_bytes: int = 16 << 20,
+    window: int = WINDOW, shard_words: int = 2_000_000, block_words: int = 200_000,
 ) -> DataFrame:
     """``docs`` with ``n_words, n_hit, spans, items``.
 
@@ -239,7 +244,10 @@ def find_contamination(
     that occur, as sorted strings. Texts without words, null ones included, have
     no hits, and items without words don't occur; the hits of an item without id
     count, but it isn't listed. Columns of ``docs`` with the names of new ones are
-    replaced. Repeated rows are each searched.
+    replaced. Repeated rows are each searched, and an empty table gives an empty result.
+
+    Benchmarks of more than ``block_words`` words are searched block by block, which
+    bounds what a worker holds of them, about 100 MB for a block.
     """
     docs = docs.drop("n_words", "n_hit", "spans", "items").withColumns({
         "n_words": F.lit(0).cast("long"),
@@ -247,7 +255,7 @@ def find_contamination(
         "items": F.array().cast("array<string>"),
     })
     # Without items, one pass over the documents still counts their words.
-    for items in item_blocks(benchmark, item_col, "text", block_bytes) if benchmark.head(1) else [[]]:
+    for items in item_blocks(benchmark, item_col, "text", window, block_words) if benchmark.head(1) else [[]]:
         docs = docs.mapInArrow(_find(phrases_of(items, window), docs.columns, text_col, shard_words), docs.schema)
     hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["first"])
     return docs.withColumn("n_hit", hit)

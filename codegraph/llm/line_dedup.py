@@ -1,7 +1,7 @@
 """Removal of lines that a site repeats on its pages.
 
-A line's frequency is relative to its site: pages of the host that contain it,
-divided by all pages of the host. Menus, notices and footers exceed a ratio that
+A line's frequency is relative to its site: other pages of the host that contain it,
+divided by all other pages of the host. Menus, notices and footers exceed a ratio that
 an article's own lines don't reach, on large sites and small ones alike.
 """
 
@@ -32,12 +32,12 @@ def text_lines(html: Column) -> Column:
     return F.coalesce(F.filter(lines, lambda line: line != ""), F.array().cast("array<string>"))
 
 
-def drop_repeated_lines(pages: DataFrame, ratio: float = 0.3, least_pages: int = 3) -> DataFrame:
+def drop_repeated_lines(pages: DataFrame, ratio: float = 0.3) -> DataFrame:
     """One row per page ``id, host, lines``: ``id, host, n_lines, n_dropped, text``.
 
-    A line goes from every page of a host if more than ``ratio`` of the host's
-    pages contain it, and at least ``least_pages``, since one or two pages show no
-    habit. ``text`` joins what stays. A null host is a host of its own, null lines
+    A line goes from every page of a host if, seen from one of them, more than
+    ``ratio`` of the host's other pages contain it too. So a host's only page keeps
+    all of its lines. ``text`` joins what stays. A null host is a host of its own, null lines
     are none, repeated rows count as pages of their own, other columns are
     ignored, and an empty table gives an empty result.
     """
@@ -52,11 +52,11 @@ def drop_repeated_lines(pages: DataFrame, ratio: float = 0.3, least_pages: int =
     key = [F.xxhash64("line").alias("key"), F.xxhash64(F.lit(1), "line").alias("key2")]
     on_pages = (
         rows.select("host", F.explode(F.array_distinct("lines")).alias("line")).select("host", *key)
-        .groupBy("host", "key", "key2").agg(F.count("*").alias("n")).filter(F.col("n") >= least_pages)
+        .groupBy("host", "key", "key2").agg(F.count("*").alias("n")).filter("n > 1")
     )
     totals = rows.groupBy("host").agg(F.count("*").alias("n_pages"))
     repeated = session.materialize(
-        on_pages.join(totals, "host").filter(F.col("n") > ratio * F.col("n_pages")).select("host", "key", "key2"), "repeated-lines"
+        on_pages.join(totals, "host").filter(F.col("n") - 1 > ratio * (F.col("n_pages") - 1)).select("host", "key", "key2"), "repeated-lines"
     )
     dropped = (
         rows.select("row", "host", F.posexplode("lines").alias("at", "line")).select("row", "host", "at", *key)

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -72,7 +73,7 @@ def shard_rows(df: DataFrame, key: Column, n_shards: int, points: int = 64, ties
     ``key`` decides a row's cell; rows of one cell are ranked by the key's hash
     and then by the columns ``ties``. Null keys hash like any value. Rows that
     are equal in key and ties may swap slots. Columns of ``df`` named ``shard``
-    or ``slot`` are replaced; an empty table gives an empty result.
+    or ``slot`` are replaced, all others stay; an empty table gives an empty result.
     """
     spark = df.sparkSession
     ring = ring_points(spark, n_shards, points)
@@ -82,17 +83,17 @@ def shard_rows(df: DataFrame, key: Column, n_shards: int, points: int = 64, ties
     plan = json.dumps(list(fill_shards(counts, ring, n_shards)))
     intervals = spark.range(1).select(F.inline(F.from_json(F.lit(plan), INTERVALS)))
 
-    order = Window.partitionBy("_cell").orderBy("_hash", *(ties or []))
-    ranked = (
-        df.drop("shard", "slot")
-        .withColumns({"_cell": cell, "_hash": hashed})
-        .withColumn("_rank", F.row_number().over(order) - 1)
-    )
+    # Working columns have names that the table lacks.
+    taken = {name.lower() for name in df.columns}
+    place, rank, interval = (next(n for n in (name + "_" * k for k in count(1)) if n not in taken) for name in ("place", "rank", "interval"))
+    order = Window.partitionBy(F.col(f"{place}.cell")).orderBy(F.col(f"{place}.hash"), *(ties or []))
+    ranked = df.withColumn(place, F.struct(cell.alias("cell"), hashed.alias("hash"))).withColumn(rank, F.row_number().over(order) - 1)
     # At most one interval per cell and one more per time a shard fills up, whatever the input.
     placed = ranked.join(
-        F.broadcast(intervals),
-        (F.col("_cell") == F.col("cell")) & (F.col("_rank") >= F.col("low")) & (F.col("_rank") < F.col("high")),
-    )
-    return placed.withColumn("slot", F.col("first_slot") + F.col("_rank") - F.col("low")).drop(
-        "_cell", "_hash", "_rank", "cell", "low", "high", "first_slot"
+        F.broadcast(intervals.select(F.struct("*").alias(interval))),
+        (F.col(f"{place}.cell") == F.col(f"{interval}.cell"))
+        & (F.col(rank) >= F.col(f"{interval}.low")) & (F.col(rank) < F.col(f"{interval}.high")),
     )
+    slot = F.col(f"{interval}.first_slot") + F.col(rank) - F.col(f"{interval}.low")
+    kept = [F.col(f"`{name}`") for name in df.columns if name.lower() not in ("shard", "slot")]
+    return placed.select(*kept, F.col(f"{interval}.shard").alias("shard"), slot.alias("slot"))

@@ -38,7 +38,8 @@ def open_filesystem(uri: str) -> tuple[fs.FileSystem, str]:
     parsed = urlparse(uri)
     if parsed.scheme in ("", "file"):
         return fs.LocalFileSystem(), parsed.path
-    return fs.FileSystem.from_uri(uri)
+    # Spark names S3 by the Hadoop client that it goes through.
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
 
 
 def digest(payload: bytes) -> str:
@@ -150,7 +151,7 @@ def write_archives(
         "shared-payloads",
     )
     revisits = session.materialize(
-        rows.select("page_id", "payload_key").join(shared, "payload_key").filter("page_id != refers_to").distinct(),
+        rows.select("page_id", "payload_key").distinct().join(shared, "payload_key").filter("page_id != refers_to"),
         "revisits",
     )
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -191,5 +192,6 @@ def read_archives(archives: DataFrame, folder: str, payloads: bool = True) -> Da
         "record_id string, record_type string, refers_to string, url string, payload_bytes long, "
         "payload_digest string, intact boolean" + ", payload binary" * payloads
     )
+    # Dealt in turn from one partition of names, so that each task gets one archive.
     n = max(1, archives.count())
-    return archives.select("archive").repartition(n, "archive").mapInArrow(_read(folder, payloads), columns)
+    return archives.select("archive").coalesce(1).repartition(n).mapInArrow(_read(folder, payloads), columns)

@@ -39,6 +39,22 @@ def test_lines_go_by_their_share_of_the_site(spark):
     assert (got[20].text, got[20].n_dropped, got[21].text, got[21].host, got[22].n_lines) == ("menu\nmenu", 0, "", "", 0)
 
 
+def test_a_line_on_most_other_pages_goes_from_small_sites_too(spark):
+    pages = [(1, "one", ["menu", "text"]), (2, "two", ["menu", "a"]), (3, "two", ["menu", "b"]), (4, "three", ["x"]), (5, "three", ["y"]), (6, "three", ["x"])]
+    df = spark.createDataFrame(pages, "id long, host string, lines array<string>")
+    got = {r.id: r.text for r in line_dedup.drop_repeated_lines(df).collect()}
+    assert got == {1: "menu\ntext", 2: "a", 3: "b", 4: "", 5: "y", 6: ""}
+    assert line_dedup.drop_repeated_lines(df.limit(0)).count() == 0
+
+
+def test_every_archive_has_a_task_of_its_own(spark, scratch):
+    rows = [(k, None, "x" * 2000 + str(k)) for k in range(12)]
+    archives = warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1), scratch, most_bytes=50)
+    records = warc.read_archives(archives, scratch).groupBy(F.spark_partition_id()).count().collect()
+    assert [r[1] for r in records] == [1] * 12
+    assert warc.read_archives(warc.write_archives(archives.sparkSession.createDataFrame([], "page_id long, url string, html string"), scratch), scratch).count() == 0
+
+
 def test_hosts_and_visible_lines(spark):
     html = "<style>p{}</style><p>A <b>bold</b>  word<br>next &amp; last</p><!-- <p>no</p> --><script>var t='</p>'</script>"
     row = spark.range(1).select(
