@@ -51,6 +51,24 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's file system for ``path``, which Spark's own readers and writers use, and the path for it."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsc.hadoopConfiguration()), at
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders in ``folder``; none if it doesn't exist."""
+    files, at = _file_system(spark, folder)
+    return [entry.getPath().getName() for entry in files.listStatus(at)] if files.exists(at) else []
+
+
+def create_file(spark: SparkSession, path: str) -> None:
+    """Create an empty file in one step."""
+    files, at = _file_system(spark, path)
+    files.create(at).close()
+
+
 def share_package(spark: SparkSession) -> None:
     """Let Python workers started from this folder import the library.
 

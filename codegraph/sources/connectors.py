@@ -29,7 +29,7 @@ def kafka_writer(messages: DataFrame, bootstrap: str):
 
 
 def log_records(raw: DataFrame, topics: list[str]) -> DataFrame:
-    """Broker records of ``topics`` as log records ``seq, topic, key, value, ts``.
+    """Broker records of ``topics`` as log records ``seq, topic, key, value, ts``, with ``partition`` and ``offset``.
 
     Offsets repeat across partitions and topics, so ``seq`` joins the three
     numbers. It is unique for up to 4,096 partitions of 16 topics, and orders the
@@ -38,19 +38,26 @@ def log_records(raw: DataFrame, topics: list[str]) -> DataFrame:
     topic = F.array_position(F.array(*map(F.lit, topics)), F.col("topic")) - 1
     seq = (F.col("offset") * 4096 + F.col("partition")) * 16 + topic
     text = lambda name: F.col(name).cast("string").alias(name)
-    return raw.select(seq.cast("long").alias("seq"), "topic", text("key"), text("value"), F.col("timestamp").alias("ts"))
+    return raw.select(seq.cast("long").alias("seq"), "topic", text("key"), text("value"), F.col("timestamp").alias("ts"), "partition", "offset")
 
 
-def kafka_stream(spark, bootstrap: str, topics: list[str]):
-    """Topics as a stream of log records from the earliest offset."""
-    raw = (
+def broker_stream(spark, bootstrap: str, topics: list[str]):
+    """Records of ``topics`` as the broker stores them, as a stream from the earliest offsets.
+
+    A query resumes from the offsets in its checkpoint.
+    """
+    return (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap)
         .option("subscribe", ",".join(topics))
         .option("startingOffsets", "earliest")
         .load()
     )
-    return log_records(raw, topics)
+
+
+def kafka_stream(spark, bootstrap: str, topics: list[str]):
+    """Topics as a stream of log records from the earliest offset."""
+    return log_records(broker_stream(spark, bootstrap, topics), topics)
 
 
 def document_writer(docs: DataFrame, uri: str, database: str, collection: str):

@@ -7,17 +7,16 @@ ledger, and the valid rows are folded by the same ``max_by``-on-``seq``
 aggregates the batch jobs use. Progress is kept in the query's checkpoint, so a
 restarted query resumes after the last committed batch.
 
-A batch only appends its folded rows; no batch reads what others wrote. When a
-run ends, one fold over all batches gives the table, which is written once. The
-fold is associative and ordered by ``seq``, so batch sizes, arrival order and a
-batch that runs again don't change it.
+A batch upserts its folded rows without reading what others wrote (``batches``).
+The fold is associative and ordered by ``seq``, so batch sizes, arrival order and a
+batch that runs again don't change a table. ``Ingest.compact`` merges the batches of
+earlier runs, so that reading a table costs one base and what is new.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
@@ -25,7 +24,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from codegraph import session
 from codegraph.operators import events as ev
 from codegraph.operators import state
-from codegraph.sources import tables
+from codegraph.sources import connectors, tables
+from codegraph.streaming.batches import BatchTable
 
 EVENT_SCHEMA = StructType(
     [
@@ -62,105 +62,129 @@ def _append(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(os.path.join(root, f"batch_id={int(batch_id)}"))
 
 
-class _Ingest:
-    """Shared micro-batch handling: ledger, dead letters and folded rows, each in a folder per batch."""
+def _document_rows(valid: DataFrame) -> DataFrame:
+    meta = ev.metadata_rows(valid.filter(F.col("topic") == tables.TOPIC_METADATA))
+    return meta.select("file_id", *state.METADATA_FIELDS, F.col("seq").alias("created_seq"), F.col("seq").alias("updated_seq"))
 
-    def __init__(self, out_dir: str):
-        self.out_dir = out_dir
-        self.folded = os.path.join(out_dir, "folded")
-        self.ledger = os.path.join(out_dir, "ledger")
-        self.dead = os.path.join(out_dir, "dead_letters")
 
-    def rows(self, valid: DataFrame) -> DataFrame:
-        """The batch's valid messages as rows for the fold."""
-        raise NotImplementedError
+def _edge_rows(valid: DataFrame) -> DataFrame:
+    edges = ev.edge_rows(valid.filter(F.col("topic") == tables.TOPIC_EDGES))
+    return edges.select("id", *state.EDGE_FIELDS, F.col("seq").alias("last_seq"))
 
-    def fold(self, rows: DataFrame) -> DataFrame:
-        """One row per key. It has the columns of ``rows``, so it can be folded again."""
-        raise NotImplementedError
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        v = session.materialize(ev.validate(batch), "validated-batch")
-        ledger = v.agg(
-            F.count(F.lit(1)).cast("long").alias("records"),
-            F.count_if("valid").cast("long").alias("valid"),
-        ).select(F.lit(int(batch_id)).cast("long").alias("batch"), "records", "valid")
-        _append(ledger, self.ledger, batch_id)
-        bad = v.filter(F.col("value").isNotNull() & ~F.col("valid")).select("seq", "topic", "key", "value", "ts", "reason")
-        _append(bad, self.dead, batch_id)
-        _append(self.fold(self.rows(v.filter("valid"))), self.folded, batch_id)
+def _node_rows(valid: DataFrame) -> DataFrame:
+    nodes = ev.node_rows(valid.filter(F.col("topic") == tables.TOPIC_NODES))
+    return state.node_fold_rows(nodes, ev.edge_rows(valid.filter(F.col("topic") == tables.TOPIC_EDGES)))
 
-    def run(self, stream: DataFrame, checkpoint: str) -> None:
-        q = stream.writeStream.foreachBatch(self).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-        q.awaitTermination()
 
-    def result(self, spark: SparkSession) -> DataFrame:
-        """The table after all batches so far; empty when no message was valid."""
-        rows = self.rows(ev.validate(spark.createDataFrame([], EVENT_SCHEMA)))
-        if self.has_batches(spark):
-            rows = spark.read.parquet(self.folded).select(rows.columns)
-        return session.materialize(self.fold(rows), "stream-table")
+def _progress_rows(valid: DataFrame) -> DataFrame:
+    return ev.envelope(valid).select("topic", "key", "partition", "offset", "file_id", "file_hash")
 
-    def has_batches(self, spark: SparkSession) -> bool:
-        try:
-            spark.read.parquet(self.folded)
-        except AnalysisException:
-            return False
-        return True
 
+def _latest_offset(rows: DataFrame) -> DataFrame:
+    """The message with the highest offset of every key; all messages of a key lie in one partition."""
+    last = rows.groupBy("topic", "key").agg(F.max_by(F.struct("partition", "offset", "file_id", "file_hash"), "offset").alias("last"))
+    return last.select("topic", "key", "last.*")
 
-class MetadataIngest(_Ingest):
-    def rows(self, valid):
-        meta = ev.metadata_rows(valid.filter(F.col("topic") == tables.TOPIC_METADATA))
-        return meta.select("file_id", *state.METADATA_FIELDS, F.col("seq").alias("created_seq"), F.col("seq").alias("updated_seq"))
 
-    def fold(self, rows):
-        return state.fold_metadata(rows)
+#: Stored tables: the rows that valid messages give, and the fold that keeps one per key.
+STORED = {
+    "file_metadata": (_document_rows, state.fold_metadata),
+    "edges": (_edge_rows, lambda rows: state.fold_latest(rows, "id", state.EDGE_FIELDS)),
+    "nodes": (_node_rows, lambda rows: state.fold_latest(rows, "id", state.NODE_FIELDS)),
+    "progress": (_progress_rows, _latest_offset),
+}
 
 
-class EdgeIngest(_Ingest):
-    def rows(self, valid):
-        edges = ev.edge_rows(valid.filter(F.col("topic") == tables.TOPIC_EDGES))
-        return edges.select("id", *state.EDGE_FIELDS, F.col("seq").alias("last_seq"))
+class Ingest:
+    """Upserts the valid messages of each micro-batch into stored tables below ``out_dir``.
 
-    def fold(self, rows):
-        return state.fold_latest(rows, "id", state.EDGE_FIELDS)
+    Invalid messages go to ``dead_letters`` and the batch's size to ``ledger``. The
+    stream's checkpoint lies there too, so a later run goes on after the last
+    committed batch.
+    """
+
+    def __init__(self, spark: SparkSession, out_dir: str, names: list[str], records: StructType = EVENT_SCHEMA):
+        self.out_dir = out_dir
+        self.checkpoint = os.path.join(out_dir, "_checkpoint")
+        none = ev.validate(spark.createDataFrame([], records))
+        self.stored = {
+            name: BatchTable(os.path.join(out_dir, name), STORED[name][1], STORED[name][1](STORED[name][0](none)).schema) for name in names
+        }
 
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        v = session.materialize(ev.validate(batch), "validated-batch")
+        ledger = v.agg(
+            F.count(F.lit(1)).cast("long").alias("records"),
+            F.count_if("valid").cast("long").alias("valid"),
+        ).select(F.lit(int(batch_id)).cast("long").alias("batch"), "records", "valid")
+        _append(ledger, os.path.join(self.out_dir, "ledger"), batch_id)
+        bad = v.filter(F.col("value").isNotNull() & ~F.col("valid")).drop("valid")
+        _append(bad, os.path.join(self.out_dir, "dead_letters"), batch_id)
+        for name, table in self.stored.items():
+            table.upsert(STORED[name][0](v.filter("valid")), batch_id)
+
+    def run(self, stream: DataFrame) -> None:
+        """Consume what the stream holds now."""
+        q = stream.writeStream.foreachBatch(self).option("checkpointLocation", self.checkpoint).trigger(availableNow=True).start()
+        q.awaitTermination()
 
-class NodeIngest(_Ingest):
-    def rows(self, valid):
-        nodes = ev.node_rows(valid.filter(F.col("topic") == tables.TOPIC_NODES))
-        edges = ev.edge_rows(valid.filter(F.col("topic") == tables.TOPIC_EDGES))
-        return state.node_fold_rows(nodes, edges)
+    def read(self, spark: SparkSession, name: str) -> DataFrame:
+        """A stored table after all batches so far; empty when no message was valid."""
+        table = self.stored[name].read(spark)
+        # An id without any node message is a placeholder.
+        return table.withColumn("placeholder", F.col("last_seq").isNull()) if name == "nodes" else table
 
-    def fold(self, rows):
-        return state.fold_nodes(rows)
+    def compact(self, spark: SparkSession) -> None:
+        """Merge the batches that the stream has committed into one base per table."""
+        committed = [int(n) for n in session.list_names(spark, os.path.join(self.checkpoint, "commits")) if n.isdigit()]
+        for table in self.stored.values():
+            table.compact(spark, max(committed, default=-1))
 
 
 def _run(
-    spark: SparkSession, ingest: _Ingest, source: str | DataFrame, topics: list[str], max_files_per_trigger: int | None
+    spark: SparkSession, name: str, source: str | DataFrame, topics: list[str], out_dir: str, max_files_per_trigger: int | None
 ) -> DataFrame:
     """``source`` is a path to log records as Parquet, or a stream of them, such as ``connectors.kafka_stream``."""
     if isinstance(source, DataFrame):
         stream = source.filter(F.col("topic").isin(*topics))
     else:
         stream = event_stream(spark, source, topics, max_files_per_trigger)
-    ingest.run(stream, os.path.join(ingest.out_dir, "_checkpoint"))
-    return ingest.result(spark)
+    ingest = Ingest(spark, out_dir, [name])
+    ingest.run(stream.select(*EVENT_SCHEMA.names))
+    return ingest.read(spark, name)
 
 
 def ingest_metadata(spark: SparkSession, source: str | DataFrame, out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Run (or resume) the metadata stream until the input is consumed; returns file_metadata."""
-    return _run(spark, MetadataIngest(out_dir), source, [tables.TOPIC_METADATA], max_files_per_trigger)
+    return _run(spark, "file_metadata", source, [tables.TOPIC_METADATA], out_dir, max_files_per_trigger)
 
 
 def ingest_edges(spark: SparkSession, source: str | DataFrame, out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return _run(spark, EdgeIngest(out_dir), source, [tables.TOPIC_EDGES], max_files_per_trigger)
+    return _run(spark, "edges", source, [tables.TOPIC_EDGES], out_dir, max_files_per_trigger)
 
 
 def ingest_nodes(spark: SparkSession, source: str | DataFrame, out_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Nodes and edges read as one stream; edge endpoints without a node become placeholders."""
-    return _run(spark, NodeIngest(out_dir), source, [tables.TOPIC_NODES, tables.TOPIC_EDGES], max_files_per_trigger)
+    return _run(spark, "nodes", source, [tables.TOPIC_NODES, tables.TOPIC_EDGES], out_dir, max_files_per_trigger)
+
+
+def ingest_topics(spark: SparkSession, records: DataFrame, out_dir: str) -> Ingest:
+    """Consume the graph topics of a partitioned broker and upsert nodes, edges and documents in every micro-batch.
+
+    ``records`` is a stream of ``topic, partition, offset, key, value, timestamp``, as
+    ``connectors.broker_stream`` reads it. Offsets repeat across partitions, but all
+    messages of a key lie in one, so the highest offset of a key is its last message,
+    whatever order partitions are read in. ``read(spark, name)`` of the result gives
+    ``nodes``, ``edges``, ``file_metadata``, and per topic and key the ``progress``:
+    place and generation of the last valid message. Dead letters carry topic,
+    partition and offset.
+    """
+    topics = [tables.TOPIC_NODES, tables.TOPIC_EDGES, tables.TOPIC_METADATA]
+    stream = connectors.log_records(records.filter(F.col("topic").isin(*topics)), topics)
+    ingest = Ingest(spark, out_dir, list(STORED), stream.schema)
+    ingest.run(stream)
+    return ingest
 
 
 def ledger(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -182,7 +182,7 @@ def test_broker_records_become_log_records(spark):
     records = connectors.log_records(
         spark.createDataFrame(raw, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"), topics
     )
-    assert records.columns == ingest.EVENT_SCHEMA.names
+    assert records.columns == [*ingest.EVENT_SCHEMA.names, "partition", "offset"]
     got = records.collect()
     assert len({r.seq for r in got}) == len(raw) and {(r.key, r.value) for r in got} == {("k", "{}")}
     one = [r.seq for r in got if r.topic == "cpg.edges"][:4]  # the offsets of one partition

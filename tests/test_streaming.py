@@ -91,3 +91,55 @@ def test_stream_without_valid_messages_gives_empty_tables(spark, scratch):
     for run in (ingest.ingest_metadata, ingest.ingest_nodes, ingest.ingest_edges):
         got = run(spark, source, os.path.join(scratch, run.__name__))
         assert got.count() == 0 and "last_seq" in got.columns or "updated_seq" in got.columns
+
+
+def _broker(log, n):
+    """The log as records of ``n`` partitions per topic, whose offsets start at 0 in each."""
+    key = Window.partitionBy("topic", "partition").orderBy("seq")
+    return log.dropDuplicates(["seq"]).withColumn("partition", (F.crc32("key") % n).cast("int")).select(
+        "topic", "partition", (F.row_number().over(key) - 1).cast("long").alias("offset"), "key", "value", F.col("ts").alias("timestamp"), "seq"
+    )
+
+
+def test_broker_topics_give_the_same_stores_in_any_order(spark, odd, scratch):
+    log = tables.cpg_events(spark, odd)
+    records = _broker(log, 3)
+    path = os.path.join(scratch, "broker")
+    # Partition by partition, the last first, over two runs; the second goes on from the first one's offsets.
+    for run, parts in enumerate([[2], [1, 0]]):
+        for p in parts:
+            records.filter(F.col("partition") == p).drop("seq").coalesce(1).write.mode("append").parquet(path)
+        stream = spark.readStream.schema(records.drop("seq").schema).option("maxFilesPerTrigger", 1).parquet(path)
+        stores = ingest.ingest_topics(spark, stream, os.path.join(scratch, "out"))
+    assert sorted(r.batch_id for r in ingest.ledger(spark, stores.out_dir).collect()) == [0, 1, 2]
+    want = {}
+    valid = ev.envelope(ev.validate(log.filter(F.col("topic") != tables.TOPIC_ERRORS)).filter("valid"))
+    for r in valid.join(records.select("seq", "partition", "offset"), "seq").orderBy("seq").collect():
+        want[r.topic, r.key] = (r.partition, r.offset, r.file_id, r.file_hash)
+    assert {(r.topic, r.key): tuple(r)[2:] for r in stores.read(spark, "progress").collect()} == want
+    cols = ["id", "type", "src_id", "dst_id", "file_hash"]
+    assert _rows(stores.read(spark, "edges"), cols) == _rows(state.edge_state(ev.decoded_edges(log)), cols)
+    cols = ["file_id", "file_hash", "num_edges"]
+    assert _rows(stores.read(spark, "file_metadata"), cols) == _rows(state.metadata_state(ev.decoded_metadata(log)), cols)
+    dead = ingest.dead_letters(spark, stores.out_dir).select("topic", "partition", "offset").distinct().count()
+    assert dead == ev.dead_letters(log).filter(F.col("topic") != tables.TOPIC_ERRORS).count()
+
+
+def test_compaction_keeps_tables_and_survives_a_break(spark, sf0001, scratch):
+    parts = _split_log(spark, sf0001, os.path.join(scratch, "parts"), 4)
+    src, out = os.path.join(scratch, "log"), os.path.join(scratch, "out")
+    one = ingest.Ingest(spark, out, ["file_metadata"])
+    table = one.stored["file_metadata"]
+    for k in range(2):
+        _files_into(parts[2 * k : 2 * k + 2], src)
+        one.run(ingest.event_stream(spark, src, [tables.TOPIC_METADATA], 1))
+        before = sorted(one.read(spark, "file_metadata").collect(), key=repr)
+        # A compaction that ended before its marker: half a base, which no reader takes up.
+        table.read(spark).limit(1).write.parquet(os.path.join(table.folder, "bases", str(2 * k + 1)))
+        assert sorted(one.read(spark, "file_metadata").collect(), key=repr) == before
+        one.compact(spark)
+        assert table.parts(spark) == (2 * k + 1, [])
+        assert sorted(one.read(spark, "file_metadata").collect(), key=repr) == before
+    want = state.metadata_state(ev.decoded_metadata(tables.cpg_events(spark, sf0001)))
+    cols = ["file_id", "file_hash", "created_seq", "updated_seq"]
+    assert _rows(one.read(spark, "file_metadata"), cols) == _rows(want, cols)
