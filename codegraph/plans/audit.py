@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from codegraph.operators import discovery
+from codegraph.operators.fingerprint import set_fingerprints
 from codegraph.plans import build
 from codegraph.sources import tables
 
@@ -53,17 +54,10 @@ def id_stability_audit(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def _row_multiset(df: DataFrame) -> DataFrame:
-    """``file_id, h, c``: how often each exact row (hashed over all columns) occurs."""
-    h = F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"}), 256)
-    return df.select("file_id", h.alias("h")).groupBy("file_id", "h").agg(F.count(F.lit(1)).alias("c"))
-
-
-def _multiset_equal(a: DataFrame, b: DataFrame) -> DataFrame:
-    ja = _row_multiset(a).withColumnRenamed("c", "ca")
-    jb = _row_multiset(b).withColumnRenamed("c", "cb")
-    j = ja.join(jb, ["file_id", "h"], "full_outer")
-    return j.groupBy("file_id").agg(F.count_if(~F.coalesce(F.col("ca") == F.col("cb"), F.lit(False))).alias("diff"))
+def _equal_rows(a: DataFrame, b: DataFrame, name: str) -> DataFrame:
+    """``file_id, name``: whether a file has the same rows in both tables; files without rows in either are missing."""
+    j = set_fingerprints(a, "file_id").join(set_fingerprints(b, "file_id").withColumnRenamed("print", "other"), "file_id", "full_outer")
+    return j.select("file_id", F.col("print").eqNullSafe(F.col("other")).alias(name))
 
 
 def edit_isolation_audit(spark: SparkSession, base: str) -> DataFrame:
@@ -73,12 +67,11 @@ def edit_isolation_audit(spark: SparkSession, base: str) -> DataFrame:
     for snapshot in (1, 2):
         hashes = discovery.manifest(tables.source_files(spark, base, snapshot))
         raw = raw.join(hashes.select("file_id", F.col("content_hash").alias(f"raw_{snapshot}")), "file_id")
-    nd = _multiset_equal(a.nodes(), b.nodes()).withColumnRenamed("diff", "node_diff")
-    ed = _multiset_equal(a.edges(), b.edges()).withColumnRenamed("diff", "edge_diff")
-    j = files.join(raw, "file_id", "left").join(nd, "file_id", "left").join(ed, "file_id", "left")
+    nodes, edges = _equal_rows(a.nodes(), b.nodes(), "same_nodes"), _equal_rows(a.edges(), b.edges(), "same_edges")
+    j = files.join(raw, "file_id", "left").join(nodes, "file_id", "left").join(edges, "file_id", "left")
     edited = F.col("raw_1") != F.col("raw_2")
     hash_changed = F.col("hash_1") != F.col("hash_2")
-    identical = (F.coalesce("node_diff", F.lit(0)) == 0) & (F.coalesce("edge_diff", F.lit(0)) == 0)
+    identical = F.coalesce("same_nodes", F.lit(True)) & F.coalesce("same_edges", F.lit(True))
     out = j.select("file_id", edited.alias("edited"), hash_changed.alias("hash_changed"), identical.alias("identical"))
     return out.withColumn("passed", F.when(F.col("edited"), F.col("hash_changed")).otherwise(F.col("identical")))
 

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 
 def to_line(key, value) -> F.Column:
-    """``{"key": <key>, "value": <message object>}`` from a key and message text."""
+    """``{"key": <key>, "value": <message object>}`` from a key and message text; a null message stays null."""
     head = F.to_json(F.struct(key.alias("key")))
-    return F.concat(F.regexp_replace(head, r"\}$", ""), F.lit(',"value":'), value, F.lit("}"))
+    return F.concat(F.regexp_replace(head, r"\}$", ""), F.lit(',"value":'), F.coalesce(value, F.lit("null")), F.lit("}"))
 
 
 def write_events(messages: DataFrame, path: str) -> None:
