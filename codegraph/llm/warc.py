@@ -16,14 +16,13 @@ import zlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
 from typing import BinaryIO
-from urllib.parse import urlparse
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from codegraph import session
+from codegraph.sources.storage import open_filesystem
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_ID = "<urn:x-page:{}>"
@@ -33,15 +32,6 @@ RECORD = pa.schema([
 ])
 
 
-def open_filesystem(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path or URI as Spark writes it, and the path there."""
-    parsed = urlparse(uri)
-    if parsed.scheme in ("", "file"):
-        return fs.LocalFileSystem(), parsed.path
-    # Spark names S3 by the Hadoop client that it goes through.
-    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
-
-
 def digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
