@@ -106,26 +106,27 @@ def mark_stale(elements: DataFrame, current: DataFrame) -> DataFrame:
     return j.withColumn("stale", stale)
 
 
+def mark_detached(edges: DataFrame, gone_nodes: DataFrame) -> DataFrame:
+    """``edges``, marked by ``mark_stale``, with ``gone``: the edge is stale or touches one of ``gone_nodes``."""
+    gone = gone_nodes.select("id")
+    touches = (
+        edges.join(gone.withColumnRenamed("id", "src_id").withColumn("_s", F.lit(True)), "src_id", "left")
+        .join(gone.withColumnRenamed("id", "dst_id").withColumn("_d", F.lit(True)), "dst_id", "left")
+    )
+    return touches.withColumn("gone", F.col("stale") | F.col("_s").isNotNull() | F.col("_d").isNotNull()).drop("stale", "current_hash", "_s", "_d")
+
+
 def sweep(nodes: DataFrame, edges: DataFrame, current: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """Remove stale nodes, stale edges and every edge touching a removed node.
 
     Returns ``(kept_nodes, kept_edges, removed_nodes, removed_edges)``; the
     removed frames carry ``file_id``. Placeholder rows (null ``file_id``) are
-    never stale.
+    never stale. Jobs that use several of the four write the marked rows first.
     """
     n = mark_stale(nodes, current)
-    removed_nodes = n.filter("stale").select("id", "file_id")
-    kept_nodes = n.filter(~F.col("stale")).drop("stale", "current_hash")
-    e = mark_stale(edges, current)
-    gone = removed_nodes.select("id")
-    touches = (
-        e.join(gone.withColumnRenamed("id", "src_id").withColumn("_s", F.lit(True)), "src_id", "left")
-        .join(gone.withColumnRenamed("id", "dst_id").withColumn("_d", F.lit(True)), "dst_id", "left")
-    )
-    drop = F.col("stale") | F.col("_s").isNotNull() | F.col("_d").isNotNull()
-    removed_edges = touches.filter(drop).select("id", "file_id")
-    kept_edges = touches.filter(~drop).drop("stale", "current_hash", "_s", "_d")
-    return kept_nodes, kept_edges, removed_nodes, removed_edges
+    e = mark_detached(mark_stale(edges, current), n.filter("stale"))
+    kept_nodes = n.filter("NOT stale").drop("stale", "current_hash")
+    return kept_nodes, e.filter("NOT gone").drop("gone"), n.filter("stale").select("id", "file_id"), e.filter("gone").select("id", "file_id")
 
 
 # --- folding micro-batches into stored tables ------------------------------------

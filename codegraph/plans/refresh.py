@@ -44,10 +44,10 @@ def _read_run(spark: SparkSession, parsed: build.ParsedSnapshot, folder: str) ->
 
 def store_graph(spark: SparkSession, files: DataFrame, store: str) -> None:
     """Build the graph of ``files`` as the partitioned tables that ``refresh`` keeps current below ``store``."""
-    built = _read_run(spark, build.parse_files(files), session.work_dir(spark, "first-build"))
-    for name in TABLES:
-        _write_parts(_with_part(built[name]), os.path.join(store, name))
-    built["parse_errors"].write.mode("overwrite").parquet(os.path.join(store, "parse_errors"))
+    parsed = build.parse_files(files)
+    for name, rows in zip(TABLES, (parsed.nodes(), parsed.edges(), parsed.metadata())):
+        _write_parts(_with_part(rows), os.path.join(store, name))
+    parsed.errors.write.mode("overwrite").parquet(os.path.join(store, "parse_errors"))
 
 
 def refresh(spark: SparkSession, old_files: DataFrame, new_files: DataFrame, store: str) -> DataFrame:

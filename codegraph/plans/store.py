@@ -212,12 +212,14 @@ def edge_sweep(spark: SparkSession, base: str, out_dir: str | None = None) -> Da
 def generation_sweep(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Sweep stale generations; writes swept nodes, swept edges and a per-file removal report."""
     s = Stores(spark, base, materialize=True)
-    kept_n, kept_e, gone_n, gone_e = state.sweep(s.all_nodes(), s.edges, s.current())
+    # Marked once, since the tables and the report all read the marks.
+    nodes = session.materialize(state.mark_stale(s.all_nodes(), s.current()), "marked-nodes")
+    edges = session.materialize(state.mark_detached(state.mark_stale(s.edges, s.current()), nodes.filter("stale")), "marked-edges")
     out = out_dir or session.work_dir(spark, "generation_sweep")
-    kept_n.write.mode("overwrite").parquet(os.path.join(out, "nodes"))
-    kept_e.write.mode("overwrite").parquet(os.path.join(out, "edges"))
-    rn = gone_n.groupBy("file_id").agg(F.count(F.lit(1)).cast("long").alias("nodes_removed"))
-    re_ = gone_e.groupBy("file_id").agg(F.count(F.lit(1)).cast("long").alias("edges_removed"))
+    nodes.filter("NOT stale").drop("stale", "current_hash").write.mode("overwrite").parquet(os.path.join(out, "nodes"))
+    edges.filter("NOT gone").drop("gone").write.mode("overwrite").parquet(os.path.join(out, "edges"))
+    rn = nodes.filter("stale").groupBy("file_id").agg(F.count(F.lit(1)).cast("long").alias("nodes_removed"))
+    re_ = edges.filter("gone").groupBy("file_id").agg(F.count(F.lit(1)).cast("long").alias("edges_removed"))
     rn.join(re_, "file_id", "full_outer").na.fill(0).write.mode("overwrite").parquet(os.path.join(out, "removals"))
     n = spark.read.parquet(os.path.join(out, "nodes")).select(F.lit("node").alias("element"), "id", "file_id", "file_hash")
     e = spark.read.parquet(os.path.join(out, "edges")).select(F.lit("edge").alias("element"), "id", "file_id", "file_hash")

@@ -1,84 +1,96 @@
-"""A source tree on a file system as a ``source_files``-shaped DataFrame.
-
-Spark's ``binaryFile`` reader skips files named ``__init__.py`` (names
-starting with ``_``), directories starting with ``.`` or ``_``, and empty
-files, all of which are part of a Python source tree. This Python data
-source lists the tree's file names on the driver, as Spark does for its own
-file sources, and the executors read the files, ``filesPerTask`` in each task.
-The root must be readable from every executor (a shared or network mount).
-
-    from codegraph.sources import tree
-    tree.register(spark)
-    files = spark.read.format("codegraph_tree").option("path", root).option("snapshot", 1).load()
+"""A source tree on local or shared storage as a ``source_files``-shaped DataFrame.
+
+Spark's ``binaryFile`` reader skips files named ``__init__.py`` (names starting with
+``_``), folders starting with ``.`` or ``_``, and empty files, all of which are part of
+a Python source tree. Here tasks list the folders, one level of the tree after the
+other, and tasks read the files. The list of files is a table, so a tree or a single
+folder may hold any number of them. Every executor must reach the root.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 import sys
+from collections.abc import Iterator
+from functools import reduce
 
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
-
-SCHEMA = "rel_path string, snapshot int, content binary, mtime timestamp"
-SUFFIX = ".py"
-
-
-class _Files(InputPartition):
-    def __init__(self, paths: list[str]):
-        self.paths = paths
-
-
-class SourceTreeReader(DataSourceReader):
-    def __init__(self, root: str, snapshot: int, files_per_task: int):
-        self.root = root
-        self.snapshot = snapshot
-        self.files_per_task = files_per_task
-
-    def partitions(self):
-        if not os.path.isdir(self.root):
-            raise FileNotFoundError(f"source tree not found: {self.root}")
-        found = sorted(os.path.join(here, n) for here, _, names in os.walk(self.root) for n in names if n.endswith(SUFFIX))
-        return [_Files(found[k : k + self.files_per_task]) for k in range(0, max(len(found), 1), self.files_per_task)]
-
-    def read(self, partition):
-        for path in partition.paths:
-            if not os.path.isfile(path):
-                continue
-            rel = os.path.relpath(path, self.root).replace(os.sep, "/")
-            with open(path, "rb") as fh:
-                content = fh.read()
-            mtime = dt.datetime.fromtimestamp(os.path.getmtime(path), tz=dt.timezone.utc)
-            yield (rel, self.snapshot, content, mtime)
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from codegraph import session
+from codegraph.sources import storage
 
-class SourceTreeDataSource(DataSource):
-    """Options: ``path`` (the tree's root, required), ``snapshot`` (default 1) and ``filesPerTask`` (default 500)."""
-
-    @classmethod
-    def name(cls) -> str:
-        return "codegraph_tree"
-
-    def schema(self):
-        return SCHEMA
-
-    def reader(self, schema):
-        root = self.options.get("path")
-        if not root:
-            raise ValueError("option 'path' is required")
-        return SourceTreeReader(root, int(self.options.get("snapshot", 1)), int(self.options.get("filesPerTask", 500)))
-
-
-def register(spark) -> None:
-    """Register the data source; its module is pickled by value, so executors
-    need only the standard library and PySpark."""
+SUFFIX = ".py"
+#: A folder's entries, and the rows of files that are read.
+ENTRY = pa.schema([("path", pa.string()), ("is_folder", pa.bool_()), ("size", pa.int64())])
+FILE = pa.schema([("rel_path", pa.string()), ("content", pa.binary()), ("mtime", pa.timestamp("us", "UTC"))])
+
+
+def _list(root: str):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, top = storage.open_filesystem(root)
+        for batch in batches:
+            for folder in batch.column("path").to_pylist():
+                rows = []
+                for entry in files.get_file_info(fs.FileSelector(f"{top}/{folder}".rstrip("/"))):
+                    is_folder = entry.type == fs.FileType.Directory
+                    # A link to a folder could lead back up the tree.
+                    linked = is_folder and isinstance(files, fs.LocalFileSystem) and os.path.islink(entry.path)
+                    if (is_folder and not linked) or (entry.is_file and entry.base_name.endswith(SUFFIX)):
+                        rows.append((f"{folder}/{entry.base_name}".lstrip("/"), is_folder, entry.size or 0))
+                if rows:
+                    yield pa.RecordBatch.from_arrays([pa.array(v, f.type) for v, f in zip(zip(*rows), ENTRY)], schema=ENTRY)
+
+    return run
+
+
+def _read(root: str, most_bytes: int = 32 << 20):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, top = storage.open_filesystem(root)
+        rows, size = [], 0
+        for batch in batches:
+            for path in batch.column("path").to_pylist():
+                info = files.get_file_info(f"{top}/{path}")
+                if not info.is_file:  # deleted since it was listed
+                    continue
+                with files.open_input_stream(info.path, compression=None) as stream:
+                    rows.append({"rel_path": path, "content": stream.read(), "mtime": info.mtime})
+                size += len(rows[-1]["content"])
+                if size > most_bytes:
+                    yield pa.RecordBatch.from_pylist(rows, FILE)
+                    rows, size = [], 0
+        yield pa.RecordBatch.from_pylist(rows, FILE)
+
+    return run
+
+
+def list_tree(spark: SparkSession, root: str) -> DataFrame:
+    """``path, size`` of every Python file below ``root``, at any depth; ``path`` starts from the root."""
     from pyspark import cloudpickle
 
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    spark.dataSource.register(SourceTreeDataSource)
-
-
-def read_tree(spark, root: str, snapshot: int = 1, files_per_task: int = 500):
-    register(spark)
-    options = {"path": root, "snapshot": str(snapshot), "filesPerTask": str(files_per_task)}
-    return spark.read.format("codegraph_tree").options(**options).load()
+    # These modules need the standard library and pyarrow alone, so workers get them with the plan.
+    for module in (sys.modules[__name__], storage):
+        cloudpickle.register_pickle_by_value(module)
+    files, top = storage.open_filesystem(root)
+    if files.get_file_info(top).type != fs.FileType.Directory:
+        raise FileNotFoundError(f"source tree not found: {root}")
+    folders, levels = spark.createDataFrame([("",)], "path string"), []
+    while not levels or not folders.isEmpty():
+        entries = folders.mapInArrow(_list(root), "path string, is_folder boolean, size long")
+        levels.append(session.materialize(entries, "tree-level"))
+        folders = levels[-1].filter("is_folder").select("path").repartition("path")
+    return reduce(DataFrame.unionByName, levels).filter("NOT is_folder").select("path", "size")
+
+
+def read_tree(spark: SparkSession, root: str, snapshot: int = 1, files_per_task: int = 500, bytes_per_task: int = 64 << 20) -> DataFrame:
+    """``rel_path, snapshot, content, mtime`` of every Python file below ``root``, a folder's path or URI.
+
+    Names are compared case-sensitively and kept as they are. A missing root is an error.
+    """
+    files = list_tree(spark, root)
+    count, size = files.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    tasks = 1 + count // files_per_task + size // bytes_per_task
+    rows = files.select("path").repartition(int(tasks)).mapInArrow(_read(root), "rel_path string, content binary, mtime timestamp")
+    return rows.select("rel_path", F.lit(int(snapshot)).alias("snapshot"), "content", "mtime")

@@ -118,3 +118,21 @@ def test_source_tree_missing_root_is_an_error(spark, scratch):
 
     with pytest.raises(Exception, match="source tree not found"):
         tree.read_tree(spark, os.path.join(scratch, "absent")).collect()
+
+
+def test_a_large_folder_is_read_by_many_tasks(spark, scratch):
+    from codegraph.sources import tree
+
+    # A made-up folder whose files far outnumber the folders, with a link that leads back up.
+    root = os.path.join(scratch, "large tree%20")
+    os.makedirs(os.path.join(root, "many", "deep", "er"))
+    for k in range(1500):
+        with open(os.path.join(root, "many", f"m{k} é.py"), "w") as f:
+            f.write("x" * k)
+    open(os.path.join(root, "many", "deep", "er", "last.py"), "w").close()
+    os.symlink(root, os.path.join(root, "many", "back"))
+    for path in (root, "file://" + root.replace("%", "%25").replace(" ", "%20")):
+        files = tree.read_tree(spark, path, files_per_task=100)
+        got = {r.rel_path: len(r.content) for r in files.collect()}
+        assert got == {f"many/m{k} é.py": k for k in range(1500)} | {"many/deep/er/last.py": 0}
+        assert files.rdd.getNumPartitions() == 16
