@@ -106,8 +106,9 @@ def selected_for_reparse(files: DataFrame, requests: DataFrame) -> DataFrame:
 def unknown_reparse_requests(files: DataFrame, requests: DataFrame) -> DataFrame:
     """Requests whose path is null or names no included file."""
     inc = included(files).select("rel_path")
-    named = requests.join(inc, "rel_path", "left_anti")
-    return named.select("request_id", "rel_path", "requested_at")
+    # Requests without a path match nothing, and would all meet in one task of the join.
+    wrong = requests.filter("rel_path IS NOT NULL").join(inc, "rel_path", "left_anti").unionByName(requests.filter("rel_path IS NULL"))
+    return wrong.select("request_id", "rel_path", "requested_at")
 
 
 def detect_changes(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Each stage takes what its predecessor kept and returns a table of documents; the
 last one returns the sequences. Every result is written as Parquet and read back,
-so a stage that fails can run again from its input.
+so a stage that fails can run again from its input. Null texts count as empty ones, extra
+columns stay, and an empty table passes through every stage.
 """
 
 from __future__ import annotations
@@ -18,7 +19,11 @@ from codegraph.sources.tables import read_table
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
+    """Documents that the quality classifier accepts.
+
+    Every row is judged by its text alone, repeated ones and those without an id too.
+    Without any label all scores are even, which is too low to stay.
+    """
     model = queries.quality_model(docs, read_table(spark, base, "labels"))
     return quality.score(docs, model).filter(F.col("score") >= queries.ACCEPTED_QUALITY).select(docs.columns)
 
@@ -38,23 +43,23 @@ def keep_one(docs: DataFrame, find: Callable[..., DataFrame], group: str) -> Dat
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """One document of each group of equal texts."""
+    """One document of each group of equal texts; see ``keep_one``."""
     return keep_one(docs, exact_dedup.exact_duplicates, "keep_id")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """One document of each class of near duplicates."""
+    """One document of each class of near duplicates; see ``keep_one``."""
     return keep_one(docs, near_duplicates.near_duplicates, "class_id")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Documents that don't repeat the benchmark."""
+    """Documents that don't repeat the benchmark. Texts without words repeat nothing, and rows that repeat are each judged."""
     found = decontamination.find_contamination(docs, read_table(spark, base, "benchmark"))
     return found.filter(~decontamination.contaminated(F.col("n_words"), F.col("n_hit"))).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Training sequences of the remaining documents."""
+    """Training sequences of the remaining documents. An empty text is its end marker alone."""
     return packing.pack_documents(docs, tokens.read_tokenizer(), queries.SEQUENCE_TOKENS)
 
 
