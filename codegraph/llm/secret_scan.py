@@ -41,10 +41,10 @@ REJECTED = 3.3
 def matches(text: Column, found: Column, pattern: str, kind: str) -> Column:
     """The matches ``found`` of ``pattern`` in order: each with its length and that of the text since the last one.
 
-    What lies between matches comes from splitting at the same pattern. A match itself
-    is kept only where later tests need it.
+    What lies between matches comes from splitting at the same pattern, which texts
+    without a match are spared. A match itself is kept only where later tests need it.
     """
-    gaps = F.slice(F.split(text, pattern), F.lit(1), F.size(found))
+    gaps = F.when(F.size(found) == 0, F.array().cast("array<string>")).otherwise(F.slice(F.split(text, pattern), F.lit(1), F.size(found)))
     long_enough = lambda match: F.length(F.regexp_extract(match, ASSIGN, 1)) >= 8 if kind == "assign" else F.lit(True)
     return F.transform(
         F.arrays_zip(gaps.alias("gap"), found.alias("match")),
