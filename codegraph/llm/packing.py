@@ -24,26 +24,27 @@ from codegraph.llm.tokens import ID, encoder
 
 def _pieces(spec: str, capacity: int, end_id: int, texts_at_once: int = 64):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, row, end = encoder(spec), TaskContext.get().partitionId() << 33, np.array([end_id], ID).tobytes()
-        for batch in batches:
-            at, piece, start, length, crc = [], [], [], [], []
-            for low in range(0, batch.num_rows, texts_at_once):
-                texts = [t or "" for t in batch.column("text")[low : low + texts_at_once].to_pylist()]
-                for k, ids in enumerate(encode(texts), low):
-                    ids += end
-                    n = len(ids) // ID.itemsize
-                    # A long document's first piece takes what whole pieces leave over.
-                    cuts = [0, *range((n - 1) % capacity + 1, n + 1, capacity)]
-                    for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                        at.append(k), piece.append(i), start.append(a), length.append(b - a)
-                        crc.append(zlib.crc32(ids[a * ID.itemsize : b * ID.itemsize]))
-            rows = pa.array(range(row, row + len(at)), pa.int64())
-            row += len(at)
-            yield pa.RecordBatch.from_arrays(
-                [rows, batch.column("id").take(pa.array(at, pa.int64())), pa.array(piece, pa.int32()),
-                 pa.array(start, pa.int64()), pa.array(length, pa.int64()), pa.array(crc, pa.int64())],
-                ["row", "id", "piece", "start", "length", "ids_crc32"],
-            )
+        row, end = TaskContext.get().partitionId() << 33, np.array([end_id], ID).tobytes()
+        with encoder(spec) as encode:
+            for batch in batches:
+                at, piece, start, length, crc = [], [], [], [], []
+                for low in range(0, batch.num_rows, texts_at_once):
+                    texts = [t or "" for t in batch.column("text")[low : low + texts_at_once].to_pylist()]
+                    for k, ids in enumerate(encode(texts), low):
+                        ids += end
+                        n = len(ids) // ID.itemsize
+                        # A long document's first piece takes what whole pieces leave over.
+                        cuts = [0, *range((n - 1) % capacity + 1, n + 1, capacity)]
+                        for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
+                            at.append(k), piece.append(i), start.append(a), length.append(b - a)
+                            crc.append(zlib.crc32(ids[a * ID.itemsize : b * ID.itemsize]))
+                rows = pa.array(range(row, row + len(at)), pa.int64())
+                row += len(at)
+                yield pa.RecordBatch.from_arrays(
+                    [rows, batch.column("id").take(pa.array(at, pa.int64())), pa.array(piece, pa.int32()),
+                     pa.array(start, pa.int64()), pa.array(length, pa.int64()), pa.array(crc, pa.int64())],
+                    ["row", "id", "piece", "start", "length", "ids_crc32"],
+                )
 
     return run
 

@@ -12,6 +12,7 @@ import json
 import os
 from collections import Counter
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 
 import numpy as np
@@ -81,29 +82,45 @@ def _splits_at_space(tokenizer) -> bool:
 
 
 @lru_cache(maxsize=2)
-def encoder(spec: str, most: int = 1_000_000) -> Callable[[list[str]], Iterator[bytes]]:
-    """A function from texts to their ids as little-endian unsigned 32-bit numbers.
+def _remembered(spec: str) -> dict[str | bytes, bytes]:
+    """The ids of pieces of text that a Python worker keeps from one task to the next."""
+    return {}
 
-    There is one per Python worker. It keeps the ids of up to ``most`` distinct pieces
-    of text from one task to the next, and starts again when there are more.
+
+@contextmanager
+def encoder(spec: str, most: int = 1_000_000) -> Iterator[Callable[[list[str]], Iterator[bytes]]]:
+    """A function from texts to their ids as little-endian unsigned 32-bit numbers, for one task.
+
+    It keeps the ids of up to ``most`` distinct pieces of text. Those that came up again
+    stay for the worker's next task; the others, most of them rare, give their memory back.
     """
-    tokenizer, known = load_tokenizer(spec), {}
+    tokenizer, known, again = load_tokenizer(spec), _remembered(spec), set()
     # Bytes split at ASCII white space alone; other separators stay within a word and are left to the tokenizer.
     split = (lambda text: text.encode().split()) if _splits_at_space(tokenizer) else splitter(spec)
 
     def encode(texts: list[str]) -> Iterator[bytes]:
         cut = [split(t) for t in texts]
-        new = list(set().union(*cut).difference(known))
+        pieces = set().union(*cut)
+        new = pieces.difference(known)
         if len(known) + len(new) > most:
             known.clear()
-            new = list(set().union(*cut))
+            again.clear()
+            new = pieces
+        else:
+            again.update(pieces - new)
+        new = list(new)
         words = [w if isinstance(w, str) else w.decode() for w in new]
         for word, found in zip(new, tokenizer.encode_batch_fast(words, add_special_tokens=False)):
             known[word] = np.array(found.ids, ID).tobytes()
-        for pieces in cut:
-            yield b"".join(map(known.__getitem__, pieces))
-
-    return encode
+        for found in cut:
+            yield b"".join(map(known.__getitem__, found))
+
+    try:
+        yield encode
+    finally:
+        kept = {piece: known[piece] for piece in again} if len(again) <= most // 3 else {}
+        known.clear()
+        known.update(kept)
 
 
 def _frequencies(spec: str, most: int = 300_000):
