@@ -59,28 +59,27 @@ class Sequences:
 
 def _pack(spec: str, capacity: int, end_id: int, texts_at_once: int = 256):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end = np.array([end_id], ID).tobytes()
-        with encoder(spec) as encode:
-            sequences = Sequences(capacity, TaskContext.get().partitionId() << 33)
-            pieces = None
-            for batch in batches:
-                for low in range(0, batch.num_rows, texts_at_once):
-                    part = batch.slice(low, texts_at_once)
-                    at, start, length, crc, total = [], [], [], [], []
-                    for k, ids in enumerate(encode([t or "" for t in part.column("text").to_pylist()])):
-                        ids += end
-                        first, n = 0, len(ids) // ID.itemsize
-                        for size in piece_lengths(n, capacity):
-                            at.append(k), start.append(first), length.append(size), total.append(n)
-                            crc.append(zlib.crc32(ids[first * ID.itemsize : (first + size) * ID.itemsize]))
-                            first += size
-                    numbers = [pa.array(values, pa.int64()) for values in (start, length, crc, total)]
-                    pieces = pa.table(
-                        [part.column("id").take(pa.array(at, pa.int64())), *numbers], ["id", "start", "length", "ids_crc32", "doc_tokens"]
-                    )
-                    yield from sequences.add(pieces).to_batches()
-            if pieces is not None:
-                yield from sequences.add(pieces.slice(0, 0), last=True).to_batches()
+        encode, end = encoder(spec), np.array([end_id], ID).tobytes()
+        sequences = Sequences(capacity, TaskContext.get().partitionId() << 33)
+        pieces = None
+        for batch in batches:
+            for low in range(0, batch.num_rows, texts_at_once):
+                part = batch.slice(low, texts_at_once)
+                at, start, length, crc, total = [], [], [], [], []
+                for k, ids in enumerate(encode([t or "" for t in part.column("text").to_pylist()])):
+                    ids += end
+                    first, n = 0, len(ids) // ID.itemsize
+                    for size in piece_lengths(n, capacity):
+                        at.append(k), start.append(first), length.append(size), total.append(n)
+                        crc.append(zlib.crc32(ids[first * ID.itemsize : (first + size) * ID.itemsize]))
+                        first += size
+                numbers = [pa.array(values, pa.int64()) for values in (start, length, crc, total)]
+                pieces = pa.table(
+                    [part.column("id").take(pa.array(at, pa.int64())), *numbers], ["id", "start", "length", "ids_crc32", "doc_tokens"]
+                )
+                yield from sequences.add(pieces).to_batches()
+        if pieces is not None:
+            yield from sequences.add(pieces.slice(0, 0), last=True).to_batches()
 
     return run
 
