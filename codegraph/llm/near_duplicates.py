@@ -246,13 +246,16 @@ def count_links(roots: DataFrame, held: DataFrame, similarity: float, block_rows
 def connected(links: DataFrame) -> DataFrame:
     """``node, root`` for each node of ``links (a, b)`` but the roots, the least node of each component.
 
-    Alternates two steps until nothing changes: larger neighbours move to a
-    node's least neighbour, then smaller ones do. Both keep components intact and
-    take a number of turns that grows with the logarithm of their size.
+    Alternates two steps until every node has one link, to a root: larger neighbours
+    move to a node's least neighbour, then smaller ones do. Both keep components intact
+    and take a number of turns that grows with the logarithm of their size.
     """
     edges = session.materialize(links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct(), "edges")
-    state = None
     while True:
+        ends = edges.select("node", F.lit(1).alias("up")).unionByName(edges.select(F.col("root").alias("node"), F.lit(0).alias("up")))
+        links_up = ends.groupBy("node").agg(F.sum("up").alias("up"), F.min("up").alias("least"))
+        if not links_up.filter("up > 1 or up = 1 and least = 0").count():
+            return edges
         both = edges.unionByName(edges.select(F.col("root").alias("node"), F.col("node").alias("root")))
         least = both.groupBy("node").agg(F.least("node", F.min("root")).alias("least"))
         larger = (
@@ -264,10 +267,6 @@ def connected(links: DataFrame) -> DataFrame:
             F.struct("node", F.col("least").alias("root")), F.struct(F.col("root").alias("node"), F.col("least").alias("root")),
         )).alias("e")).select("e.*").filter("node != root").distinct()
         edges = session.materialize(smaller, "edges")
-        now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "root"))).head()
-        if now == state:
-            return edges
-        state = now
 
 
 def near_duplicates(
