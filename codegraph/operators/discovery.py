@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from codegraph import session
 from codegraph.functions import ids, paths, text
 
 
@@ -86,9 +87,14 @@ def files_per_top_dir(files: DataFrame) -> DataFrame:
     counts = included(files).groupBy(paths.top_dir(F.col("rel_path")).alias("top")).agg(
         F.count(F.lit(1)).cast("long").alias("n")
     )
-    # One row per top-level directory: a small, bounded-by-tree-width sort.
-    w = Window.orderBy(F.desc("n"), F.asc("top"))
-    return counts.select("top", "n", F.row_number().over(w).cast("int").alias("rank"))
+    # Files at the root are a row each, so ranks come from sorted parts and the numbers of rows before them.
+    order = [F.desc("n"), F.asc("top")]
+    parts = session.materialize(counts.repartitionByRange(*order).withColumn("part", F.spark_partition_id()), "top-directories")
+    before = parts.groupBy("part").agg(F.count(F.lit(1)).alias("rows")).select(
+        "part", (F.sum("rows").over(Window.orderBy("part")) - F.col("rows")).alias("before")
+    )
+    place = F.row_number().over(Window.partitionBy("part").orderBy(*order))
+    return parts.withColumn("place", place).join(before, "part").select("top", "n", (F.col("before") + F.col("place")).cast("int").alias("rank"))
 
 
 def selected_for_reparse(files: DataFrame, requests: DataFrame) -> DataFrame:

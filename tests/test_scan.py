@@ -40,6 +40,17 @@ def test_totals_and_limit(spark):
     assert (r.total_found, r.excluded_count, r.included_count) == (len(KEPT) + len(DROPPED), len(DROPPED), 3)
 
 
+def test_directory_ranks_go_on_from_part_to_part(spark):
+    paths = [f"{top}/{k}.py" for top, n in (("b", 3), ("a", 3), ("c", 5)) for k in range(n)] + [f"m{k}.py" for k in range(40)]
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else so few rows end up in one part
+    try:
+        got = [tuple(r) for r in discovery.files_per_top_dir(_files(spark, paths)).orderBy("rank").collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    tops = [("c", 5), ("a", 3), ("b", 3), *((name, 1) for name in sorted(f"m{k}.py" for k in range(40)))]
+    assert got == [(top, n, rank) for rank, (top, n) in enumerate(tops, 1)]
+
+
 def test_manifest_document_round_trip(spark, sf001, scratch):
     doc = scan.manifest_document(spark, sf001, repo_root="/repo", limit=5, out_dir=scratch).first()
     assert doc.included_count == 5 and len(doc.files) == 5
