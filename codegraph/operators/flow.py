@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from codegraph.operators import graph
-from codegraph.operators.reach import reachable
+from codegraph import session
+from codegraph.operators import graph, reach
 from codegraph.operators.syntax import COLUMNS, syntax_rows
 
 #: Fields in which an assigning node holds the names that it sets, and the values that they get.
@@ -77,7 +77,7 @@ def parameter_flow(names: DataFrame) -> DataFrame:
     itself = params.select("src", F.col("src").alias("dst"), F.lit(0).alias("steps")).distinct()
     calls = names.filter("type = 'Call'").select(F.col("id").alias("call_id"), F.col("name").alias("callee"))
     enters = names.filter("NOT defines").select(F.col("variable").alias("dst"), F.explode("passed_to").alias("call_id")).distinct()
-    reached = reachable(gives.join(sets, "by").select("src", "dst")).unionByName(itself)
+    reached = reach.reachable(gives.join(sets, "by").select("src", "dst")).unionByName(itself)
     return params.join(reached, "src").join(enters.join(calls, "call_id"), "dst").groupBy("param_id", "callee", "file_id", "name").agg(
         F.count_distinct("call_id").alias("n_calls"), F.min("steps").cast("int").alias("steps")
     )
@@ -102,12 +102,28 @@ def function_calls(syn: DataFrame) -> DataFrame:
 
 
 def function_impact(syn: DataFrame) -> DataFrame:
-    """``file_id, name, callers, dependents, recursive``: how many functions a change of each one can touch."""
-    counts = reachable(function_calls(syn)).groupBy(F.col("dst").alias("fn_id")).agg(
-        F.count_if(F.col("steps") == 1).alias("direct"), F.count("*").alias("dependents"), F.max(F.col("src") == F.col("dst")).alias("recursive"),
+    """``file_id, name, callers, dependents, recursive``: how many functions a change of each one can touch.
+
+    Functions that call each other in a cycle have the same dependents, so each cycle is
+    one node of the search, which then costs no pairs within it.
+    """
+    calls = session.materialize(function_calls(syn), "calls")
+    cycles = session.materialize(reach.cycles(calls), "cycles")
+    sizes = cycles.groupBy("cycle").agg(F.count("*").alias("size"))
+    in_cycle = lambda end: cycles.select(F.col("node").alias(end), F.col("cycle").alias(f"{end}_cycle"))
+    between = calls.join(in_cycle("src"), "src", "left").join(in_cycle("dst"), "dst", "left").select(
+        F.coalesce("src_cycle", "src").alias("src"), F.coalesce("dst_cycle", "dst").alias("dst")
+    ).filter("src != dst")
+    before = reach.reachable(between).join(sizes.withColumnRenamed("cycle", "src"), "src", "left").groupBy(F.col("dst").alias("cycle")).agg(
+        F.sum(F.coalesce("size", F.lit(1))).alias("before")
+    )
+    direct = calls.groupBy(F.col("dst").alias("fn_id")).agg(F.count("*").alias("callers"), F.max(F.col("src") == F.col("dst")).alias("calls_itself"))
+    functions = (
+        graph.function_defs(syn).join(cycles.withColumnRenamed("node", "fn_id"), "fn_id", "left")
+        .withColumn("cycle", F.coalesce("cycle", "fn_id")).join(sizes, "cycle", "left").join(before, "cycle", "left").join(direct, "fn_id", "left")
+        .withColumn("recursive", F.coalesce(F.col("size") > 1, F.lit(False)) | F.coalesce("calls_itself", F.lit(False)))
     )
-    # A function on a cycle of other functions reaches itself in more than one step.
-    return graph.function_defs(syn).join(counts, "fn_id", "left").select(
-        "file_id", "name", F.coalesce("direct", F.lit(0)).alias("callers"), F.coalesce("dependents", F.lit(0)).alias("dependents"),
-        F.coalesce("recursive", F.lit(False)).alias("recursive"),
+    return functions.select(
+        "file_id", "name", F.coalesce("callers", F.lit(0)).alias("callers"),
+        (F.coalesce("before", F.lit(0)) + F.when(F.col("recursive"), F.coalesce("size", F.lit(1))).otherwise(0)).alias("dependents"), "recursive",
     )

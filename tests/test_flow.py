@@ -1,6 +1,7 @@
 """Parameter flow and function impact against plain searches over the same graph."""
 
 from collections import defaultdict
+from random import Random
 
 import pytest
 
@@ -110,3 +111,21 @@ def test_reachable_ends_on_cycles_and_covers_long_chains(spark):
     got = {(r.src, r.dst): r.steps for r in reach.reachable(spark.createDataFrame(chain, "src int, dst int")).collect()}
     assert got == {(a, b): n for a in range(41) for b, n in search(edges, a).items()}
     assert reach.reachable(spark.createDataFrame([], "src int, dst int")).count() == 0
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_cycles_are_the_nodes_that_reach_each_other(spark, seed):
+    random = Random(seed)
+    pairs = [(random.randrange(60), random.randrange(60)) for _ in range(75)] + [(k, k + 1) for k in range(100, 140)] + [(120, 110), (5, 5), (None, 3), (3, None)]
+    edges = defaultdict(list)
+    for a, b in pairs:
+        edges[a] += [b] if a is not None and b is not None else []
+    nodes = {n for pair in pairs for n in pair if n is not None}
+    ahead = {n: set(search(edges, n)) for n in nodes}
+    want = {n: min([n] + [m for m in ahead[n] if n in ahead[m]]) for n in nodes}
+    got = {r.node: r.cycle for r in reach.cycles(spark.createDataFrame(pairs, "src int, dst int")).collect()}
+    assert {n: got.get(n, n) for n in nodes} == want and len({n for n in want if want[n] != n}) >= 10
+
+
+def test_no_cycles_without_edges(spark):
+    assert reach.cycles(spark.createDataFrame([], "src int, dst int")).count() == 0
