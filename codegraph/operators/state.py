@@ -130,17 +130,20 @@ def sweep(nodes: DataFrame, edges: DataFrame, current: DataFrame) -> tuple[DataF
 
 
 # --- folding micro-batches into stored tables ------------------------------------
+# Rows go to the task of their key before they are aggregated, not after: in the order of
+# the log, rows of a file follow each other and share its path and hash, so they take half
+# the bytes that the sorted results of partial aggregates do.
 
 
 def fold_latest(rows: DataFrame, key: str, fields: list[str], order: str = "last_seq") -> DataFrame:
     """Latest row per key by ``order`` (rows with a null order only keep the key)."""
-    agg = rows.groupBy(key).agg(F.max_by(F.struct(*fields), order).alias("_v"), F.max(order).alias(order))
+    agg = rows.repartition(key).groupBy(key).agg(F.max_by(F.struct(*fields), order).alias("_v"), F.max(order).alias(order))
     return agg.select(key, *[F.col(f"_v.{f}").alias(f) for f in fields], order)
 
 
 def fold_metadata(docs: DataFrame) -> DataFrame:
     """Merge document rows (``created_seq``, ``updated_seq``) per file id."""
-    agg = docs.groupBy("file_id").agg(
+    agg = docs.repartition("file_id").groupBy("file_id").agg(
         F.max_by(F.struct(*METADATA_FIELDS), "updated_seq").alias("_v"),
         F.min("created_seq").alias("created_seq"),
         F.max("updated_seq").alias("updated_seq"),

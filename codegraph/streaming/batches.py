@@ -33,7 +33,7 @@ class BatchTable:
         return os.path.join(self.folder, "batches", str(batch_id))
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        self.fold(rows).write.mode("overwrite").parquet(self._batch(int(batch_id)))
+        self.fold(rows).write.mode("overwrite").parquet(self._batch(int(batch_id)), compression="zstd")
 
     def parts(self, spark: SparkSession, upto: int | None = None) -> tuple[int, list[int]]:
         """The last batch that the newest base holds (-1 without one), and the later batches up to ``upto``."""
@@ -59,5 +59,5 @@ class BatchTable:
         """
         _, batches = self.parts(spark, upto)
         if batches:
-            self.read(spark, upto).write.mode("overwrite").parquet(self._base(upto))
+            self.read(spark, upto).write.mode("overwrite").parquet(self._base(upto), compression="zstd")
             session.create_file(spark, self._base(upto) + DONE)

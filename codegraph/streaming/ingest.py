@@ -83,7 +83,7 @@ def _progress_rows(valid: DataFrame) -> DataFrame:
 
 def _latest_offset(rows: DataFrame) -> DataFrame:
     """The message with the highest offset of every key; all messages of a key lie in one partition."""
-    last = rows.groupBy("topic", "key").agg(F.max_by(F.struct("partition", "offset", "file_id", "file_hash"), "offset").alias("last"))
+    last = rows.repartition("topic", "key").groupBy("topic", "key").agg(F.max_by(F.struct("partition", "offset", "file_id", "file_hash"), "offset").alias("last"))
     return last.select("topic", "key", "last.*")
 
 
@@ -113,7 +113,7 @@ class Ingest:
         }
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        v = session.materialize(ev.validate(batch), "validated-batch")
+        v = session.materialize(ev.validate(batch), "validated-batch", "zstd")
         ledger = v.agg(
             F.count(F.lit(1)).cast("long").alias("records"),
             F.count_if("valid").cast("long").alias("valid"),

@@ -143,3 +143,11 @@ def test_compaction_keeps_tables_and_survives_a_break(spark, sf0001, scratch):
     want = state.metadata_state(ev.decoded_metadata(tables.cpg_events(spark, sf0001)))
     cols = ["file_id", "file_hash", "created_seq", "updated_seq"]
     assert _rows(one.read(spark, "file_metadata"), cols) == _rows(want, cols)
+
+
+def test_folds_send_rows_to_their_key_in_the_order_of_the_log(spark):
+    """Partial aggregates before the shuffle would sort the rows, so that those of one file no longer lie together."""
+    none = ev.validate(spark.createDataFrame([], "seq long, topic string, key string, value string, ts timestamp, partition int, offset long"))
+    for rows, fold in ingest.STORED.values():
+        plan = fold(rows(none))._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.index("Aggregate") < plan.index("RepartitionByExpression")
