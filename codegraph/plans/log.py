@@ -46,6 +46,20 @@ def decode_error_events(spark: SparkSession, base: str) -> DataFrame:
     return ev.decoded_errors(_log(spark, base)).dropDuplicates(["seq"])
 
 
+def _latest(log: DataFrame, *key: str) -> DataFrame:
+    """The record with the highest ``seq`` of every ``key``, once if it was captured twice.
+
+    The latest records are chosen by numbers alone: their ``seq``, and their place in the
+    log's files, which tells copies apart. The values are only streamed past that choice,
+    so no task sorts or holds them, and a key with many records is spread over all tasks.
+    """
+    placed = log.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    last = placed.groupBy(*key).agg(F.max("seq").alias("_seq"), F.max_by("_place", "seq").alias("_last"))
+    # Joined by seq only, so that copies meet in one task, whichever of them was chosen.
+    chosen = (F.col("seq") == F.col("_seq")) & F.col("_place").between(F.col("_last"), F.col("_last"))
+    return placed.join(last.select("_seq", "_last").hint("shuffle_hash"), chosen).select(*log.columns)
+
+
 def latest_per_key(spark: SparkSession, base: str) -> DataFrame:
     """Latest record per (topic, key); a null latest value (tombstone) removes the key."""
     log = _log(spark, base)
@@ -61,7 +75,7 @@ def _as_of(log: DataFrame, as_of) -> DataFrame:
 
 
 def _retained_errors(log: DataFrame, as_of) -> DataFrame:
-    errs = log.filter(F.col("topic") == tables.TOPIC_ERRORS)
+    errs = _latest(log.filter(F.col("topic") == tables.TOPIC_ERRORS), "seq")
     cutoff = _as_of(log, as_of).select((F.col("as_of") - F.expr(f"INTERVAL {ERROR_RETENTION_SECONDS} SECONDS")).alias("cutoff"))
     # One-row frame: a broadcast of fixed size.
     return errs.join(F.broadcast(cutoff), F.col("ts") >= F.col("cutoff"), "inner").drop("cutoff")
@@ -70,22 +84,19 @@ def _retained_errors(log: DataFrame, as_of) -> DataFrame:
 def error_retention(spark: SparkSession, base: str, as_of=None) -> DataFrame:
     """Error records younger than seven days at ``as_of`` (default: latest ``ts``)."""
     log = _log(spark, base)
-    return _retained_errors(log, as_of).select("seq", "key", "value", "ts").dropDuplicates(["seq"])
+    return _retained_errors(log, as_of).select("seq", "key", "value", "ts")
+
+
+def compacted_log(log: DataFrame, as_of=None) -> DataFrame:
+    """What the broker keeps of a log that was read from files."""
+    compacted = _latest(log.filter(F.col("topic").isin(*COMPACTED_TOPICS)), "topic", "key").filter(F.col("value").isNotNull())
+    return compacted.unionByName(_retained_errors(log, as_of))
 
 
 def compact_and_retain_log(spark: SparkSession, base: str, as_of=None, out_dir: str | None = None) -> DataFrame:
     """Latest record per key on the compacted topics plus retained errors, written once."""
-    log = _log(spark, base)
-    compacted = (
-        log.filter(F.col("topic").isin(*COMPACTED_TOPICS))
-        .groupBy("topic", "key")
-        .agg(F.max_by(F.struct("seq", "value", "ts"), "seq").alias("r"))
-        .select("r.seq", "topic", "key", "r.value", "r.ts")
-        .filter(F.col("value").isNotNull())
-    )
-    kept = compacted.unionByName(_retained_errors(log, as_of).select("seq", "topic", "key", "value", "ts").dropDuplicates(["seq"]))
     out = out_dir or session.work_dir(spark, "compacted_log")
-    kept.write.mode("overwrite").parquet(out)
+    compacted_log(_log(spark, base), as_of).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from codegraph.operators import events as ev
 from codegraph.operators import state
-from codegraph.plans import build
+from codegraph.plans import build, log
 from codegraph.sources import tables
 
 H = "a" * 64
@@ -170,3 +170,24 @@ def test_valid_messages_survive_decode_encode_decode(spark):
     assert ev.decoded_nodes(again).drop("event_time").collect() == first.drop("event_time").collect()
     decoded = ev.decoded_metadata(log).first()
     assert (decoded.loc, decoded.num_ast_nodes) == (3, None)
+
+
+def _captured(spark, folder):
+    """A made-up log of two files: all records of the first come again in the second, which goes on from there."""
+    records = [("cpg.nodes", "a", "old"), ("cpg.nodes", "b", "gone"), ("cpg.edges", "a", "edge"), ("cpg.errors", "f", "first")]
+    later = [("cpg.nodes", "a", "new"), ("cpg.nodes", "b", None), ("cpg.errors", "f", "second")]
+    for rows in (records, records + later):
+        _log(spark, rows).coalesce(1).write.mode("append").parquet(f"{folder}/cpg_events.parquet")
+    return folder
+
+
+def _sorts(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Sort")
+
+
+def test_compaction_keeps_latest_records_and_errors_without_sorting_values(spark, scratch):
+    base = _captured(spark, scratch)
+    got = log.compact_and_retain_log(spark, base)
+    assert sorted((r.seq, r.value) for r in got.collect()) == [(3, "edge"), (4, "first"), (5, "new"), (7, "second")]
+    assert sorted(r.seq for r in log.error_retention(spark, base).collect()) == [4, 7]
+    assert _sorts(log.compacted_log(tables.cpg_events(spark, base))) == 0
