@@ -62,9 +62,7 @@ def _latest(log: DataFrame, *key: str) -> DataFrame:
 
 def latest_per_key(spark: SparkSession, base: str) -> DataFrame:
     """Latest record per (topic, key); a null latest value (tombstone) removes the key."""
-    log = _log(spark, base)
-    agg = log.groupBy("topic", "key").agg(F.max_by(F.struct("value", "seq", "ts"), "seq").alias("r"))
-    return agg.select("topic", "key", "r.value", "r.seq", "r.ts").filter(F.col("value").isNotNull())
+    return _latest(_log(spark, base), "topic", "key").select("topic", "key", "value", "seq", "ts").filter(F.col("value").isNotNull())
 
 
 def _as_of(log: DataFrame, as_of) -> DataFrame:

@@ -191,3 +191,10 @@ def test_compaction_keeps_latest_records_and_errors_without_sorting_values(spark
     assert sorted((r.seq, r.value) for r in got.collect()) == [(3, "edge"), (4, "first"), (5, "new"), (7, "second")]
     assert sorted(r.seq for r in log.error_retention(spark, base).collect()) == [4, 7]
     assert _sorts(log.compacted_log(tables.cpg_events(spark, base))) == 0
+
+
+def test_latest_per_key_takes_each_record_once_without_sorting_values(spark, scratch):
+    got = log.latest_per_key(spark, _captured(spark, scratch))
+    assert sorted((r.topic, r.key, r.value, r.seq) for r in got.collect()) == [
+        ("cpg.edges", "a", "edge", 3), ("cpg.errors", "f", "second", 7), ("cpg.nodes", "a", "new", 5)]
+    assert _sorts(got) == 0
