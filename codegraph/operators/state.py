@@ -132,7 +132,8 @@ def sweep(nodes: DataFrame, edges: DataFrame, current: DataFrame) -> tuple[DataF
 # --- folding micro-batches into stored tables ------------------------------------
 # Rows go to the task of their key before they are aggregated, not after: in the order of
 # the log, rows of a file follow each other and share its path and hash, so they take half
-# the bytes that the sorted results of partial aggregates do.
+# the bytes that the sorted results of partial aggregates do. In return, all messages that
+# a batch holds for one key meet in one task, which sorts them and spills if it must.
 
 
 def fold_latest(rows: DataFrame, key: str, fields: list[str], order: str = "last_seq") -> DataFrame:
