@@ -172,6 +172,8 @@ METADATA_MESSAGE = (
 )
 ERROR_MESSAGE = "struct<file_id: string, rel_path: string, error_type: string, message: string, event_time: string>"
 ENVELOPE_MESSAGE = "struct<file_id: string, file_hash: string>"
+# Columns that ``parse`` adds for the graph topics: the message of a record of that kind.
+PARSED = {"node": NODE_MESSAGE, "edge": EDGE_MESSAGE, "metadata": METADATA_MESSAGE}
 
 
 def _whole(field: str) -> Column:
@@ -179,18 +181,29 @@ def _whole(field: str) -> Column:
     return F.col(field).try_cast("int").alias(field.rpartition(".")[2])
 
 
-def _decode(valid: DataFrame, schema: str) -> DataFrame:
-    return valid.withColumn("_d", F.from_json(F.col("value"), schema))
+def parse(validated: DataFrame) -> DataFrame:
+    """Validated records of the graph topics plus their message in the column of its kind; null when invalid."""
+    topics = dict(KIND_TOPICS)
+    return validated.withColumns(
+        {kind: F.when(F.col("valid") & (F.col("topic") == topics[kind]), F.from_json("value", schema)) for kind, schema in PARSED.items()}
+    )
+
+
+def _decode(valid: DataFrame, kind: str, schema: str) -> DataFrame:
+    """Valid records of one kind with their message as ``_d``, parsed here unless ``parse`` did it."""
+    return valid.withColumn("_d", F.col(kind) if kind in valid.columns else F.from_json("value", schema))
 
 
 def envelope(valid: DataFrame) -> DataFrame:
     """Valid records with their ``file_id`` and ``file_hash``."""
-    d = _decode(valid, ENVELOPE_MESSAGE)
-    return d.select(*valid.columns, F.col("_d.file_id").alias("file_id"), F.col("_d.file_hash").alias("file_hash"))
+    parsed = set(PARSED) <= set(valid.columns)
+    field = lambda name: F.coalesce(*[F.col(f"{kind}.{name}") for kind in PARSED]) if parsed else F.col(f"_d.{name}")
+    d = valid if parsed else valid.withColumn("_d", F.from_json("value", ENVELOPE_MESSAGE))
+    return d.select(*valid.columns, field("file_id").alias("file_id"), field("file_hash").alias("file_hash"))
 
 
 def node_rows(valid_nodes: DataFrame) -> DataFrame:
-    d = _decode(valid_nodes, NODE_MESSAGE)
+    d = _decode(valid_nodes, "node", NODE_MESSAGE)
     return d.select(
         "seq", "key", "_d.file_id", "_d.rel_path", "_d.file_hash", "_d.event_time",
         "_d.node.id", "_d.node.type", "_d.node.label", "_d.node.code", _whole("_d.node.start_line"), _whole("_d.node.end_line"),
@@ -199,7 +212,7 @@ def node_rows(valid_nodes: DataFrame) -> DataFrame:
 
 
 def edge_rows(valid_edges: DataFrame) -> DataFrame:
-    d = _decode(valid_edges, EDGE_MESSAGE)
+    d = _decode(valid_edges, "edge", EDGE_MESSAGE)
     return d.select(
         "seq", "key", "_d.file_id", "_d.file_hash", "_d.event_time",
         "_d.edge.id", "_d.edge.type", "_d.edge.src_id", "_d.edge.dst_id", "_d.edge.field", "_d.edge.kind",
@@ -208,7 +221,7 @@ def edge_rows(valid_edges: DataFrame) -> DataFrame:
 
 
 def metadata_rows(valid_meta: DataFrame) -> DataFrame:
-    d = _decode(valid_meta, METADATA_MESSAGE)
+    d = _decode(valid_meta, "metadata", METADATA_MESSAGE)
     return d.select(
         "seq", "_d.file_id", "_d.rel_path", "_d.file_hash", "_d.event_time", _whole("_d.loc"),
         _whole("_d.num_ast_nodes"), _whole("_d.num_edges"),
@@ -218,7 +231,7 @@ def metadata_rows(valid_meta: DataFrame) -> DataFrame:
 
 
 def error_rows(valid_errors: DataFrame) -> DataFrame:
-    d = _decode(valid_errors, ERROR_MESSAGE)
+    d = _decode(valid_errors, "error", ERROR_MESSAGE)
     return d.select("seq", "_d.file_id", "_d.rel_path", "_d.error_type", "_d.message", "_d.event_time", "ts")
 
 

@@ -10,7 +10,7 @@ holding a large share of the log does not land whole on one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NODE_FIELDS = ["type", "label", "code", "start_line", "end_line", "scope_id", "file_id", "rel_path", "file_hash"]
@@ -134,12 +134,30 @@ def sweep(nodes: DataFrame, edges: DataFrame, current: DataFrame) -> tuple[DataF
 # the log, rows of a file follow each other and share its path and hash, so they take half
 # the bytes that the sorted results of partial aggregates do. In return, all messages that
 # a batch holds for one key meet in one task, which sorts them and spills if it must.
+# Ids and hashes are hex digits, which the shuffle's fast compression can't shrink, so they
+# travel as bytes.
+
+DIGESTS = {"id", "scope_id", "src_id", "dst_id", "file_id", "file_hash"}
+
+
+def _packed(name: str) -> Column:
+    """A text as bytes, two hex digits in one; other texts as they are. The first byte tells which."""
+    text = F.col(name)
+    digits = F.concat(F.lit(b"\x01"), F.unhex(text))
+    return F.when(text.rlike(r"\A(?:[0-9a-f]{2})+\z"), digits).otherwise(F.concat(F.lit(b"\x00"), text.cast("binary"))).alias(name)
+
+
+def _unpacked(name: str, packed: Column) -> Column:
+    rest = F.substring(packed, 2, 2**31 - 1)
+    return F.when(F.substring(packed, 1, 1) == F.lit(b"\x01"), F.lower(F.hex(rest))).otherwise(rest.cast("string")).alias(name)
 
 
 def fold_latest(rows: DataFrame, key: str, fields: list[str], order: str = "last_seq") -> DataFrame:
     """Latest row per key by ``order`` (rows with a null order only keep the key)."""
-    agg = rows.repartition(key).groupBy(key).agg(F.max_by(F.struct(*fields), order).alias("_v"), F.max(order).alias(order))
-    return agg.select(key, *[F.col(f"_v.{f}").alias(f) for f in fields], order)
+    packed = rows.select(*[_packed(c) if c in DIGESTS else c for c in [key, *fields]], order)
+    agg = packed.repartition(key).groupBy(key).agg(F.max_by(F.struct(*fields), order).alias("_v"), F.max(order).alias(order))
+    value = lambda name, column: _unpacked(name, column) if name in DIGESTS else column.alias(name)
+    return agg.select(value(key, F.col(key)), *[value(f, F.col(f"_v.{f}")) for f in fields], order)
 
 
 def fold_metadata(docs: DataFrame) -> DataFrame:

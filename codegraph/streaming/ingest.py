@@ -3,14 +3,15 @@
 The log is read with ``readStream`` and a fixed schema. Each micro-batch is
 handled in ``foreachBatch``: it is validated, invalid records go to a
 dead-letter table with their reason, the batch's record count goes to a
-ledger, and the valid rows are folded by the same ``max_by``-on-``seq``
-aggregates the batch jobs use. Progress is kept in the query's checkpoint, so a
-restarted query resumes after the last committed batch.
-
-A batch upserts its folded rows without reading what others wrote (``batches``).
-The fold is associative and ordered by ``seq``, so batch sizes, arrival order and a
-batch that runs again don't change a table. ``Ingest.compact`` merges the batches of
-earlier runs, so that reading a table costs one base and what is new.
+ledger, and the parsed messages are upserted to the stored tables. Progress is
+kept in the query's checkpoint, so a restarted query resumes after the last
+committed batch.
+
+An upsert writes its batch once, in the order of the log and for all tables, without
+reading what others wrote (``batches``). Tables fold it by key as they are read. The fold
+is associative and ordered by ``seq``, so batch sizes, arrival order and a batch that
+runs again don't change a table. ``Ingest.compact`` merges the batches of earlier runs,
+so that reading a table costs one base and what is new.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from codegraph import session
 from codegraph.operators import events as ev
 from codegraph.operators import state
 from codegraph.sources import connectors, tables
-from codegraph.streaming.batches import BatchTable
+from codegraph.streaming.batches import Batches, BatchTable
 
 EVENT_SCHEMA = StructType(
     [
@@ -87,6 +88,12 @@ def _latest_offset(rows: DataFrame) -> DataFrame:
     return last.select("topic", "key", "last.*")
 
 
+def _messages(records: DataFrame, kept: list[str]) -> DataFrame:
+    """Validated records with their parsed messages. Valid ones keep only the ``kept`` columns besides, as the message says the rest."""
+    v = ev.parse(ev.validate(records))
+    return v.withColumns({c: F.when(~F.col("valid"), F.col(c)) for c in ["key", "value", "ts"] if c not in kept})
+
+
 #: Stored tables: the rows that valid messages give, and the fold that keeps one per key.
 STORED = {
     "file_metadata": (_document_rows, state.fold_metadata),
@@ -95,6 +102,9 @@ STORED = {
     "progress": (_progress_rows, _latest_offset),
 }
 
+#: The column with a row's place in the log, where it isn't ``last_seq``.
+ORDER = {"file_metadata": "updated_seq", "progress": "offset"}
+
 
 class Ingest:
     """Upserts the valid messages of each micro-batch into stored tables below ``out_dir``.
@@ -107,22 +117,20 @@ class Ingest:
     def __init__(self, spark: SparkSession, out_dir: str, names: list[str], records: StructType = EVENT_SCHEMA):
         self.out_dir = out_dir
         self.checkpoint = os.path.join(out_dir, "_checkpoint")
-        none = ev.validate(spark.createDataFrame([], records))
-        self.stored = {
-            name: BatchTable(os.path.join(out_dir, name), STORED[name][1], STORED[name][1](STORED[name][0](none)).schema) for name in names
-        }
+        self.kept = ["key"] if "progress" in names else []
+        self.batches = Batches(os.path.join(out_dir, "batches"), _messages(spark.createDataFrame([], records), self.kept))
+        self.stored = {name: BatchTable(os.path.join(out_dir, name), self.batches, *STORED[name], ORDER.get(name, "last_seq")) for name in names}
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        v = session.materialize(ev.validate(batch), "validated-batch", "zstd")
+        self.batches.write(_messages(batch, self.kept), batch_id)
+        v = self.batches.read(batch.sparkSession, [batch_id])
         ledger = v.agg(
             F.count(F.lit(1)).cast("long").alias("records"),
             F.count_if("valid").cast("long").alias("valid"),
         ).select(F.lit(int(batch_id)).cast("long").alias("batch"), "records", "valid")
         _append(ledger, os.path.join(self.out_dir, "ledger"), batch_id)
-        bad = v.filter(F.col("value").isNotNull() & ~F.col("valid")).drop("valid")
+        bad = v.filter(F.col("value").isNotNull() & ~F.col("valid")).select(*batch.columns, "reason")
         _append(bad, os.path.join(self.out_dir, "dead_letters"), batch_id)
-        for name, table in self.stored.items():
-            table.upsert(STORED[name][0](v.filter("valid")), batch_id)
 
     def run(self, stream: DataFrame) -> None:
         """Consume what the stream holds now."""
@@ -152,6 +160,7 @@ def _run(
         stream = event_stream(spark, source, topics, max_files_per_trigger)
     ingest = Ingest(spark, out_dir, [name])
     ingest.run(stream.select(*EVENT_SCHEMA.names))
+    ingest.compact(spark)
     return ingest.read(spark, name)
 
 
@@ -184,6 +193,7 @@ def ingest_topics(spark: SparkSession, records: DataFrame, out_dir: str) -> Inge
     stream = connectors.log_records(records.filter(F.col("topic").isin(*topics)), topics)
     ingest = Ingest(spark, out_dir, list(STORED), stream.schema)
     ingest.run(stream)
+    ingest.compact(spark)
     return ingest
 
 

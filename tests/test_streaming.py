@@ -145,6 +145,29 @@ def test_compaction_keeps_tables_and_survives_a_break(spark, sf0001, scratch):
     assert _rows(one.read(spark, "file_metadata"), cols) == _rows(want, cols)
 
 
+def test_batches_keep_messages_once_and_merge_without_raw_values(spark, sf0001, scratch):
+    topics = [tables.TOPIC_NODES, tables.TOPIC_EDGES, tables.TOPIC_METADATA]
+    stores = ingest.Ingest(spark, scratch, ["nodes", "edges", "file_metadata"])
+    stores.run(ingest.event_stream(spark, tables.table_path(sf0001, "cpg_events"), topics))
+    kept = stores.batches.read(spark, [0]).filter("valid")
+    assert kept.count() > 0 and kept.filter("value IS NOT NULL OR key IS NOT NULL").count() == 0
+    # Until a compaction, the batch is all that was written for the tables.
+    assert not any(os.path.exists(table.folder) for table in stores.stored.values())
+    before = {name: sorted(stores.read(spark, name).collect(), key=repr) for name in stores.stored}
+    stores.compact(spark)
+    assert {name: sorted(stores.read(spark, name).collect(), key=repr) for name in stores.stored} == before
+
+
+def test_fold_gives_back_ids_of_any_form(spark):
+    # Made-up ids: digests, and texts that only look like them.
+    ids = ["00ff", "ab" * 32, "", "abc", "AB12", "00ff\n", "\x0100", "é", "0", "x y"]
+    rows = spark.createDataFrame([(i, other, n) for n, (i, other) in enumerate(zip(ids, ids[1:] + [None]))], "id string, file_id string, last_seq long")
+    folded = state.fold_latest(rows.union(rows.withColumn("last_seq", F.lit(-1).cast("long"))), "id", ["file_id"])
+    assert sorted(folded.collect(), key=repr) == sorted(rows.collect(), key=repr)
+    plan = folded._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("RepartitionByExpression") < plan.index("unhex(")
+
+
 def test_folds_send_rows_to_their_key_in_the_order_of_the_log(spark):
     """Partial aggregates before the shuffle would sort the rows, so that those of one file no longer lie together."""
     none = ev.validate(spark.createDataFrame([], "seq long, topic string, key string, value string, ts timestamp, partition int, offset long"))
